@@ -190,8 +190,9 @@ def merged_lines(wh: Warehouse, lines: DataFrame, by_name: DataFrame) -> DataFra
                         [*LINE_VALUES, "number", "season", "block", "game"], ["number"])
 
 
-def game_rejects(staged: StagedGames, choices: DataFrame) -> DataFrame:
-    """Rejected fetches with their reason; accepted box scores without a page are 'no_page'."""
+def game_rejects(staged: StagedGames, choices: DataFrame, reject_unpaired: bool = True) -> DataFrame:
+    """Rejected fetches with their reason; accepted box scores without a page are 'no_page'
+    (unless ``reject_unpaired`` is off, as in a stream where the page may still come)."""
     box = staged.box.where(~F.col("accepted")).select(
         F.lit("boxscores").alias("source_table"), "fetch_id",
         F.col("source_id").cast("string").alias("source_key"), "reason")
@@ -203,6 +204,8 @@ def game_rejects(staged: StagedGames, choices: DataFrame) -> DataFrame:
     pages = staged.pages.where(~F.col("accepted")).select(
         F.lit("game_pages").alias("source_table"), "fetch_id",
         F.col("source_id").cast("string").alias("source_key"), "reason")
+    if not reject_unpaired:
+        return box.unionByName(pages)
     return box.unionByName(no_page).unionByName(pages)
 
 
@@ -213,11 +216,11 @@ def record_rejects(wh: Warehouse, rejects: DataFrame) -> None:
 
 
 def ingest_games(wh: Warehouse, game_pages: DataFrame, boxscores: DataFrame,
-                 calendar: DataFrame) -> DataFrame:
+                 calendar: DataFrame, reject_unpaired: bool = True) -> DataFrame:
     """Load game documents into the warehouse; returns the rejected fetches."""
     staged = stage_game_documents(wh, game_pages, boxscores, calendar)
     choices = page_choices(staged.pages)
-    rejects = game_rejects(staged, choices)
+    rejects = game_rejects(staged, choices, reject_unpaired)
     # Validate before any write: only accepted, paired documents go further.
     teams = wh.table("team_list")
     new_teams = new_team_rows(staged.pages, teams)

@@ -48,6 +48,24 @@ def _extend(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructTy
 
 PLAYER_BUCKETS = 16
 
+# Raw game documents landed by the streaming ingest, and the document
+# addresses derived from the request queue.
+LANDED_DOCS = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("source_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("source_block", T.LongType()),
+])
+MANIFEST = T.StructType([
+    T.StructField("item_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("url", T.StringType()),
+])
+
 LAYOUT: dict[str, tuple[T.StructType, list[str]]] = {
     "team_list": (TEAM_LIST, []),
     "game_list": (GAME_LIST, ["season"]),
@@ -59,6 +77,8 @@ LAYOUT: dict[str, tuple[T.StructType, list[str]]] = {
     "year_stats": (_extend(YEAR_STATS, ("_version", VERSION), ("_nb_number", VERSION),
                            ("_nb_team", VERSION)), ["season"]),
     "rejects": (REJECTS, ["source_table"]),
+    "landed_docs": (LANDED_DOCS, ["kind", "source_block"]),
+    "manifest": (MANIFEST, ["kind"]),
 }
 PUBLIC = {
     "team_list": TEAM_LIST.fieldNames(),
@@ -67,6 +87,8 @@ PUBLIC = {
     "game_stats": GAME_STATS.fieldNames(),
     "year_stats": YEAR_STATS.fieldNames(),
     "rejects": REJECTS.fieldNames(),
+    "landed_docs": LANDED_DOCS.fieldNames(),
+    "manifest": MANIFEST.fieldNames(),
 }
 
 

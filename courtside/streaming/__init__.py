@@ -1,0 +1 @@
+"""Structured Streaming ingest: documents and requests loaded as they land."""
