@@ -102,13 +102,12 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _accepted_lines(t: League) -> DataFrame:
-    verdicts = docs.boxscore_verdicts(t.boxscores, t.season_calendar, keep_records=True)
-    lines = verdicts.where("accepted").select(
-        "fetch_id", "source_id", "fetched_at", F.explode("records").alias("r"))
-    return lines.select("fetch_id", "source_id", "fetched_at",
-                        F.col("r.side").alias("side"), F.col("r.position").alias("position"),
-                        F.col("r.line.player_id").alias("player_id"),
-                        F.col("r.line.name").alias("name"))
+    parsed = docs.boxscore_lines_with_flags(t.boxscores)
+    accepted = (docs.boxscore_verdicts(t.boxscores, t.season_calendar, parsed)
+                .where("accepted").select("fetch_id"))
+    lines = parsed.where(F.col("side").isNotNull()).join(accepted, "fetch_id", "left_semi")
+    return lines.select("fetch_id", "source_id", "fetched_at", "side", "position",
+                        "player_id", "name")
 
 
 def player_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:

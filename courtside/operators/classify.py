@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from courtside.functions import text_length
 from courtside.operators.calendar import in_calendar
-from courtside.sources import boxscores as bx
 
 NAME_LIMIT = 10
 NUMBER_LIMIT = 5
@@ -32,25 +31,35 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def boxscore_verdicts(boxscores: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Every box-score fetch (one row per copy) with ``accepted`` and ``reason``.
+def boxscore_verdicts(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per box-score fetch with ``accepted``, ``reason``, season and game.
+
+    ``lines`` are the fetch's exploded, cleaned records (see
+    :func:`courtside.sources.boxscores.with_clean_lines`); the per-record
+    checks are combined per fetch by a group-by that Spark pre-aggregates
+    map-side, so only a few flags per fetch cross the shuffle.  Repeated
+    copies of a fetch are identical and collapse here too.
 
     Reasons, first that applies: no_body, bad_json, no_data, empty_home,
-    empty_away, bad_value, too_long, outside_calendar.  The cleaned records
-    are kept in ``records`` for the jobs that go on to load them.
+    empty_away, bad_value, too_long, outside_calendar.
     """
-    parsed = bx.parse_bodies(boxscores).withColumn("records", bx.cleaned_records())
-    located = in_calendar(parsed, calendar)
-    lines = F.col("records")
+    is_line = F.col("side").isNotNull()
+    long_text = ((text_length(F.col("name")) > NAME_LIMIT)
+                 | (text_length(F.col("number")) > NUMBER_LIMIT))
+    per_fetch = lines.groupBy("fetch_id").agg(
+        *[F.max(c).alias(c) for c in ["source_id", "fetched_at", "status", "blank_body",
+                                      "bad_json", "no_data", "home_size", "away_size"]],
+        F.max(is_line & ~F.col("valid")).alias("bad_value"),
+        F.max(is_line & F.coalesce(long_text, F.lit(False))).alias("too_long"))
+    located = in_calendar(per_fetch, calendar)
     reason = _first_reason(
-        ("no_body", (F.col("status") != 200) | _blank(F.col("body"))),
-        ("bad_json", F.col("doc").isNull()),
-        ("no_data", F.col("home").isNull() | F.col("away").isNull()),
-        ("empty_home", F.size("home") == 0),
-        ("empty_away", F.size("away") == 0),
-        ("bad_value", F.exists(lines, lambda r: ~r["line"]["valid"])),
-        ("too_long", F.exists(lines, lambda r: (text_length(r["line"]["name"]) > NAME_LIMIT)
-                              | (text_length(r["line"]["number"]) > NUMBER_LIMIT))),
+        ("no_body", (F.col("status") != 200) | F.col("blank_body")),
+        ("bad_json", F.col("bad_json")),
+        ("no_data", F.col("no_data")),
+        ("empty_home", F.col("home_size") == 0),
+        ("empty_away", F.col("away_size") == 0),
+        ("bad_value", F.col("bad_value")),
+        ("too_long", F.col("too_long")),
         ("outside_calendar", ~F.col("in_calendar")),
     )
     return located.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
@@ -80,23 +89,18 @@ def page_verdicts(matchups: DataFrame, team_list: DataFrame) -> DataFrame:
     return flagged.withColumn("new_team", new_team).drop("_home_known", "_away_known")
 
 
-def season_page_verdicts(pages: DataFrame) -> DataFrame:
-    """Every season-page fetch with ``accepted``, ``reason`` and ``rows``.
+def season_page_verdicts(flags: DataFrame) -> DataFrame:
+    """Every season-page fetch with ``accepted``, ``reason`` and ``row_count``.
 
-    Expects the extracted table (``has_html``, ``header``, ``rows``) with each
-    row's ``totals`` (see :func:`courtside.operators.season_totals.typed_rows`).
-    Reasons: no_body, no_table, bad_width, bad_value, too_long.
+    Expects per-page flags (see :func:`courtside.operators.season_totals.page_flags`).
+    Reasons, first that applies: no_body, no_table, bad_width, bad_value,
+    too_long.  A page with a table but no body rows is accepted.
     """
-    rows = F.coalesce(F.col("totals"), F.array())
     reason = _first_reason(
         ("no_body", ~F.col("has_html")),
-        ("no_table", F.col("header").isNull()),
-        ("bad_width", ~F.col("header_ok") | F.exists(rows, lambda r: ~r["width_ok"])),
-        ("bad_value", F.exists(rows, lambda r: ~r["valid"])),
-        ("too_long", F.exists(rows, lambda r: (text_length(r["name"]) > NAME_LIMIT)
-                              | (text_length(r["number"]) > NAME_LIMIT)
-                              | (text_length(r["team"]) > NAME_LIMIT))),
+        ("no_table", ~F.col("has_header")),
+        ("bad_width", ~F.col("header_ok") | F.col("narrow_row")),
+        ("bad_value", F.col("bad_row")),
+        ("too_long", F.col("long_text")),
     )
-    return (pages.withColumn("reason", reason)
-            .withColumn("accepted", F.col("reason").isNull())
-            .withColumn("row_count", F.size(rows).cast("long")))
+    return flags.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())

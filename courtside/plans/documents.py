@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators import classify
-from courtside.operators.season_totals import TOTALS_COLUMNS, with_typed_rows
+from courtside.operators.season_totals import (TOTALS_COLUMNS, exploded_rows, page_flags,
+                                               with_typed_totals)
 from courtside.sources import boxscores as bx
 from courtside.sources import pages
 
@@ -28,19 +29,21 @@ def boxscore_lines(boxscores: DataFrame) -> DataFrame:
     return bx.clean_lines(boxscores).dropDuplicates(["fetch_id", "side", "position"])
 
 
+def boxscore_lines_with_flags(boxscores: DataFrame) -> DataFrame:
+    """Every record of every fetch, cleaned, with the fetch's document flags (not de-duplicated)."""
+    return bx.with_clean_lines(bx.exploded_records(boxscores))
+
+
 def boxscore_verdicts(boxscores: DataFrame, calendar: DataFrame,
-                      keep_records: bool = False) -> DataFrame:
-    """Box-score fetches with acceptance, reason, season and game.
+                      lines: DataFrame | None = None) -> DataFrame:
+    """One row per box-score fetch: acceptance, reason, season and game.
 
-    With ``keep_records`` the cleaned records stay attached and copies are not
-    dropped (the loaders collapse them by key anyway); otherwise one row per
-    fetch.
+    Pass ``lines`` (from :func:`boxscore_lines_with_flags`) when they are
+    already at hand, so the bodies are not parsed again.
     """
-    verdicts = classify.boxscore_verdicts(boxscores, calendar)
-    cols = ["fetch_id", "source_id", "fetched_at", "accepted", "reason", "season", "game"]
-    if keep_records:
-        return verdicts.select(*cols, "records")
-    return verdicts.select(*cols).dropDuplicates(["fetch_id"])
+    lines = boxscore_lines_with_flags(boxscores) if lines is None else lines
+    return classify.boxscore_verdicts(lines, calendar).select(
+        "fetch_id", "source_id", "fetched_at", "accepted", "reason", "season", "game")
 
 
 def game_page_matchups(game_pages: DataFrame) -> DataFrame:
@@ -69,13 +72,18 @@ def season_page_rows(season_pages: DataFrame) -> DataFrame:
                        F.col("r.name").alias("name"), F.col("r.cells").alias("cells"))
 
 
-def season_page_verdicts(season_pages: DataFrame) -> DataFrame:
-    """Season-page fetches with acceptance, reason, row count and the typed rows."""
-    return classify.season_page_verdicts(with_typed_rows(season_tables(season_pages)))
+def typed_season_rows(season_pages: DataFrame) -> DataFrame:
+    """Exploded, typed table rows of every season page (pages without rows keep one row)."""
+    return with_typed_totals(exploded_rows(season_tables(season_pages)))
+
+
+def season_page_verdicts(season_pages: DataFrame, typed: DataFrame | None = None) -> DataFrame:
+    """Season-page fetches with acceptance, reason and row count."""
+    typed = typed_season_rows(season_pages) if typed is None else typed
+    return classify.season_page_verdicts(page_flags(typed))
 
 
 def season_totals_rows(season_pages: DataFrame) -> DataFrame:
     """Typed totals of every table row of every season page, with ``valid``."""
-    typed = with_typed_rows(season_tables(season_pages))
-    rows = typed.select("fetch_id", F.explode("totals").alias("t"))
-    return rows.select("fetch_id", *[F.col(f"t.{c}").alias(c) for c in TOTALS_COLUMNS])
+    typed = typed_season_rows(season_pages).where(F.col("row_no").isNotNull())
+    return typed.select("fetch_id", *TOTALS_COLUMNS)

@@ -47,7 +47,7 @@ def bootstrap(wh: Warehouse, team_list: DataFrame, game_list: DataFrame,
               player_list: DataFrame, game_stats: DataFrame) -> None:
     """Fill an empty warehouse from existing league tables (a one-time bulk load)."""
     wh.load("team_list", team_list)
-    wh.load("game_list", game_list)
+    wh.load("game_list", game_list.withColumn("block", wh.block_of(F.col("game"))))
     wh.load("player_list", player_list.withColumn("bucket", player_bucket(F.col("id"))))
     games = game_list.select(F.col("id").alias("game_id"), "season", "game")
     stats = (game_stats.join(games, "game_id", "left")
@@ -67,29 +67,34 @@ class StagedGames:
 
 
 def game_documents(game_pages: DataFrame, boxscores: DataFrame, calendar: DataFrame,
-                   team_list: DataFrame) -> StagedGames:
-    """Classified game documents as lazy plans (see :func:`stage_game_documents`)."""
-    verdicts = docs.boxscore_verdicts(boxscores, calendar, keep_records=True)
-    box = verdicts.select("fetch_id", "source_id", "fetched_at", "accepted", "reason",
-                          "season", "game").dropDuplicates(["fetch_id"])
-    lines = (verdicts.where("accepted")
-             .select("fetch_id", "source_id", "fetched_at", "season", "game",
-                     F.explode("records").alias("r"))
-             .select("fetch_id", "source_id", "fetched_at", "season", "game",
-                     F.col("r.side").alias("side"), F.col("r.position").alias("position"),
-                     *[F.col(f"r.line.{c}").alias(c)
-                       for c in ["name", "number", "player_id", "starter", *COUNT_COLUMNS]])
+                   team_list: DataFrame, lines: DataFrame | None = None) -> StagedGames:
+    """Classified game documents as lazy plans (see :func:`stage_game_documents`).
+
+    ``lines`` may hold already-parsed records (from
+    :func:`courtside.plans.documents.boxscore_lines_with_flags`).
+    """
+    lines = docs.boxscore_lines_with_flags(boxscores) if lines is None else lines
+    box = docs.boxscore_verdicts(boxscores, calendar, lines)
+    clean = (lines.where(F.col("side").isNotNull())
+             .select("fetch_id", "side", "position", "name", "number", "player_id", "starter",
+                     *COUNT_COLUMNS)
              .dropDuplicates(["fetch_id", "side", "position"]))
     pages = docs.page_verdicts(game_pages, team_list).select(
         "fetch_id", "source_id", "fetched_at", "accepted", "reason", "home_team", "away_team")
-    return StagedGames(box=box, lines=lines, pages=pages)
+    return StagedGames(box=box, lines=clean, pages=pages)
 
 
 def stage_game_documents(wh: Warehouse, game_pages: DataFrame, boxscores: DataFrame,
                          calendar: DataFrame) -> StagedGames:
-    """Classify and parse once, write the results to a work folder and read them back."""
+    """Parse and classify once, write the results to a work folder and read them back.
+
+    The parsed records are written first, so the bodies are parsed a single
+    time; verdicts and lines are derived from that copy.
+    """
     work = f"{wh.root.rstrip('/')}/_work/games-{uuid.uuid4().hex[:12]}"
-    lazy = game_documents(game_pages, boxscores, calendar, wh.table("team_list"))
+    docs.boxscore_lines_with_flags(boxscores).write.mode("overwrite").parquet(f"{work}/parsed")
+    parsed = wh.spark.read.parquet(f"{work}/parsed")
+    lazy = game_documents(game_pages, boxscores, calendar, wh.table("team_list"), parsed)
     out = {}
     for name in ("box", "lines", "pages"):
         getattr(lazy, name).write.mode("overwrite").parquet(f"{work}/{name}")
@@ -155,7 +160,8 @@ def _side_rank() -> F.Column:
 
 def paired_lines(staged: StagedGames, choices: DataFrame) -> DataFrame:
     """Lines of paired box scores with the latest page's names and their version."""
-    pairs = paired_boxscores(staged, choices).select("fetch_id", "latest")
+    pairs = paired_boxscores(staged, choices).select("fetch_id", "source_id", "fetched_at",
+                                                     "season", "game", "latest")
     lines = staged.lines.join(pairs, "fetch_id")
     return lines.withColumn("side_team", F.when(F.col("side") == "home", F.col("latest.home_team"))
                             .otherwise(F.col("latest.away_team")))
@@ -229,7 +235,7 @@ def ingest_games(wh: Warehouse, game_pages: DataFrame, boxscores: DataFrame,
     lines = paired_lines(staged, choices)
     wh.replace("player_list", merged_players(wh, lines))
     new_games = new_game_rows(staged, choices, wh.table("game_list"), by_name)
-    wh.append("game_list", new_games)
+    wh.append("game_list", new_games.withColumn("block", wh.block_of(F.col("game"))))
     wh.replace("game_stats", merged_lines(wh, lines, by_name))
     record_rejects(wh, rejects)
     return wh.table("rejects")
@@ -248,16 +254,16 @@ YEAR_VALUES = ["games", *SEASON_COUNTS, "playing_seconds"]
 
 def season_rows(season_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed rows of accepted pages, rejected pages) of season statistics pages."""
-    verdicts = docs.season_page_verdicts(season_pages)
-    accepted = verdicts.where("accepted").select(
-        "fetch_id", "fetched_at", F.explode("totals").alias("t"))
-    rows = accepted.select("fetch_id", "fetched_at", *[F.col(f"t.{c}").alias(c) for c in
-                                                       ["row_no", "season", "name", "number",
-                                                        "team", *YEAR_VALUES]])
+    typed = docs.typed_season_rows(season_pages)
+    verdicts = docs.season_page_verdicts(season_pages, typed)
+    accepted = verdicts.where("accepted").select("fetch_id")
+    rows = (typed.where(F.col("row_no").isNotNull()).join(accepted, "fetch_id", "left_semi")
+            .select("fetch_id", "fetched_at", "row_no", "season", "name", "number", "team",
+                    *YEAR_VALUES))
     rejected = verdicts.where(~F.col("accepted")).select(
         F.lit("season_pages").alias("source_table"), "fetch_id",
         F.concat_ws("|", F.col("season"), F.col("page_no").cast("string")).alias("source_key"),
-        "reason").dropDuplicates(["fetch_id"])
+        "reason")
     return rows, rejected
 
 

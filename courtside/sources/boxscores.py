@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import blank_as_zero, starter_flag
 from courtside.schemas import BOXSCORE_FIELDS, BOXSCORE_RECORD, BOXSCORE_RENAMES
+from courtside.sources.splits import spread_small_input
 
 _RECORD_DDL = BOXSCORE_RECORD.simpleString()
 
@@ -39,7 +40,7 @@ def parse_bodies(boxscores: DataFrame) -> DataFrame:
     """
     doc = F.try_parse_json(F.col("body"))
     as_record = lambda v: F.try_variant_get(v, "$", _RECORD_DDL)
-    return (boxscores
+    return (spread_small_input(boxscores)
             .withColumn("doc", doc)
             .withColumn("home", F.transform(_side_records(F.col("doc"), "home"), as_record))
             .withColumn("away", F.transform(_side_records(F.col("doc"), "away"), as_record)))
@@ -57,55 +58,65 @@ def stacked_records() -> Column:
                     F.transform(F.coalesce(F.col("away"), empty), tag("away")))
 
 
-def clean_record(rec: Column) -> Column:
-    """Typed line of one raw record, as a struct with a ``valid`` flag.
+def exploded_records(boxscores: DataFrame) -> DataFrame:
+    """One row per player record of every fetch, carrying the fetch's document flags.
+
+    A fetch without records (blank, malformed, wrong shape or empty arrays)
+    keeps one row with a null ``side``, so it is never lost before it is
+    classified.  Each body is parsed exactly once here.
+    """
+    parsed = parse_bodies(boxscores)
+    rows = parsed.select(
+        "fetch_id", "source_id", "fetched_at", "status",
+        (F.col("body").isNull() | (F.col("body") == F.lit(""))).alias("blank_body"),
+        F.col("doc").isNull().alias("bad_json"),
+        (F.col("home").isNull() | F.col("away").isNull()).alias("no_data"),
+        F.coalesce(F.size("home"), F.lit(-1)).alias("home_size"),
+        F.coalesce(F.size("away"), F.lit(-1)).alias("away_size"),
+        F.explode_outer(stacked_records()).alias("r"))
+    return rows.select(
+        *[c for c in rows.columns if c != "r"],
+        F.col("r.side").alias("side"), F.col("r.position").alias("position"),
+        *[F.col("r.rec")[f].alias(f) for f in BOXSCORE_FIELDS])
+
+
+def with_clean_lines(records: DataFrame) -> DataFrame:
+    """Add the typed line columns and ``valid`` to raw records (plain projections).
 
     Renames the look-alike fields (name <- name_alt, number <- jersey,
     oncourt_plus_minus <- positive, two_a <- two, trey_a <- trey, ft_a <- ft),
     maps the starter mark to 1/0, reads '' counts as 0 and flags any other
     non-integer text as invalid.  Names and numbers stay as written.
     """
-    fields = {
-        "name": rec["name_alt"],
-        "number": rec["jersey"],
-        "player_id": blank_as_zero(rec["player_id"], "bigint"),
-        "starter": starter_flag(rec["starter"]),
-    }
-    for col in COUNT_COLUMNS:
-        fields[col] = blank_as_zero(rec[_SOURCE_OF.get(col, col)])
-    numeric = ["player_id", *COUNT_COLUMNS]
+    typed = records.select(
+        "*",
+        F.col("name_alt").alias("name"), F.col("jersey").alias("number"),
+        blank_as_zero(F.col("player_id"), "bigint").alias("_player_id"),
+        starter_flag(F.col("starter")).alias("_starter"),
+        *[blank_as_zero(F.col(_SOURCE_OF.get(c, c))).alias(f"_{c}") for c in COUNT_COLUMNS])
     valid = F.lit(True)
-    for col in numeric:
-        valid = valid & fields[col].isNotNull()
-    valid = valid & fields["name"].isNotNull() & fields["number"].isNotNull()
-    return F.struct(*[v.alias(k) for k, v in fields.items()],
-                    F.coalesce(valid, F.lit(False)).alias("valid"))
-
-
-def cleaned_records() -> Column:
-    """The stacked records with their cleaned lines (``array<struct>``)."""
-    return F.transform(stacked_records(), lambda r: F.struct(
-        r["side"].alias("side"), r["position"].alias("position"),
-        r["rec"].alias("rec"), clean_record(r["rec"]).alias("line")))
+    for c in ["player_id", *COUNT_COLUMNS]:
+        valid = valid & F.col(f"_{c}").isNotNull()
+    valid = valid & F.col("name").isNotNull() & F.col("number").isNotNull()
+    raw = set(BOXSCORE_FIELDS)
+    kept = [c for c in records.columns if c not in raw]
+    return typed.select(
+        *kept, "name", "number", F.col("_player_id").alias("player_id"),
+        F.col("_starter").alias("starter"),
+        *[F.col(f"_{c}").alias(c) for c in COUNT_COLUMNS],
+        F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
 def player_records(boxscores: DataFrame) -> DataFrame:
     """One row per player record of every parsed body, the 20 used fields as raw text."""
-    parsed = parse_bodies(boxscores)
-    rows = parsed.select("fetch_id", "source_id", F.explode(stacked_records()).alias("r"))
-    return rows.select("fetch_id", "source_id", F.col("r.side").alias("side"),
-                       F.col("r.position").alias("position"),
-                       *[F.col(f"r.rec.{f}").alias(f) for f in BOXSCORE_FIELDS])
+    rows = exploded_records(boxscores).where(F.col("side").isNotNull())
+    return rows.select("fetch_id", "source_id", "side", "position", *BOXSCORE_FIELDS)
 
 
 LINE_COLUMNS = ["name", "number", "player_id", "starter", *COUNT_COLUMNS, "valid"]
 
 
-def clean_lines(boxscores: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_lines(boxscores: DataFrame) -> DataFrame:
     """One typed line per player record, with ``valid`` false where a value is unusable."""
-    parsed = parse_bodies(boxscores)
-    rows = parsed.select("fetch_id", "source_id", *keep,
-                         F.explode(cleaned_records()).alias("r"))
-    return rows.select("fetch_id", "source_id", *keep, F.col("r.side").alias("side"),
-                       F.col("r.position").alias("position"),
-                       *[F.col(f"r.line.{c}").alias(c) for c in LINE_COLUMNS])
+    rows = with_clean_lines(exploded_records(boxscores).where(F.col("side").isNotNull()))
+    return rows.select("fetch_id", "source_id", "side", "position", *LINE_COLUMNS)

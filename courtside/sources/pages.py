@@ -25,6 +25,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.sources.splits import spread_small_input
+
 # The parsing functions travel to Python workers with their code, so the
 # workers need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -223,7 +225,7 @@ def game_page_matchups(game_pages: DataFrame) -> DataFrame:
     slim = _null_safe_status(game_pages.select(
         "fetch_id", "source_id", F.unix_micros("fetched_at").alias("fetched_us"),
         "status", "html"))
-    out = slim.mapInPandas(_matchup_batches, MATCHUP_SCHEMA)
+    out = spread_small_input(slim).mapInPandas(_matchup_batches, MATCHUP_SCHEMA)
     return out.select("fetch_id", "source_id",
                       F.timestamp_micros("fetched_us").alias("fetched_at"), "status",
                       "has_html", "home_team", "away_team")
@@ -233,7 +235,7 @@ def season_page_tables(season_pages: DataFrame) -> DataFrame:
     """Header labels and body rows of the statistics table of every season-page fetch."""
     slim = season_pages.select("fetch_id", "season", "page_no",
                                F.unix_micros("fetched_at").alias("fetched_us"), "html")
-    out = slim.mapInPandas(_table_batches, TABLE_SCHEMA)
+    out = spread_small_input(slim).mapInPandas(_table_batches, TABLE_SCHEMA)
     return out.select("fetch_id", "season", "page_no",
                       F.timestamp_micros("fetched_us").alias("fetched_at"), "has_html",
                       "has_table", "header", "rows")

@@ -1,0 +1,19 @@
+"""Parallelism for document parsing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give a parsing stage at least one task per core.
+
+    Parsing is CPU-bound per document.  Large inputs already arrive in many
+    file splits and are left alone (no shuffle); an input stored as a few
+    small files would otherwise be parsed by a handful of tasks, so it is
+    spread round-robin over the cores first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

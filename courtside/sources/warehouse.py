@@ -6,15 +6,18 @@ Layout (``<root>/<table>``):
 table           partitioned by         hidden columns
 ==============  =====================  ==========================================
 team_list       --                     --
-game_list       season                 --
+game_list       season, block          --
 player_list     bucket (hash of id)    ``_version``, ``_nb_name``
 game_stats      season, block          ``game``, ``_version``, ``_nb_number``
 year_stats      season                 ``_version``, ``_nb_number``, ``_nb_team``
 rejects         source_table           --
 ==============  =====================  ==========================================
 
-``block`` groups a season's games by ordinal (``(game - 1) / block_size``),
-so a load of new games rewrites the few blocks they fall in, not the season.
+``block`` groups a season's games by ordinal (``(game - 1) / block_size``,
+65,536 games -- roughly 100 MB of player lines -- by default), so a load of
+new games rewrites the few blocks they fall in, not the season, and no
+partition grows without bound.  Writes of these tables are clustered by
+partition, one file per partition and write.
 Parquet has no in-place update and a folder cannot be overwritten while it is
 read, so a merge writes the new content of the touched partitions to a
 staging folder and then replaces exactly those partitions from there
@@ -46,7 +49,7 @@ def _extend(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructTy
     return T.StructType(list(schema.fields) + [T.StructField(n, t) for n, t in fields])
 
 
-PLAYER_BUCKETS = 16
+PLAYER_BUCKETS = 64
 
 # Raw game documents landed by the streaming ingest, and the document
 # addresses derived from the request queue.
@@ -68,7 +71,7 @@ MANIFEST = T.StructType([
 
 LAYOUT: dict[str, tuple[T.StructType, list[str]]] = {
     "team_list": (TEAM_LIST, []),
-    "game_list": (GAME_LIST, ["season"]),
+    "game_list": (_extend(GAME_LIST, ("block", T.IntegerType())), ["season", "block"]),
     "player_list": (_extend(PLAYER_LIST, ("bucket", T.IntegerType()), ("_version", VERSION),
                             ("_nb_name", VERSION)), ["bucket"]),
     "game_stats": (_extend(GAME_STATS, ("season", T.StringType()), ("block", T.IntegerType()),
@@ -80,6 +83,9 @@ LAYOUT: dict[str, tuple[T.StructType, list[str]]] = {
     "landed_docs": (LANDED_DOCS, ["kind", "source_block"]),
     "manifest": (MANIFEST, ["kind"]),
 }
+# Tables whose partitions are bounded in size, written one file per partition.
+CLUSTERED = {"game_list", "player_list", "game_stats", "year_stats", "manifest"}
+
 PUBLIC = {
     "team_list": TEAM_LIST.fieldNames(),
     "game_list": GAME_LIST.fieldNames(),
@@ -96,7 +102,7 @@ PUBLIC = {
 class Warehouse:
     spark: SparkSession
     root: str
-    block_size: int = 128
+    block_size: int = 65536
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -131,20 +137,21 @@ class Warehouse:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
 
+    def _writer(self, name: str, df: DataFrame, mode: str):
+        """Writer for ``df`` in the table's layout; clustered tables get one file per partition."""
+        _, parts = LAYOUT[name]
+        df = self._conform(name, df)
+        if parts and name in CLUSTERED:
+            df = df.repartition(*parts)
+        writer = df.write.mode(mode)
+        return writer.partitionBy(*parts) if parts else writer
+
     def load(self, name: str, df: DataFrame) -> None:
         """Write a whole table from rows that do not read it (a first, bulk load)."""
-        _, parts = LAYOUT[name]
-        writer = self._conform(name, df).write.mode("overwrite")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(name))
+        self._writer(name, df, "overwrite").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        schema, parts = LAYOUT[name]
-        writer = self._conform(name, df).write.mode("append")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(name))
+        self._writer(name, df, "append").parquet(self.path(name))
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         schema, _ = LAYOUT[name]
@@ -161,10 +168,7 @@ class Warehouse:
         """
         schema, parts = LAYOUT[name]
         staging = f"{self.root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        writer = self._conform(name, df).write.mode("overwrite")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(staging)
+        self._writer(name, df, "overwrite").parquet(staging)
         staged = self.spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
         writer = staged.write.mode("overwrite")
         if parts:
