@@ -57,30 +57,55 @@ def with_versions(df: DataFrame, ver: Column, keep_nonblank: list[str]) -> DataF
     return df
 
 
+def collapse_latest(incoming: DataFrame, key: list[str], columns: list[str],
+                    keep_nonblank: list[str] = ()) -> DataFrame:
+    """One row per key of ``incoming``: each column's value at the greatest version
+    (keep-non-blank columns at their greatest non-blank version, else the latest)."""
+    value_cols = [c for c in columns if c not in keep_nonblank]
+    aggs = [F.max_by(c, "_version").alias(c) for c in value_cols]
+    for c in keep_nonblank:
+        nb = nonblank_version_column(c)
+        aggs.append(F.coalesce(F.max_by(c, nb), F.max_by(c, "_version")).alias(c))
+        aggs.append(F.max(nb).alias(nb))
+    aggs.append(F.max("_version").alias("_version"))
+    return incoming.groupBy(*key).agg(*aggs)
+
+
 def merge_latest(stored: DataFrame | None, incoming: DataFrame, key: list[str],
                  columns: list[str], keep_nonblank: list[str] = ()) -> DataFrame:
     """One row per key of ``stored`` and ``incoming`` with each column's latest value.
 
     Both inputs carry ``columns``, ``_version`` and ``_nb_<c>`` for
-    ``keep_nonblank``; stored rows with a null version count as oldest.
+    ``keep_nonblank``; stored rows with a null version count as oldest.  The
+    incoming rows are collapsed per key first; stored rows are then matched by
+    a full outer join and each column is chosen by comparing versions, so the
+    bulk of stored rows passes through a join and a projection only.
     """
     hidden = ["_version", *[nonblank_version_column(c) for c in keep_nonblank]]
     wanted = [*key, *columns, *hidden]
-    parts = [incoming.select(*wanted)]
-    if stored is not None:
-        old = stored.withColumn("_version", F.coalesce(F.col("_version"), base_version()))
-        for c in keep_nonblank:
-            nb = nonblank_version_column(c)
-            old = old.withColumn(nb, F.when(F.col(c) != F.lit(""), F.coalesce(F.col(nb),
-                                                                              F.col("_version"))))
-        parts.insert(0, old.select(*wanted))
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    value_cols = [c for c in columns if c not in keep_nonblank]
-    aggs = [F.max_by(c, "_version").alias(c) for c in value_cols]
+    new = collapse_latest(incoming.select(*wanted), key, columns, keep_nonblank)
+    if stored is None:
+        return new.select(*wanted)
+    old = stored.select(*wanted)
+    new = new.select(*key, *[F.col(c).alias(f"_in_{c}") for c in [*columns, *hidden]])
+    joined = old.join(new, key, "full_outer")
+    old_version = F.coalesce(F.col("_version"), base_version())
+    new_version = F.col("_in__version")
+    take_new = new_version.isNotNull() & (old_version <= new_version)
+    out = [F.col(k) for k in key]
+    for c in columns:
+        if c in keep_nonblank:
+            continue
+        out.append(F.when(take_new, F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c))
     for c in keep_nonblank:
         nb = nonblank_version_column(c)
-        aggs.append(F.coalesce(F.max_by(c, nb), F.max_by(c, "_version")).alias(c))
-        aggs.append(F.max(nb).alias(nb))
-    aggs.append(F.max("_version").alias("_version"))
-    merged = rows.groupBy(*key).agg(*aggs)
-    return merged.select(*wanted)
+        old_nb = F.when(F.col(c) != F.lit(""), F.coalesce(F.col(nb), old_version))
+        new_nb = F.col(f"_in_{nb}")
+        new_wins_nb = new_nb.isNotNull() & (old_nb.isNull() | (old_nb <= new_nb))
+        latest_any = F.when(take_new, F.col(f"_in_{c}")).otherwise(F.col(c))
+        out.append(F.when(new_wins_nb, F.col(f"_in_{c}"))
+                   .when(old_nb.isNotNull(), F.col(c))
+                   .otherwise(latest_any).alias(c))
+        out.append(F.when(new_wins_nb, new_nb).otherwise(old_nb).alias(nb))
+    out.append(F.when(take_new, new_version).otherwise(old_version).alias("_version"))
+    return joined.select(*out).select(*wanted)
