@@ -173,7 +173,7 @@ def merged_players(wh: Warehouse, lines: DataFrame) -> DataFrame:
         F.col("player_id").alias("id"), "name", player_bucket(F.col("player_id")).alias("bucket"),
         version(F.col("fetched_at"), F.col("fetch_id"), _side_rank(), F.col("position"))
         .alias("_v"))
-    incoming = with_versions(incoming, F.col("_v"), ["name"]).drop("_v")
+    incoming = wh.stage(with_versions(incoming, F.col("_v"), ["name"]).drop("_v"), "players")
     stored = wh.read("player_list")
     stored = stored.where(wh.partition_filter("player_list", incoming))
     return merge_latest(stored, incoming, ["id"], ["name", "bucket"], ["name"])
@@ -186,11 +186,11 @@ def merged_lines(wh: Warehouse, lines: DataFrame, by_name: DataFrame) -> DataFra
     rows = _resolve(rows, by_name, "side_team", "team_id")
     ver = version(F.col("fetched_at"), F.col("fetch_id"), _side_rank(), F.col("position"),
                   F.col("latest.fetched_at"), F.col("latest.fetch_id"))
-    incoming = with_versions(
+    incoming = wh.stage(with_versions(
         rows.select("game_id", "player_id", "season", "game", "number", "team_id",
                     *[c for c in LINE_VALUES if c != "team_id"],
                     wh.block_of(F.col("game")).alias("block"), ver.alias("_v")),
-        F.col("_v"), ["number"]).drop("_v")
+        F.col("_v"), ["number"]).drop("_v"), "lines")
     stored = wh.read("game_stats").where(wh.partition_filter("game_stats", incoming))
     return merge_latest(stored, incoming, ["game_id", "player_id"],
                         [*LINE_VALUES, "number", "season", "block", "game"], ["number"])
@@ -268,11 +268,11 @@ def season_rows(season_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def merged_season_totals(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    incoming = with_versions(
+    incoming = wh.stage(with_versions(
         rows.select("name", "season", "number", "team", *YEAR_VALUES,
                     version(F.col("fetched_at"), F.col("fetch_id"), None, F.col("row_no"))
                     .alias("_v")),
-        F.col("_v"), ["number", "team"]).drop("_v")
+        F.col("_v"), ["number", "team"]).drop("_v"), "season_rows")
     stored = wh.read("year_stats").where(wh.partition_filter("year_stats", incoming))
     return merge_latest(stored, incoming, ["name", "season"], ["number", "team", *YEAR_VALUES],
                         ["number", "team"])
@@ -281,9 +281,6 @@ def merged_season_totals(wh: Warehouse, rows: DataFrame) -> DataFrame:
 def ingest_season_totals(wh: Warehouse, season_pages: DataFrame) -> DataFrame:
     """Load season pages into ``year_stats``; returns the rejected pages."""
     rows, rejected = season_rows(season_pages)
-    work = f"{wh.root.rstrip('/')}/_work/seasons-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").parquet(f"{work}/rows")
-    rows = wh.spark.read.parquet(f"{work}/rows")
     wh.replace("year_stats", merged_season_totals(wh, rows))
     record_rejects(wh, rejected)
     return rejected

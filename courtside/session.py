@@ -9,8 +9,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the plans are written for: ANSI arithmetic, UTC timestamps, AQE
-# (coalescing small shuffles and splitting skewed join partitions) and Arrow
-# batches for the few Python stages.
+# (coalescing small shuffles and splitting skewed join partitions), Arrow
+# batches for the few Python stages, and a small file open cost so modest
+# inputs still split into one task per row group (large inputs are split by
+# spark.sql.files.maxPartitionBytes as usual).
 DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -18,8 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.files.openCostInBytes": str(1 << 20),
 }
 
 

@@ -18,10 +18,10 @@ rejects         source_table           --
 new games rewrites the few blocks they fall in, not the season, and no
 partition grows without bound.  Writes of these tables are clustered by
 partition, one file per partition and write.
-Parquet has no in-place update and a folder cannot be overwritten while it is
-read, so a merge writes the new content of the touched partitions to a
-staging folder and then replaces exactly those partitions from there
-(dynamic partition overwrite).  One writer per warehouse is assumed.
+Parquet has no in-place update, so a merge computes the new content of the
+touched partitions and replaces exactly those partitions with a dynamic
+partition overwrite (Spark stages the files and swaps partitions at commit).
+One writer per warehouse is assumed.
 """
 
 from __future__ import annotations
@@ -163,20 +163,31 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the partitions present in ``df`` (the whole table if unpartitioned).
 
-        ``df`` may read the table itself: it is first written to a staging
-        folder, then copied over the touched partitions.
+        ``df`` may read the table itself.  For a partitioned table Spark's
+        dynamic partition overwrite writes into its own staging folder and
+        swaps the touched partitions in only when every task has finished
+        reading, so untouched partitions are never rewritten.  An
+        unpartitioned table is written to a staging folder first and then
+        copied over.
         """
         schema, parts = LAYOUT[name]
+        if parts:
+            self._writer(name, df, "overwrite").option("partitionOverwriteMode", "dynamic") \
+                .parquet(self.path(name))
+            return
         staging = f"{self.root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         self._writer(name, df, "overwrite").parquet(staging)
         staged = self.spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
-        writer = staged.write.mode("overwrite")
-        if parts:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
-        writer.parquet(self.path(name))
+        staged.write.mode("overwrite").parquet(self.path(name))
         fs, p = self._fs(staging)
         fs.delete(p, True)
 
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` to a new work folder and read it back (computed once, lineage cut)."""
+        path = f"{self.root.rstrip('/')}/_work/{label}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def partition_filter(self, name: str, touched: DataFrame):
         """A filter selecting the stored partitions listed in ``touched``.
 

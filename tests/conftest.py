@@ -6,8 +6,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from courtside.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -19,6 +17,7 @@ def tables_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from courtside.session import build_session
     scratch = tempfile.mkdtemp(prefix="courtside-tests-")
     session = build_session("local[4]", conf={
         "spark.ui.enabled": "false",
