@@ -129,3 +129,9 @@ def team_id_season_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring averages and record per team id and season."""
     t = League(spark, tables_dir)
     return tr.team_id_season_record(t.game_list, t.game_stats)
+
+
+def player_team_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season totals per player name, team and season."""
+    t = League(spark, tables_dir)
+    return pr.player_team_season_totals(t.game_stats, t.game_list, t.player_list, t.team_list)

@@ -252,9 +252,14 @@ def stored_lines_with_games(wh: Warehouse) -> DataFrame:
 YEAR_VALUES = ["games", *SEASON_COUNTS, "playing_seconds"]
 
 
-def season_rows(season_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows of accepted pages, rejected pages) of season statistics pages."""
-    typed = docs.typed_season_rows(season_pages)
+def season_rows(season_pages: DataFrame, typed: DataFrame | None = None
+                ) -> tuple[DataFrame, DataFrame]:
+    """(typed rows of accepted pages, rejected pages) of season statistics pages.
+
+    ``typed`` may hold the pages' typed rows already (see
+    :func:`courtside.plans.documents.typed_season_rows`).
+    """
+    typed = docs.typed_season_rows(season_pages) if typed is None else typed
     verdicts = docs.season_page_verdicts(season_pages, typed)
     accepted = verdicts.where("accepted").select("fetch_id")
     rows = (typed.where(F.col("row_no").isNotNull()).join(accepted, "fetch_id", "left_semi")
@@ -280,7 +285,8 @@ def merged_season_totals(wh: Warehouse, rows: DataFrame) -> DataFrame:
 
 def ingest_season_totals(wh: Warehouse, season_pages: DataFrame) -> DataFrame:
     """Load season pages into ``year_stats``; returns the rejected pages."""
-    rows, rejected = season_rows(season_pages)
+    typed = wh.stage(docs.typed_season_rows(season_pages), "season_pages")
+    rows, rejected = season_rows(season_pages, typed)
     wh.replace("year_stats", merged_season_totals(wh, rows))
     record_rejects(wh, rejected)
     return rejected

@@ -248,3 +248,15 @@ def fact_with_dimensions(game_stats: DataFrame, game_list: DataFrame,
         "oncourt_plus_minus", "turnover", "ast", "blk", "reb_d", "reb_o", "pfoul",
         "stl", "trey_m", "trey_a", "two_m", "two_a", "ft_m", "ft_a",
         "home_team_id", "away_team_id")
+
+
+def player_team_season_totals(game_stats: DataFrame, game_list: DataFrame,
+                              player_list: DataFrame, team_list: DataFrame) -> DataFrame:
+    """Season totals per player name, team and season: a traded player's stints stay apart.
+
+    Lines of listed games and players; the team is the listed name of the
+    line's team id (null when unlisted), so ids sharing a name merge.
+    """
+    facts = listed_facts(game_stats, game_list, player_list).join(
+        team_names(team_list), "team_id", "left")
+    return season_statistics(facts, "total", group_by=("name", "team", "season"))

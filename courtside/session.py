@@ -36,6 +36,9 @@ def build_session(master: str | None = None, app_name: str = "courtside",
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder for tables and checkpoints that every executor can reach.
 
@@ -44,16 +47,19 @@ def shared_root(spark: SparkSession) -> str:
     machine-local folder is useless to a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir must name a shared folder on a cluster")
+    sc = spark.sparkContext
+    if sc.applicationId in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[sc.applicationId]
+    checkpoints = sc.getCheckpointDir()
+    if checkpoints:
+        return checkpoints.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="courtside-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    sc.setCheckpointDir(os.path.join(root, "checkpoints"))
+    _LOCAL_ROOTS[sc.applicationId] = root
     return root
 
 
