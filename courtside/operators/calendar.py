@@ -12,6 +12,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DIGITS = r"^[0-9]+$"
+RANGE_CHUNK = 65536
+
+
+def explode_range(df: DataFrame, start: Column, end: Column, out: str,
+                  chunk: int = RANGE_CHUNK) -> DataFrame:
+    """One row per integer of ``start..end`` (inclusive) for every row of ``df``.
+
+    A range is first cut into chunks of at most ``chunk`` numbers and the
+    chunk rows are spread over the cluster, so a long range (a whole season)
+    is never generated as one array in one task.  Rows whose range is null
+    or empty give nothing.
+    """
+    first_chunk = F.floor(start / F.lit(chunk))
+    last_chunk = F.floor(end / F.lit(chunk))
+    chunks = df.select("*", start.alias("_lo"), end.alias("_hi"),
+                       F.explode(F.when(start <= end, F.sequence(first_chunk, last_chunk)))
+                       .alias("_chunk"))
+    spread = chunks.repartition("_chunk", "_lo")
+    lo = F.greatest(F.col("_lo"), F.col("_chunk") * F.lit(chunk))
+    hi = F.least(F.col("_hi"), F.col("_chunk") * F.lit(chunk) + F.lit(chunk - 1))
+    rows = spread.select("*", F.explode(F.sequence(lo, hi)).alias(out))
+    return rows.drop("_lo", "_hi", "_chunk")
 
 
 def _calendar(calendar: DataFrame, *cols: str) -> DataFrame:
@@ -20,8 +42,8 @@ def _calendar(calendar: DataFrame, *cols: str) -> DataFrame:
 
 def season_game_ids(calendar: DataFrame) -> DataFrame:
     """Every (season, ordinal, site id) of the calendar; a season of 0 games gives none."""
-    ordinals = F.when(F.col("n_games") >= 1, F.sequence(F.lit(1), F.col("n_games")))
-    games = calendar.select("season", "first_id", F.explode(ordinals).alias("game"))
+    games = explode_range(calendar.select("season", "first_id", "n_games"),
+                          F.lit(1).cast("long"), F.col("n_games").cast("long"), "game")
     return games.select("season", F.col("game").cast("int").alias("game"),
                         (F.col("first_id") + F.col("game") - 1).cast("long").alias("source_id"))
 
@@ -79,13 +101,12 @@ def game_requests(work_items: DataFrame, calendar: DataFrame) -> DataFrame:
 def expand_game_requests(work_items: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per valid game item and requested ordinal, with its site id.
 
-    The range is expanded only after the ``start <= end`` guard, since
-    ``sequence`` would otherwise count down.
+    The range is expanded only after the ``start <= end`` guard, since a
+    reversed range would otherwise count down.
     """
-    requests = game_requests(work_items, calendar)
-    ordinals = F.when(F.col("valid"), F.sequence(F.col("start"), F.col("end")))
-    expanded = requests.select("item_id", "season", "first_id",
-                               F.explode(ordinals).alias("game"))
+    requests = game_requests(work_items, calendar).where("valid")
+    expanded = explode_range(requests.select("item_id", "season", "first_id", "start", "end"),
+                             F.col("start").cast("long"), F.col("end").cast("long"), "game")
     return expanded.select("item_id", "season", F.col("game").cast("int").alias("game"),
                            (F.col("first_id") + F.col("game") - 1).cast("long").alias("source_id"))
 

@@ -14,7 +14,7 @@ rejects         source_table           --
 ==============  =====================  ==========================================
 
 ``block`` groups a season's games by ordinal (``(game - 1) / block_size``,
-65,536 games -- roughly 100 MB of player lines -- by default), so a load of
+2^20 games -- a few hundred MB of player lines -- by default), so a load of
 new games rewrites the few blocks they fall in, not the season, and no
 partition grows without bound.  Writes of these tables are clustered by
 partition, one file per partition and write.
@@ -102,7 +102,7 @@ PUBLIC = {
 class Warehouse:
     spark: SparkSession
     root: str
-    block_size: int = 65536
+    block_size: int = 1 << 20
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -191,20 +191,19 @@ class Warehouse:
     def partition_filter(self, name: str, touched: DataFrame):
         """A filter selecting the stored partitions listed in ``touched``.
 
-        The partition values are metadata (bounded by the partition count),
-        so they are collected and turned into a literal predicate that Spark
-        uses for partition pruning.
+        The partition values are metadata (one row per touched partition), so
+        they are collected and matched with ``isin`` on a key built from the
+        partition columns only, which Spark evaluates per partition to prune.
         """
         _, parts = LAYOUT[name]
-        values = touched.select(*parts).distinct().collect()
-        cond = F.lit(False)
-        for row in values:
-            term = F.lit(True)
-            for p in parts:
-                v = row[p]
-                term = term & (F.col(p).isNull() if v is None else F.col(p) == F.lit(v))
-            cond = cond | term
-        return cond
+        key = self._partition_key(parts)
+        values = [r[0] for r in touched.select(key.alias("k")).distinct().collect()]
+        return key.isin(values) if values else F.lit(False)
+
+    @staticmethod
+    def _partition_key(parts: list[str]) -> F.Column:
+        return F.concat_ws("\u0001", *[F.coalesce(F.col(p).cast("string"), F.lit("\u0000"))
+                                       for p in parts])
 
     def block_of(self, game) -> F.Column:
         return F.floor((game - F.lit(1)) / F.lit(self.block_size)).cast("int")
