@@ -5,10 +5,10 @@ from courtside.functions.cleaning import (blank_as_zero, clock_to_seconds,
                                           text_length, whole_number)
 from courtside.functions.matching import equals, name_matches
 from courtside.functions.rounding import (minutes, population_variance, ratio,
-                                          with_population_stddevs)
+                                          with_population_stddevs, with_sample_stddevs)
 
 __all__ = [
     "blank_as_zero", "clock_to_seconds", "equals", "minutes", "name_matches",
-    "population_variance", "ratio", "with_population_stddevs", "starter_flag",
+    "population_variance", "ratio", "with_population_stddevs", "with_sample_stddevs", "starter_flag",
     "strip_newlines_spaces", "text_length", "whole_number",
 ]

@@ -89,3 +89,26 @@ def with_population_stddevs(df: DataFrame, specs: list[tuple[str, str, str, str,
                           for out, *_ in specs])
     helpers = [f"{p}{out}" for out, *_ in specs for p in ("_sp_", "_dn_", "_k_")]
     return df.drop(*helpers)
+
+
+def with_sample_stddevs(df: DataFrame, specs: list[tuple[str, str, str, str, int]],
+                        places: int = 2) -> DataFrame:
+    """Exact sample standard deviations ``sqrt(spread / (n(n-1))) / scale``; null for n < 2.
+
+    Uses ``sqrt(spread*n*(n-1)) / (n*(n-1)*scale)``, so the same exact
+    rounding as the population form applies.
+    """
+    df = df.select("*", *[
+        c for out, total, total_sq, n, scale in specs for c in (
+            (stddev_spread(F.col(total), F.col(total_sq), F.col(n))
+             * F.col(n).cast(_WIDE) * (F.col(n).cast(_WIDE) - F.lit(1))).alias(f"_sp_{out}"),
+            (F.col(n).cast(_WIDE) * (F.col(n).cast(_WIDE) - F.lit(1)) * F.lit(scale))
+            .alias(f"_dn_{out}"))])
+    df = df.select("*", *[F.when(F.col(f"_dn_{out}") > 0, stddev_estimate(
+        F.col(f"_sp_{out}"), F.col(f"_dn_{out}"), places)).alias(f"_k_{out}")
+        for out, *_ in specs])
+    df = df.select("*", *[stddev_rounded(F.col(f"_k_{out}"), F.col(f"_sp_{out}"),
+                                         F.col(f"_dn_{out}"), places).alias(out)
+                          for out, *_ in specs])
+    helpers = [f"{p}{out}" for out, *_ in specs for p in ("_sp_", "_dn_", "_k_")]
+    return df.drop(*helpers)

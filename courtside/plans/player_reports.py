@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import (minutes, name_matches, population_variance, ratio,
-                                 with_population_stddevs)
+                                 with_population_stddevs, with_sample_stddevs)
 from courtside.operators.dimensions import (game_keys, lines_in_listed_games,
                                              listed_facts, player_names, team_names)
 
@@ -50,6 +50,8 @@ MODES = {
     "max": "max", "min": "min",
     "stddev": "stddev", "std": "stddev", "stddev_pop": "stddev",
     "variance": "variance", "var_pop": "variance",
+    "count": "count",
+    "stddev_samp": "stddev_samp", "var_samp": "var_samp",
 }
 
 GAME_LINE_COLUMNS = [
@@ -119,9 +121,9 @@ def _measure_aggregates(mode: str, measures: dict[str, str]) -> list[Column]:
     aggs = []
     for name, expr in {"mins": "seconds", **measures}.items():
         x = F.expr(expr).cast("long")
-        if mode in ("total", "avg", "stddev", "variance"):
+        if mode in ("total", "avg", "stddev", "variance", "stddev_samp", "var_samp"):
             aggs.append(F.sum(x).alias(f"sum_{name}"))
-        if mode in ("stddev", "variance"):
+        if mode in ("stddev", "variance", "stddev_samp", "var_samp"):
             aggs.append(F.sum(x * x).alias(f"sq_{name}"))
         if mode == "max":
             aggs.append(F.max(x).alias(f"max_{name}"))
@@ -142,9 +144,15 @@ def _measure_value(mode: str, name: str) -> Column:
     if mode in ("max", "min"):
         value = F.col(f"{mode}_{name}")
         return minutes(value) if is_mins else value.cast("double")
-    if mode == "stddev":
+    if mode == "count":
+        return n.cast("double")
+    if mode in ("stddev", "stddev_samp"):
         return F.col(f"sd_{name}")
     scale = 60 if is_mins else 1
+    spread = (n.cast("decimal(38,0)") * F.col(f"sq_{name}").cast("decimal(38,0)")
+              - F.col(f"sum_{name}").cast("decimal(38,0)") * F.col(f"sum_{name}").cast("decimal(38,0)"))
+    if mode == "var_samp":
+        return ratio(spread, n * (n - 1) * F.lit(scale), 2)
     return population_variance(F.col(f"sum_{name}"), F.col(f"sq_{name}"), n, scale=scale)
 
 
@@ -155,7 +163,8 @@ def season_statistics(facts: DataFrame, mode: str, more_stats: bool = True,
 
     ``mode`` picks how measures combine: ``total`` (sums), ``avg`` (sum over
     all listed rows, zero-second rows included), ``max``/``min`` (single-game
-    extremes), ``stddev``/``variance`` (population, exact).  ``games`` always
+    extremes), ``count`` (listed rows), ``stddev``/``variance`` (population)
+    and ``stddev_samp``/``var_samp`` (sample; null for a single row), all exact.  ``games`` always
     counts distinct games with playing time; percentages are always ratios of
     season sums.  The variance report carries no percentages.
     """
@@ -163,7 +172,7 @@ def season_statistics(facts: DataFrame, mode: str, more_stats: bool = True,
         raise ValueError(f"unknown aggregation mode {mode!r}; use one of {sorted(MODES)}")
     mode = MODES[mode]
     measures = {**BASE_MEASURES, **(EXTRA_MEASURES if more_stats else {})}
-    with_percentages = mode != "variance"
+    with_percentages = mode not in ("variance", "var_samp")
     aggs = [
         F.count_distinct(F.when(F.col("seconds") > 0, F.col("game_id"))).alias("games"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -175,6 +184,10 @@ def season_statistics(facts: DataFrame, mode: str, more_stats: bool = True,
         grouped = with_population_stddevs(grouped, [
             (f"sd_{m}", f"sum_{m}", f"sq_{m}", "n_rows", 60 if m == "mins" else 1)
             for m in ["mins", *measures]])
+    if mode == "stddev_samp":
+        grouped = with_sample_stddevs(grouped, [
+            (f"sd_{m}", f"sum_{m}", f"sq_{m}", "n_rows", 60 if m == "mins" else 1)
+            for m in ["mins", *measures]])
     shooting = _shooting("s_") if with_percentages else []
     columns = [
         *group_by, "games",

@@ -100,3 +100,19 @@ def test_lookup_matches_case_and_accents_and_quotes_plainly(spark, folder):
             .collect()] == ["JOSE"]
     assert reports.player_season_lookup(spark, folder, "2021-22", "jose x ").count() == 0
     assert reports.player_game_lookup(spark, folder, "2021-22", 1, "jose").count() == 1
+
+
+def test_sample_modes_and_count(spark, folder):
+    write_tables(spark, folder, {
+        "game_list": [(1, "2021-22", 1, 1, 2), (2, "2021-22", 2, 1, 2), (3, "2021-22", 3, 1, 2)],
+        "player_list": [(7, "P"), (8, "Q")], "team_list": [(1, "A")],
+        "game_stats": [line(7, 1, 1, points=1, seconds=60), line(7, 2, 1, points=3, seconds=60),
+                       line(7, 3, 1, points=8, seconds=60), line(8, 1, 1, points=4)]})
+    samp = {r["name"]: r for r in reports.player_season_stats(spark, folder, "stddev_samp")
+            .collect()}
+    var = {r["name"]: r for r in reports.player_season_stats(spark, folder, "var_samp").collect()}
+    count = {r["name"]: r for r in reports.player_season_stats(spark, folder, "count").collect()}
+    # points 1, 3, 8: sample variance 13, sample deviation 3.6056
+    assert var["P"]["points"] == 13.0 and samp["P"]["points"] == 3.61
+    assert var["Q"]["points"] is None and samp["Q"]["points"] is None
+    assert count["P"]["points"] == 3.0 and count["Q"]["games"] == 0
