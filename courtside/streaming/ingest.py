@@ -53,8 +53,11 @@ def apply_game_documents(wh: Warehouse, calendar: DataFrame, batch: DataFrame) -
                              F.floor(F.col("source_id") / F.lit(SOURCE_BLOCK)).cast("long"))
     wh.append("landed_docs", batch)
     touched = batch.select("source_id", "source_block").distinct()
-    landed = wh.read("landed_docs").where(
-        wh.partition_filter("landed_docs", batch.select("kind", "source_block")))
+    # Both kinds of every touched block: a page arriving now completes box
+    # scores that landed in earlier batches, and the other way round.
+    blocks = touched.select(F.explode(F.array(F.lit("page"), F.lit("box"))).alias("kind"),
+                            "source_block")
+    landed = wh.read("landed_docs").where(wh.partition_filter("landed_docs", blocks))
     landed = landed.join(touched.select("source_id"), "source_id", "left_semi")
     pages = landed.where(F.col("kind") == "page").select(
         "fetch_id", "source_id", "fetched_at", "status", F.col("text").alias("html"))

@@ -71,3 +71,15 @@ def test_season_ingest_keeps_latest_row_and_nonblank_text(spark):
     totals = ingest.ingest_season_totals(spark, folder)
     assert totals.groupBy("name", "season").count().where("count > 1").count() == 0
     assert totals.where(F.col("number").isNull() | F.col("team").isNull()).count() == 0
+
+
+def test_stream_waits_for_pages_that_arrive_later(spark):
+    source = tables_dir("odd")
+    target = tempfile.mkdtemp(prefix="courtside-wait-")
+    for name in ("team_list", "game_list", "player_list", "game_stats", "season_calendar"):
+        pd.read_parquet(f"{source}/{name}.parquet").to_parquet(f"{target}/{name}.parquet")
+    _split(spark, source, target, "boxscores", 1, seed=1)
+    _split(spark, source, target, "game_pages", 3, seed=2)
+    batch = rows_of(ingest.ingest_games(spark, source))
+    streamed = rows_of(streams.stream_game_ingest(spark, target, max_files=1))
+    assert streamed == batch
