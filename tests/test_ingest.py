@@ -83,3 +83,35 @@ def test_stream_waits_for_pages_that_arrive_later(spark):
     batch = rows_of(ingest.ingest_games(spark, source))
     streamed = rows_of(streams.stream_game_ingest(spark, target, max_files=1))
     assert streamed == batch
+
+
+def test_stream_restart_and_replay(spark):
+    from courtside.streaming import ingest as st
+    source = tables_dir("odd")
+    target = tempfile.mkdtemp(prefix="courtside-restart-")
+    for name in ("team_list", "game_list", "player_list", "game_stats", "season_calendar"):
+        pd.read_parquet(f"{source}/{name}.parquet").to_parquet(f"{target}/{name}.parquet")
+    staging = tempfile.mkdtemp(prefix="courtside-restart-parts-")
+    _split(spark, source, staging, "boxscores", 2, seed=3)
+    _split(spark, source, staging, "game_pages", 2, seed=4)
+    t = League(spark, target)
+    wh = open_warehouse(spark, target)
+    checkpoint = f"{wh.root}/_checkpoints/games"
+
+    def run():
+        pages = st.read_stream(spark, target, "game_pages", 1)
+        boxes = st.read_stream(spark, target, "boxscores", 1)
+        st.start_game_ingest(wh, t.season_calendar, pages, boxes, checkpoint).awaitTermination()
+
+    for part in (0, 1):
+        for name in ("boxscores", "game_pages"):
+            os.rename(f"{staging}/{name}-{part:03d}.parquet", f"{target}/{name}-{part:03d}.parquet")
+        run()
+    first = rows_of(ing.stored_lines_with_games(wh))
+    assert first == rows_of(ingest.ingest_games(spark, source))
+    # Replaying an already applied batch changes nothing.
+    replay = st.game_document_stream(
+        spark.read.parquet(f"{target}/game_pages-000.parquet"),
+        spark.read.parquet(f"{target}/boxscores-000.parquet"))
+    st.apply_game_documents(wh, t.season_calendar, replay)
+    assert rows_of(ing.stored_lines_with_games(wh)) == first
