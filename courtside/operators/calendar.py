@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 _DIGITS = r"^[0-9]+$"
 RANGE_CHUNK = 65536
 
+# Document addresses on the league site, relative to its base URL: a game's
+# page, its box score, and a season's statistics page.
+GAME_PAGE_URL = "/game/{source_id}"
+BOXSCORE_URL = "/api/boxscore.php?id={source_id}&away_tab=total&home_tab=total"
+SEASON_PAGE_URL = "/stat-player/{season}/{page_index}#record"
+DEFAULT_PAGE_INDEX = 2
+
 
 def explode_range(df: DataFrame, start: Column, end: Column, out: str,
                   chunk: int = RANGE_CHUNK) -> DataFrame:
@@ -111,6 +118,18 @@ def expand_game_requests(work_items: DataFrame, calendar: DataFrame) -> DataFram
                            (F.col("first_id") + F.col("game") - 1).cast("long").alias("source_id"))
 
 
+def _fill(template: str, **values: Column) -> Column:
+    """``template`` with each ``{name}`` replaced by the column ``values[name]``."""
+    parts: list[Column] = []
+    rest = template
+    while "{" in rest:
+        head, _, tail = rest.partition("{")
+        name, _, rest = tail.partition("}")
+        parts += [F.lit(head), values[name]]
+    parts.append(F.lit(rest))
+    return F.concat(*parts)
+
+
 def source_manifest(work_items: DataFrame, calendar: DataFrame, base: str) -> DataFrame:
     """Document addresses the queued requests need.
 
@@ -123,17 +142,15 @@ def source_manifest(work_items: DataFrame, calendar: DataFrame, base: str) -> Da
     sid = F.col("source_id").cast("string")
     game_docs = games.select("item_id", F.inline(F.array(
         F.struct(F.lit("game_page").alias("kind"), sid.alias("key"),
-                 F.concat(F.lit(f"{base}/game/"), sid).alias("url")),
+                 _fill(base + GAME_PAGE_URL, source_id=sid).alias("url")),
         F.struct(F.lit("boxscore").alias("kind"), sid.alias("key"),
-                 F.concat(F.lit(f"{base}/api/boxscore.php?id="), sid,
-                          F.lit("&away_tab=total&home_tab=total")).alias("url")))))
+                 _fill(base + BOXSCORE_URL, source_id=sid).alias("url")))))
     years = (work_items.where(F.col("dataset") == "year")
              .select("item_id", F.explode("parameter").alias("key"))
              .where(F.col("key").isNotNull()))
     pages = _calendar(calendar, F.col("season").alias("key"), "page_index")
+    page_index = F.coalesce(F.col("page_index"), F.lit(DEFAULT_PAGE_INDEX)).cast("string")
     year_docs = years.join(pages, "key", "left").select(
         "item_id", F.lit("season_page").alias("kind"), "key",
-        F.concat(F.lit(f"{base}/stat-player/"), F.col("key"), F.lit("/"),
-                 F.coalesce(F.col("page_index"), F.lit(2)).cast("string"),
-                 F.lit("#record")).alias("url"))
+        _fill(base + SEASON_PAGE_URL, season=F.col("key"), page_index=page_index).alias("url"))
     return game_docs.unionByName(year_docs).dropDuplicates(["item_id", "kind", "key"])

@@ -216,9 +216,16 @@ def game_rejects(staged: StagedGames, choices: DataFrame, reject_unpaired: bool
 
 
 def record_rejects(wh: Warehouse, rejects: DataFrame) -> None:
-    """Add rejected fetches to the rejects table, once per (source table, fetch)."""
-    stored = wh.read("rejects").where(wh.partition_filter("rejects", rejects))
-    wh.replace("rejects", stored.unionByName(rejects).dropDuplicates(["source_table", "fetch_id"]))
+    """Add rejected fetches to the rejects table, once per (source table, fetch).
+
+    Only the key columns of the stored rejects are read (to skip fetches
+    already recorded); new rows are appended, so a load never rewrites the
+    rejects of earlier loads.
+    """
+    key = ["source_table", "fetch_id"]
+    known = wh.read("rejects").select(*key)
+    fresh = rejects.dropDuplicates(key).join(known, key, "left_anti")
+    wh.append("rejects", wh.stage(fresh, "rejects"))
 
 
 def ingest_games(wh: Warehouse, game_pages: DataFrame, boxscores: DataFrame,

@@ -1,7 +1,7 @@
 """Player reports: game lines and season statistics by name.
 
 Season statistics group by ``(name, season)`` -- namesakes and traded players
-share a row, as the public report always did.  Every measure is computed from
+share a row, as in the league's season report.  Every measure is computed from
 sums, counts, extremes and sums of squares, all of which Spark aggregates
 partially before the shuffle, so a name holding a third of all lines costs a
 few partial rows per task, not a hot reducer.
@@ -42,8 +42,8 @@ EXTRA_MEASURES = {
 PERCENTAGES = ["field_goal_percentage", "3point_percentage", "free_throw_percentage"]
 ADVANCED = ["effective_field_goal_percentage", "true_shooting_percentage"]
 
-# Accepted aggregation modes.  MySQL's std/stddev/variance are population
-# statistics, so they map to the population forms.
+# Accepted aggregation modes.  The SQL names std, stddev and variance are
+# read as population statistics; the sample forms have their own names.
 MODES = {
     "total": "total", "sum": "total",
     "avg": "avg",

@@ -9,7 +9,7 @@ One file per fetched response, named by its key:
 Each file is one row (``wholetext``).  ``fetched_at`` is the file's
 modification time and ``fetch_id`` a 64-bit hash of its path, so saving a
 refetch under another name adds a new version.  The files are read by the
-file source in parallel splits; nothing passes through the driver.
+file source in parallel splits; nothing passes through the Spark driver.
 """
 
 from __future__ import annotations

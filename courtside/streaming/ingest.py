@@ -93,10 +93,11 @@ def start_season_ingest(wh: Warehouse, season_pages: DataFrame, checkpoint: str,
 
 def apply_work_items(wh: Warehouse, calendar: DataFrame, base: str, batch: DataFrame) -> None:
     """Add the document addresses of one batch of requests, each (item, kind, key) once."""
+    key = ["item_id", "kind", "key"]
     rows = cal.source_manifest(batch.dropDuplicates(["item_id"]), calendar, base)
-    stored = wh.read("manifest").where(wh.partition_filter("manifest", rows))
-    merged = stored.unionByName(rows).dropDuplicates(["item_id", "kind", "key"])
-    wh.replace("manifest", merged)
+    known = wh.read("manifest").select(*key)
+    fresh = rows.join(known, key, "left_anti")
+    wh.append("manifest", wh.stage(fresh, "manifest"))
 
 
 def start_work_items(wh: Warehouse, calendar: DataFrame, work_items: DataFrame, base: str,

@@ -65,3 +65,13 @@ def test_requests_expand_and_reject(spark):
     assert manifest[(10, "season_page", "2021-22")] == "https://site.test/stat-player/2021-22/6#record"
     assert manifest[(10, "season_page", "2019-20")] == "https://site.test/stat-player/2019-20/2#record"
     assert len(manifest) == 5 * 2 + 2 + 2
+
+
+def test_streamed_manifest_equals_batch_manifest(spark):
+    from courtside.jobs import streams
+    from conftest import tables_dir
+    from helpers import rows_of
+    folder = tables_dir("odd")
+    base = "https://site.test"
+    streamed = rows_of(streams.stream_work_items(spark, folder, base))
+    assert streamed == rows_of(documents.build_source_manifest(spark, folder, base))
