@@ -119,9 +119,10 @@ def load_work_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = year_elems.join(calendar_seasons, "_s", "left")
     year_check = known.groupBy("item_id").agg(
         F.count("_i").alias("_n"),
-        F.count_if(F.col("_known").isNull() & F.col("_i").isNotNull()).alias("_bad"),
-        F.count_distinct(F.when(F.col("_known"), F.col("_s"))).alias("_seasons"))
-    year_seasons = known.where(F.col("_known")).select("item_id", F.col("_s").alias("season"))
+        F.count_if(F.col("_known").isNull() & F.col("_i").isNotNull()).alias("_bad"))
+    valid_years = year_check.where((F.col("_n") > 0) & (F.col("_bad") == 0)).select("item_id")
+    year_seasons = (known.join(valid_years, "item_id", "left_semi")
+                    .select("item_id", F.col("_s").alias("season")))
 
     wh = open_warehouse(spark, tables_dir)
     wh.create("year_stats")

@@ -75,3 +75,22 @@ def test_streamed_manifest_equals_batch_manifest(spark):
     base = "https://site.test"
     streamed = rows_of(streams.stream_work_items(spark, folder, base))
     assert streamed == rows_of(documents.build_source_manifest(spark, folder, base))
+
+
+def test_request_outcomes(spark):
+    from courtside.jobs import ingest
+    from conftest import tables_dir
+    folder = tables_dir("odd")
+    rows = {r.item_id: r for r in ingest.load_work_items(spark, folder).collect()}
+    items = spark.read.parquet(f"{folder}/work_items.parquet").dropDuplicates(["item_id"])
+    assert set(rows) == {r.item_id for r in items.collect()}
+    for item in items.collect():
+        row = rows[item.item_id]
+        if item.dataset not in ("game", "year"):
+            assert (row.valid, row.reason, row.requested) == (False, "unknown_dataset", 0)
+        elif not row.valid:
+            assert (row.reason, row.requested, row.loaded) == ("bad_parameter", 0, 0)
+        else:
+            first, last = int(item.parameter[1]), int(item.parameter[-1])
+            assert row.reason is None and row.requested == last - first + 1
+            assert 0 <= row.loaded <= row.requested
