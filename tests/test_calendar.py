@@ -69,7 +69,7 @@ def test_requests_expand_and_reject(spark):
 
 def test_streamed_manifest_equals_batch_manifest(spark):
     from courtside.jobs import streams
-    from conftest import tables_dir
+    from helpers import tables_dir
     from helpers import rows_of
     folder = tables_dir("odd")
     base = "https://site.test"
@@ -79,7 +79,7 @@ def test_streamed_manifest_equals_batch_manifest(spark):
 
 def test_request_outcomes(spark):
     from courtside.jobs import ingest
-    from conftest import tables_dir
+    from helpers import tables_dir
     folder = tables_dir("odd")
     rows = {r.item_id: r for r in ingest.load_work_items(spark, folder).collect()}
     items = spark.read.parquet(f"{folder}/work_items.parquet").dropDuplicates(["item_id"])

@@ -7,7 +7,7 @@ from courtside.plans import ingest as ing
 from courtside.plans.team_reports import team_season_report
 from courtside.sources.tables import League
 
-from conftest import tables_dir
+from helpers import tables_dir
 from helpers import rows_of
 from test_documents import _regex_matchup
 from test_monitoring import _accepted_boxes

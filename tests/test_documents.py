@@ -14,7 +14,7 @@ import pytest
 
 from courtside.jobs import documents
 
-from conftest import tables_dir
+from helpers import tables_dir
 from helpers import write_tables
 
 CALENDAR = [("2020-21", 13, 48, 2), ("2021-22", 73, 90, 6)]

@@ -13,7 +13,7 @@ from courtside.plans import ingest as ing
 from courtside.sources.tables import League
 
 from brute_ingest import ingest as brute_ingest
-from conftest import tables_dir
+from helpers import tables_dir
 from helpers import rows_of
 
 OUTPUT = ing.INGEST_OUTPUT

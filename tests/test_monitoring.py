@@ -12,7 +12,7 @@ from courtside.session import new_folder
 from courtside.sources.warehouse import Warehouse
 
 from brute_ingest import _records
-from conftest import tables_dir
+from helpers import tables_dir
 from test_documents import _regex_matchup
 
 SCALE = "odd"

@@ -4,7 +4,7 @@ import pytest
 
 from courtside.jobs import reports
 
-from conftest import tables_dir
+from helpers import tables_dir
 
 REPORTS = ["player_game_stats", "player_season_averages", "player_season_spread",
            "team_season_stats", "team_id_season_record", "fact_with_dimensions",

@@ -7,7 +7,7 @@ import pandas as pd
 
 from courtside.jobs import ingest, quality
 
-from conftest import tables_dir
+from helpers import tables_dir
 
 TIME, DROPPED = "時間 (分)", {"兩分%", "三分%", "罰球%", "籃板"}
 TABLE = re.compile(r'<table id="main-table">(.*?)</table>', re.S)
