@@ -104,8 +104,14 @@ def ingest(folder):
     game_ids = {(g.season, g.game): g.id for g in games.itertuples()}
     unseen = sorted({locate(b[2]) for b in paired} - set(game_ids))
     top = int(games.id.max())
+    new_games = []
     for i, key in enumerate(unseen):
         game_ids[key] = top + i + 1
+        season, game = key
+        first = int(calendar[calendar.season == season].first_id.iloc[0])
+        page = earliest[first + game - 1]
+        new_games.append((top + i + 1, season, game, by_name[page[3]], by_name[page[4]]))
+    new_teams = [(tid, name) for tid, name in team_rows if name in set(new_names)]
 
     names = dict(zip(players.id, players.name))
     lines_in_order = []
@@ -144,4 +150,4 @@ def ingest(folder):
             season, game = season_of[gid]
             out.append((season, game, pid, row["team_id"], row["number"],
                         *[row[c] for c in value_cols]))
-    return sorted(out), sorted(names.items())
+    return sorted(out), sorted(names.items()), sorted(new_teams), sorted(new_games)

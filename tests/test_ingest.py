@@ -22,11 +22,13 @@ OUTPUT = ing.INGEST_OUTPUT
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_game_ingest_matches_plain_python(spark, scale):
     folder = tables_dir(scale)
-    want_lines, want_players = brute_ingest(folder)
+    want_lines, want_players, want_teams, want_games = brute_ingest(folder)
     got = [tuple(r) for r in ingest.ingest_games(spark, folder).select(*OUTPUT).collect()]
     assert sorted(got) == want_lines
     got_players = sorted(tuple(r) for r in ingest.upsert_players(spark, folder).collect())
     assert got_players == want_players
+    assert sorted(tuple(r) for r in ingest.register_new_teams(spark, folder).collect()) == want_teams
+    assert sorted(tuple(r) for r in ingest.assign_game_ids(spark, folder).collect()) == want_games
 
 
 def test_second_game_ingest_changes_nothing(spark):
