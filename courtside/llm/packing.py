@@ -98,7 +98,7 @@ def packed(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: i
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             used += int(sequence.max()) + 1
 
-        for batch in text_batches(batches, "text"):
+        for batch in text_batches(batches, "text", 8 << 20):
             tokens, counts = encoder.encode(batch.column("text"))
             held.append((batch.column("id"), counts, tokens))
             size += len(tokens)

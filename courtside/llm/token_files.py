@@ -53,7 +53,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, id_column: s
                 "part": pa.array([part], pa.int32()), "number": pa.array([number], pa.int32()),
                 "file": [name], "documents": [len(ids)], "tokens": [len(tokens)]})
 
-        for batch in text_batches(batches, "text"):
+        for batch in text_batches(batches, "text", 8 << 20):
             if not held and not number:
                 store.create_dir(root, recursive=True)
             tokens, counts = encoder.encode(batch.column("text"))

@@ -35,18 +35,39 @@ def _byte_letters() -> dict[int, str]:
 BYTE_LETTERS = _byte_letters()
 
 
+class _Words:
+    """The ids of the words met so far, all in one pool, for words that follow `lead`."""
+
+    ODD = 0  # the entry of words that only a whole text can settle
+
+    def __init__(self, lead: str) -> None:
+        self.lead = lead
+        self.entry: dict[str, int] = {}
+        self.starts, self.sizes, self.pool = array("q", [0]), array("q", [0]), array("I")
+
+    def add(self, word: str, ids: list[int] | array) -> None:
+        self.entry[word] = len(self.starts)
+        self.starts.append(len(self.pool))
+        self.sizes.append(len(ids))
+        self.pool.extend(ids)
+
+    def ids(self, word: str) -> array:
+        start = self.starts[self.entry[word]]
+        return self.pool[start:start + self.sizes[self.entry[word]]]
+
+
 class TextEncoder:
     """Encodes batches of texts with one tokenizer file, `end_id` after each text."""
 
     def __init__(self, tokenizer_file: str, end_id: int | None = 1,
-                 most_words: int = 600_000) -> None:
+                 most_words: int = 800_000) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         # Control tokens written inside a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
-        self.end = b"" if end_id is None else np.uint32(end_id).tobytes()
+        self.end = [] if end_id is None else [end_id]
         self.most_words = most_words
-        self.known: dict[str, bytes] = {}
         self.lead = self._word_start()
+        self.inner, self.opening = _Words(self.lead or ""), _Words("")
 
     def _word_start(self) -> str | None:
         """What stands before a word inside a text: a space, or nothing where spaces are dropped.
@@ -61,39 +82,49 @@ class TextEncoder:
         drops = first.get("type") == "Split" and first["behavior"] == "Removed"
         return "" if drops and not self.tokenizer.encode(" ", add_special_tokens=False).ids else None
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> None:
-        """Learn words: a run of letters is one piece for the file's merges, so it goes to them
-        directly; anything else takes the whole way."""
-        model, normalizer, known = self.tokenizer.model, self.tokenizer.normalizer, self.known
-        others = []
-        for word in words:
-            text = normalizer.normalize_str(word) if normalizer else word
-            if (text[1:] if text[:1] == " " else text).isalpha():
-                pieces = model.tokenize(text.encode().decode("latin-1").translate(BYTE_LETTERS))
-                known[word] = array("I", [x.id for x in pieces]).tobytes()
-            else:
-                others.append(word)
-        known.update(zip(others, self._encode(others)))
+    def _learn(self, words: list[str], known: _Words) -> None:
+        """Encode new words.
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words; a word and the marks that close it are always apart."""
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        parts = {}
+        A word and the marks that close it are always apart.  A run of letters
+        is one piece for the file's merges, so it goes to them directly;
+        anything else takes the whole way.
+        """
+        model, normalizer, lead = self.tokenizer.model, self.tokenizer.normalizer, known.lead
+        closed, others = [], []
         for word in words:
+            if word in known.entry:
+                continue
+            if not word or word[0].isspace() or word[-1].isspace():
+                known.entry[word] = known.ODD
+                continue
+            text = normalizer.normalize_str(word) if normalizer else word
+            if text.isalpha():
+                letters = (lead + text).encode().decode("latin-1").translate(BYTE_LETTERS)
+                known.add(word, [x.id for x in model.tokenize(letters)])
+                continue
             stem = word.rstrip(CLOSING)
             # Lower-casing can put a mark of its own behind the last letter.
-            apart = stem != word and stem[-1:].isalnum() and stem[-1:].lower()[-1].isalnum()
-            parts[word] = (stem, word[len(stem):]) if apart else (word,)
-        new = list({p for pair in parts.values() for p in pair if p not in self.known})
-        self._encode_words(new)
-        for word, pair in parts.items():
-            if len(pair) > 1:
-                self.known[word] = self.known[pair[0]] + self.known[pair[1]]
+            if stem != word and stem[-1:].isalnum() and stem[-1:].lower()[-1].isalnum():
+                closed.append((word, stem))
+            else:
+                others.append(word)
+        for word, ids in zip(others, self._encode([lead + word for word in others])):
+            known.add(word, ids)
+        if closed:
+            self._learn([stem for _, stem in closed], known)
+            self._learn(list({word[len(stem):] for word, stem in closed}), self.opening)
+            for word, stem in closed:
+                known.add(word, known.ids(stem) + self.opening.ids(word[len(stem):]))
+
+    def _entries(self, words: list[str], known: _Words) -> np.ndarray:
+        found = [*map(known.entry.get, words)]
+        if None in found:
+            self._learn([w for w, entry in zip(words, found) if entry is None], known)
+            found = [*map(known.entry.get, words)]
+        return np.array(found, dtype=np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row (unsigned 32-bit) and the number of ids of each.
@@ -101,45 +132,42 @@ class TextEncoder:
         A null text counts as empty.
         """
         texts = pc.fill_null(texts, "")
-        if self.lead is None:
+        if self.lead is None or not len(texts):
             ids = [x + self.end for x in self._encode(texts.to_pylist())]
-            counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-            return np.frombuffer(b"".join(ids), dtype="<u4"), counts
+            counts = np.array([len(x) for x in ids], dtype=np.int64)
+            return np.fromiter((i for x in ids for i in x), np.dtype("<u4")), counts
+        if len(self.inner.entry) > self.most_words:
+            self.inner, self.opening = _Words(self.lead), _Words("")
         split = pc.split_pattern(texts, " ")
         offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
         firsts = offsets[:-1]
         coded = split.flatten().dictionary_encode()
+        numbers = coded.indices.to_numpy()
         words = coded.dictionary.to_pylist()
-        codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        # A first word has no space before it, so it gets a code of its own.
-        opening = [words[c] for c in codes[firsts]]
-        odd = np.array([not w or w[0].isspace() or w[-1].isspace() for w in words])
-        whole = np.flatnonzero(np.add.reduceat(odd[codes], firsts, dtype=np.int64)) \
-            if len(firsts) else firsts
-        keys = [self.lead + w for w in words] + opening
-        known = self.known
-        unseen = list({k for k in keys if k not in known})
-        if unseen:
-            self._learn(unseen)
-            known = self.known
-        table = [known[k] if k in known else self._encode([k])[0] for k in keys]
-        codes[firsts] = len(words) + np.arange(len(firsts))
-        if len(whole):
-            # These texts are encoded in one piece: their first code stands for all ids.
-            rows = texts.take(pa.array(whole)).to_pylist()
-            for row, ids in zip(whole.tolist(), self._encode(rows)):
-                codes[offsets[row]:offsets[row + 1]] = len(table)
-                codes[offsets[row]] = len(table) + 1
-                table += [b"", ids]
-        ends = len(table)
-        table.append(self.end)
+        codes = self._entries(words, self.inner)[numbers]
+        # A first word has no space before it.
+        opening = self._entries([words[i] for i in numbers[firsts]], self.opening)
+        odd = codes == _Words.ODD
+        codes[firsts] = opening + len(self.inner.starts)
+        odd[firsts] = opening == _Words.ODD
+        whole = np.flatnonzero(np.logical_or.reduceat(odd, firsts))
+        # Texts with odd words are encoded in one piece, which their first word stands for.
+        extra = [self.end, *self._encode(texts.take(pa.array(whole, pa.int64())).to_pylist())]
+        pools = [np.frombuffer(x, np.uint32) if len(x) else np.zeros(0, np.uint32) for x in
+                 (self.inner.pool, self.opening.pool, array("I", [i for x in extra for i in x]))]
+        ends = len(self.inner.starts) + len(self.opening.starts)
+        for at, text in enumerate(whole.tolist()):
+            codes[offsets[text]:offsets[text + 1]] = _Words.ODD
+            codes[offsets[text]] = ends + 1 + at
         codes = np.insert(codes, offsets[1:], ends)
-        flat = np.frombuffer(b"".join(table), dtype="<u4")
-        sizes = np.array([len(x) // 4 for x in table], dtype=np.int64)
-        starts = np.cumsum(sizes) - sizes
+        more = np.array([len(x) for x in extra], dtype=np.int64)
+        sizes = np.concatenate([self.inner.sizes, self.opening.sizes, more])
+        starts = np.concatenate([
+            self.inner.starts, np.array(self.opening.starts) + len(pools[0]),
+            np.cumsum(more) - more + len(pools[0]) + len(pools[1])])
         taken = sizes[codes]
         before = np.cumsum(taken)
         shift = np.repeat(starts[codes] - (before - taken), taken)
         shift += np.arange(len(shift))
         last = offsets[1:] + np.arange(len(firsts))
-        return flat[shift], np.diff(np.concatenate([[0], before[last]]))
+        return np.concatenate(pools)[shift], np.diff(np.concatenate([[0], before[last]]))

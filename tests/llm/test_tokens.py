@@ -1,5 +1,6 @@
 """Token ids, token files and packed sequences against whole texts encoded one by one."""
 
+import functools
 import os
 
 import numpy as np
@@ -24,9 +25,18 @@ def tokenizer_file(request, tokenizers_dir):
     return os.path.join(tokenizers_dir, request.param)
 
 
-def expected_ids(file, texts):
+@functools.cache
+def library_tokenizer(file):
     tokenizer = Tokenizer.from_file(file)
     tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+cached_encoder = functools.cache(TextEncoder)
+
+
+def expected_ids(file, texts):
+    tokenizer = library_tokenizer(file)
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
 
 
@@ -47,7 +57,7 @@ def test_odd_texts_encode_as_a_whole_text_does(tokenizer_file):
 def test_any_text_encodes_as_a_whole_text_does(texts):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         file = os.path.join(os.environ["TOKENIZER_DIR"], name)
-        assert split_ids(TextEncoder(file), texts) == expected_ids(file, texts)
+        assert split_ids(cached_encoder(file), texts) == expected_ids(file, texts)
 
 
 @settings(max_examples=60, deadline=None)
