@@ -86,11 +86,14 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id",
         ranged.select("id", lower_ascii(F.col("text")).alias("text"))
         .sortWithinPartitions("text", F.desc_nulls_last("id")).mapInArrow(_runs, RUNS))
     # Only texts that a splitter has cut have more than one run.
-    cut = (runs.where("first").groupBy("digest")
+    heads = runs.where("first")
+    cut = (heads.groupBy("digest")
            .agg(F.count(F.lit(1)).alias("runs"), F.sum("size").alias("all"),
                 F.max(F.struct("top", (-F.col("part")).alias("part"))).alias("best"))
            .where("runs > 1"))
-    joined = runs.join(cut, "digest", "left")
+    # Joined by partition too, so that copies of one text stay spread over many tasks.
+    joined = runs.join(heads.select("digest", "part").join(cut, "digest"),
+                       ["digest", "part"], "left")
     whole = F.col("runs").isNull()
     return joined.select(
         F.col("id").alias("doc_id"),

@@ -4,8 +4,8 @@ Every language has a codeword of plus and minus ones.  For each bit, a binary
 classifier over letter sequences tells the languages with a plus from those
 with a minus.  A text gets the language whose codeword its bits fit best,
 where bits that separate their two sides well count more.  One wrong bit
-rarely changes the answer, and a text that fits two codewords about as well is
-marked as ambiguous.
+rarely changes the answer.  A text that is long enough to tell and still fits
+two codewords about as well is marked as ambiguous.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ UNKNOWN = "und"
 # Sequences of three bytes that count towards a text's evidence at most; beyond
 # this a longer text is no surer, since its sequences depend on each other.
 MOST_EVIDENCE = 60
-# A text is ambiguous when its language is less likely than this.
+# A text with full evidence is ambiguous when its language is less likely than this.
 LEAST_SCORE = 0.6
 
 
@@ -147,11 +147,12 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
         names = np.array([*known.languages, UNKNOWN], dtype=object)
         for batch in text_batches(batches, "text"):
             language, score = known.predict(batch.column("text"))
+            told = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
             lost = ~batch.column("lettered").to_numpy(False) | (not known.languages)
             language[lost], score[lost] = len(names) - 1, 0
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("id"), "lang_pred": pa.array(names[language], pa.string()),
-                "score": score, "ambiguous": ~lost & (score < LEAST_SCORE)})
+                "score": score, "ambiguous": ~lost & (score < LEAST_SCORE) & (told >= MOST_EVIDENCE)})
 
     text = F.col(text_column)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"),
