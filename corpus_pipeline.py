@@ -15,7 +15,10 @@ from courtside.session import new_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letter or text, and those torn between two languages."""
+    """Drop documents without any letter or text, and those torn between two languages.
+
+    A short text isn't held to be torn, so it stays.
+    """
     found = language.with_language(docs, language.fit(docs))
     kept = (F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")
     return storage.rows_that_stay(docs, found.select("doc_id", kept.alias("kept")),
