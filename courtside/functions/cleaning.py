@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from courtside.schemas import STARTER_MARK
 
+# A pattern ends with \z, since $ would also match before a final newline.
 # Optional minus sign and ASCII digits only: full-width digits, '1_0', ' 1',
 # '1.5' and 'N/A' are not integers here.
-_SIGNED_DIGITS = r"^-?[0-9]+$"
+_SIGNED_DIGITS = r"^-?[0-9]+\z"
 # A plain decimal number, optionally with a fraction, as season pages print them.
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Playing time 'M:SS' (minutes may exceed 59); a third part is ignored.
-_CLOCK = r"^([0-9]+):([0-9]+)(:.*)?$"
+_CLOCK = r"^([0-9]+):([0-9]+)(:.*)?\z"
 
 
 def starter_flag(raw: Column) -> Column:
@@ -34,7 +35,7 @@ def blank_as_zero(raw: Column, dtype: str = "int") -> Column:
 def whole_number(raw: Column, dtype: str = "int") -> Column:
     """Season-page count: a decimal with a whole value ('12', '12.0'); '' and the rest are null."""
     integral = F.regexp_extract(raw, r"^([+-]?[0-9]+)", 1)
-    fraction = F.regexp_extract(raw, r"\.([0-9]+)$", 1)
+    fraction = F.regexp_extract(raw, r"\.([0-9]+)\z", 1)
     is_whole = raw.rlike(_DECIMAL) & fraction.rlike("^0*$")
     return F.when(is_whole, integral.try_cast(dtype))
 

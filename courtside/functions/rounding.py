@@ -29,9 +29,16 @@ def minutes(seconds: Column, count: Column | int = 1) -> Column:
 
 def population_variance(total: Column, total_sq: Column, n: Column,
                         scale: int = 1, places: int = 2) -> Column:
-    """Exact population variance ``(n*Σx² - (Σx)²) / n²``, divided by ``scale``."""
+    """Exact population variance ``(n*Σx² - (Σx)²) / n²``, divided by ``scale``.
+
+    The numerator outgrows the operands of :func:`ratio` in groups of millions
+    of rows, so the quotient is rounded in whole numbers instead.
+    """
     spread = n.cast(_WIDE) * total_sq.cast(_WIDE) - total.cast(_WIDE) * total.cast(_WIDE)
-    return ratio(spread, n.cast(_WIDE) * n.cast(_WIDE) * F.lit(scale), places)
+    divisor = n.cast(_WIDE) * n.cast(_WIDE) * F.lit(scale)
+    unit = 10 ** places
+    rounded = F.call_function("div", spread * F.lit(2 * unit) + divisor, divisor * F.lit(2))
+    return F.when(n > 0, (rounded.cast(_EXACT) / F.lit(unit)).cast("double"))
 
 
 def stddev_spread(total: Column, total_sq: Column, n: Column) -> Column:

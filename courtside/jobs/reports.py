@@ -82,6 +82,19 @@ def player_id_season_shooting(spark: SparkSession, tables_dir: str) -> DataFrame
     return pr.player_id_season_shooting(t.game_stats, t.game_list)
 
 
+def player_season_spread_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of every per-game measure per player id and season, so namesakes stay apart."""
+    t = League(spark, tables_dir)
+    return pr.player_season_spread_by_id(t.game_stats, t.game_list)
+
+
+def season_scoring_leaders(spark: SparkSession, tables_dir: str, top: int = 10,
+                           min_games: int = 10) -> DataFrame:
+    """Each season's leader board by points per game."""
+    t = League(spark, tables_dir)
+    return pr.season_scoring_leaders(t.game_stats, t.game_list, t.player_list, top, min_games)
+
+
 def player_games_played(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games listed, played and started per player id and season."""
     t = League(spark, tables_dir)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 RANGE_CHUNK = 65536
 
 # Document addresses on the league site, relative to its base URL: a game's
@@ -36,7 +36,8 @@ def explode_range(df: DataFrame, start: Column, end: Column, out: str,
     chunks = df.select("*", start.alias("_lo"), end.alias("_hi"),
                        F.explode(F.when(start <= end, F.sequence(first_chunk, last_chunk)))
                        .alias("_chunk"))
-    spread = chunks.repartition("_chunk", "_lo")
+    # Every request goes its own way, however many ask for the same range.
+    spread = chunks.repartition(*chunks.columns)
     lo = F.greatest(F.col("_lo"), F.col("_chunk") * F.lit(chunk))
     hi = F.least(F.col("_hi"), F.col("_chunk") * F.lit(chunk) + F.lit(chunk - 1))
     rows = spread.select("*", F.explode(F.sequence(lo, hi)).alias(out))

@@ -9,7 +9,7 @@ few partial rows per task, not a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import (minutes, name_matches, population_variance, ratio,
@@ -102,17 +102,18 @@ def _shooting(prefix: str = "") -> list[Column]:
 
 
 def _shooting_sums() -> list[Column]:
-    """Sums behind the percentages, computed in integers."""
+    """Sums behind the percentages, computed in 64-bit integers."""
+    long = lambda name: F.col(name).cast("long")
     return [
-        F.sum(F.col("two_m") + F.col("trey_m")).alias("s_fg_m"),
-        F.sum(F.col("two_a") + F.col("trey_a")).alias("s_fg_a"),
+        F.sum(long("two_m") + long("trey_m")).alias("s_fg_m"),
+        F.sum(long("two_a") + long("trey_a")).alias("s_fg_a"),
         F.sum("trey_m").alias("s_trey_m"),
         F.sum("trey_a").alias("s_trey_a"),
         F.sum("ft_m").alias("s_ft_m"),
         F.sum("ft_a").alias("s_ft_a"),
-        F.sum(F.col("two_m") * 2 + F.col("trey_m") * 3).alias("s_efg_n"),
+        F.sum(long("two_m") * 2 + long("trey_m") * 3).alias("s_efg_n"),
         (F.sum("points") * 50).alias("s_ts_n"),
-        F.sum((F.col("two_a") + F.col("trey_a")) * 100 + F.col("ft_a") * 44).alias("s_ts_d"),
+        F.sum((long("two_a") + long("trey_a")) * 100 + long("ft_a") * 44).alias("s_ts_d"),
     ]
 
 
@@ -236,6 +237,38 @@ def player_id_season_shooting(game_stats: DataFrame, game_list: DataFrame) -> Da
                           *shooting)
 
 
+def player_season_spread_by_id(game_stats: DataFrame, game_list: DataFrame) -> DataFrame:
+    """Population standard deviation of every measure per player id and season."""
+    measures = {**BASE_MEASURES, **EXTRA_MEASURES}
+    grouped = lines_in_listed_games(game_stats, game_list).groupBy("player_id", "season").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("seconds") > 0).alias("games"),
+        *_measure_aggregates("stddev", measures))
+    spread = with_population_stddevs(grouped, [
+        (f"sd_{m}", f"sum_{m}", f"sq_{m}", "rows", 60 if m == "mins" else 1)
+        for m in ["mins", *measures]])
+    return spread.select("player_id", "season", "rows", "games",
+                         *[F.col(f"sd_{m}").alias(m) for m in ["mins", *measures]])
+
+
+def season_scoring_leaders(game_stats: DataFrame, game_list: DataFrame, player_list: DataFrame,
+                           top: int = 10, min_games: int = 10) -> DataFrame:
+    """The ``top`` players of each season by points per line, among those with ``min_games``.
+
+    Equal exact averages share a rank, so ties at the end add rows.
+    """
+    players = lines_in_listed_games(game_stats, game_list).groupBy("player_id", "season").agg(
+        F.count_if(F.col("seconds") > 0).alias("games"), F.count(F.lit(1)).alias("n"),
+        F.sum("points").alias("points")).where(F.col("games") >= min_games)
+    average = F.col("points").cast("decimal(20,0)") / F.col("n").cast("decimal(20,0)")
+    # Each task keeps only its own leaders before a season's players meet.
+    best_first = Window.partitionBy("season").orderBy(F.desc("average"))
+    ranked = players.withColumn("average", average).withColumn("rank", F.rank().over(best_first))
+    return ranked.where(F.col("rank") <= top).join(
+        player_names(player_list), "player_id", "left").select(
+        "season", F.col("rank").cast("long").alias("rank"), "player_id", "name", "games",
+        ratio(F.col("points"), F.col("n"), 2).alias("points_per_game"))
+
+
 def player_games_played(game_stats: DataFrame, game_list: DataFrame) -> DataFrame:
     """Games listed, played (seconds > 0) and started per player id and season."""
     facts = lines_in_listed_games(game_stats, game_list)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from courtside.functions import blank_as_zero, starter_flag
 from courtside.schemas import BOXSCORE_FIELDS, BOXSCORE_RECORD, BOXSCORE_RENAMES
-from courtside.sources.splits import spread_small_input
 
 _RECORD_DDL = BOXSCORE_RECORD.simpleString()
 
@@ -38,9 +37,12 @@ def parse_bodies(boxscores: DataFrame) -> DataFrame:
     A record that is not a JSON object becomes a null struct, which the line
     cleaner marks invalid.
     """
-    doc = F.try_parse_json(F.col("body"))
+    # Inside a list, text after the document is an error or a further element.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",null]")))
+    element = lambda i: F.try_variant_get(listed, f"$[{i}]", "variant")
+    doc = F.when(element(1).isNotNull() & element(2).isNull(), element(0))
     as_record = lambda v: F.try_variant_get(v, "$", _RECORD_DDL)
-    return (spread_small_input(boxscores)
+    return (boxscores
             .withColumn("doc", doc)
             .withColumn("home", F.transform(_side_records(F.col("doc"), "home"), as_record))
             .withColumn("away", F.transform(_side_records(F.col("doc"), "away"), as_record)))
@@ -48,14 +50,12 @@ def parse_bodies(boxscores: DataFrame) -> DataFrame:
 
 def stacked_records() -> Column:
     """One array of ``struct(side, position, rec)`` over the parsed ``home`` and
-    ``away`` columns: home records, then away."""
+    ``away`` columns: home records, then away; none unless both are arrays."""
     def tag(side: str):
         return lambda rec, i: F.struct(F.lit(side).alias("side"),
                                        i.cast("int").alias("position"),
                                        rec.alias("rec"))
-    empty = F.array().cast(f"array<{_RECORD_DDL}>")
-    return F.concat(F.transform(F.coalesce(F.col("home"), empty), tag("home")),
-                    F.transform(F.coalesce(F.col("away"), empty), tag("away")))
+    return F.concat(F.transform("home", tag("home")), F.transform("away", tag("away")))
 
 
 def exploded_records(boxscores: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ rejects         source_table           --
 2^20 games -- a few hundred MB of player lines -- by default), so a load of
 new games rewrites the few blocks they fall in, not the season, and no
 partition grows without bound.  Writes of these tables are clustered by
-partition, one file per partition and write.
+partition; a partition with very many new rows is split over several tasks.
 Parquet has no in-place update, so a merge computes the new content of the
 touched partitions and replaces exactly those partitions with a dynamic
 partition overwrite (Spark stages the files and swaps partitions at commit).
@@ -138,11 +138,11 @@ class Warehouse:
         writer.parquet(self.path(name))
 
     def _writer(self, name: str, df: DataFrame, mode: str):
-        """Writer for ``df`` in the table's layout; clustered tables get one file per partition."""
+        """Writer for ``df`` in the table's layout; clustered tables get few files per partition."""
         _, parts = LAYOUT[name]
         df = self._conform(name, df)
         if parts and name in CLUSTERED:
-            df = df.repartition(*parts)
+            df = df.hint("rebalance", *parts)
         writer = df.write.mode(mode)
         return writer.partitionBy(*parts) if parts else writer
 

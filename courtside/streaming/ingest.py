@@ -31,11 +31,11 @@ SOURCE_BLOCK = 4096
 
 def read_stream(spark: SparkSession, folder: str, table: str,
                 max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>.parquet`` or ``<table>/*.parquet``)."""
+    """Stream the Parquet files of ``table``: one file, several, or a folder of them."""
     reader = spark.readStream.schema(TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def game_document_stream(pages: DataFrame, boxscores: DataFrame) -> DataFrame:

@@ -20,3 +20,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_folder():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
