@@ -21,7 +21,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def written(df: DataFrame, label: str) -> DataFrame:
-    """``df``, written as Parquet to a new shared folder and read back."""
+    """``df``, written as Parquet to a new shared folder and read back.
+
+    Spark then knows its size before it plans a join with it, so a small table
+    is broadcast and the other side isn't sorted and sent.
+    """
     folder = new_folder(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
@@ -36,10 +40,12 @@ def rows_that_stay(docs: DataFrame, verdicts: DataFrame, id_column: str,
     both id and text count as one row.  Only ids that go are joined, so the
     texts move between executors only when those ids are too many to broadcast.
     """
+    verdicts = verdicts.select(id_column, "kept")
     per_id = verdicts.where(F.col(id_column).isNotNull()).groupBy(id_column).agg(
         F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
-    gone = per_id.where(~F.col("kept")).select(id_column)
-    repeated = per_id.where(F.col("kept") & (F.col("n") > 1)).select(id_column)
+    noted = written(per_id.where("n > 1 or not kept"), "verdicts")
+    gone = noted.where(~F.col("kept")).select(id_column)
+    repeated = noted.where("kept").select(id_column)
     if repeated.isEmpty():
         return docs.join(gone, id_column, "left_anti").select(docs.columns)
     once = docs.join(gone.unionByName(repeated), id_column, "left_anti")

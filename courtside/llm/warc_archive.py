@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm.storage import written
+
 LINE = "\r\n"
 # A payload under this many bytes is smaller than the revisit record that would replace it.
 LEAST_SHARED = 100
@@ -66,9 +68,9 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
         F.col("page_id").cast("long").alias("page_id"), F.col("url"),
         F.octet_length(payload).cast("long").alias("size"),
         F.sha2(payload, 256).alias("payload_digest"))
-    groups = (records.groupBy("payload_digest")
-              .agg(F.min("page_id").alias("owner"), F.count(F.lit(1)).alias("copies"))
-              .where("copies > 1"))
+    groups = written(records.groupBy("payload_digest").agg(
+        F.min("page_id").alias("owner"), F.count(F.lit(1)).alias("copies"))
+        .where("copies > 1").select("payload_digest", "owner"), "shared-payloads")
     original = F.when((F.col("size") >= LEAST_SHARED) & (F.col("page_id") != F.col("owner")),
                       F.col("owner"))
     (records.join(groups, "payload_digest", "left")
