@@ -83,15 +83,18 @@ def strongest_links(signatures: np.ndarray, least: float) -> list[tuple[int, int
     similarity are also joined by such a chain within the forest.
     """
     n = len(signatures)
-    filled = signatures != 0
+    filled = (signatures != 0).astype(np.float32)
+    sizes = filled.sum(axis=1)
+    either = sizes[:, None] + sizes - filled @ filled.T
     best, link = np.full(n, -1.0), np.zeros(n, dtype=int)
     links, now = [], 0
     for _ in range(n - 1):
         best[now] = -np.inf
-        same = np.count_nonzero((signatures == signatures[now]) & filled[now], axis=1)
-        alike = same / np.maximum(1, np.count_nonzero(filled | filled[now], axis=1))
-        closer = alike > best
-        closer &= best > -np.inf
+        # Eight bins at once; bins that both lack are equal too, and taken off again.
+        equal = np.add.reduce((signatures == signatures[now]).view(np.uint64), axis=1)
+        equal = equal.view(np.uint8).reshape(n, 8).sum(axis=1, dtype=np.float32)
+        alike = (equal - BINS) / either[now] + 1
+        closer = (alike > best) & (best > -np.inf)
         best[closer], link[closer] = alike[closer], now
         now = int(best.argmax())
         if best[now] >= least:
@@ -141,7 +144,7 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The strongest links within each bucket of a partition sorted by bucket.
 
     Of a bucket larger than a block, one text of each class found so far goes
-    on into the next block.
+    on into the next block, the latest half a block of them at most.
     """
     key, ids, rows = None, [], []
     found: list[tuple[int, int]] = []
@@ -162,7 +165,7 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 close()
                 key, ids, rows = k, [], []
             elif len(ids) >= BLOCK:
-                first = close()[:BLOCK // 2]
+                first = close()[-(BLOCK // 2):]
                 ids, rows = [ids[x] for x in first], [rows[x] for x in first]
             ids.append(i)
             rows.append(s)
@@ -208,14 +211,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
         F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     nodes = sketches.join(classes.select("content", F.col("node").alias("id")), ["content", "id"],
                           "left_semi").dropDuplicates(["id"])
-    buckets = nodes.select("id", F.explode("keys").alias("key"))
+    buckets = nodes.select("id", "keys", F.posexplode("keys").alias("table", "key")).select(
+        "id", "key", F.get("keys", (F.col("table") + 1) % TABLES).alias("next_key"))
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = (buckets.join(shared, "key", "left_semi")
                .join(nodes.select("id", "signature"), "id"))
-    # The range of a bucket's rows can be cut, so a large bucket fills several tasks; each
-    # table cuts and orders it in another way.
-    links = (members.repartitionByRange(parts, "key", F.xxhash64("key", "id"))
-             .sortWithinPartitions("key", F.xxhash64("key", "id"))
+    # The range of a bucket's rows can be cut, so a large bucket fills several tasks.  Texts that
+    # also agree in the next table stand together in it, so that one passage shared by very many
+    # unlike texts doesn't part the copies among them.
+    order = ["key", "next_key", F.xxhash64("key", "id")]
+    links = (members.repartitionByRange(parts, *order).sortWithinPartitions(*order)
              .mapInArrow(_bucket_links, "a long, b long").distinct())
     links = checkpointed(links)
     ends = links.select("a", "b", F.explode(F.array("a", "b")).alias("id"))

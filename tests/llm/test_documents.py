@@ -130,6 +130,19 @@ def test_texts_with_swapped_halves_are_not_near_duplicates(spark):
     assert got == {1: 1, 2: 2, 3: 1}
 
 
+def test_pairs_are_found_among_thousands_of_texts_with_one_common_passage(spark):
+    draw = random.Random(4)
+    passage = " ".join(f"shared{i}" for i in range(60))
+    rows = []
+    for pair in range(6000):
+        own = [f"w{draw.randrange(10**9)}" for _ in range(40)]
+        rows.append((2 * pair, " ".join([passage, *own])))
+        rows.append((2 * pair + 1, " ".join([passage, *own[:-1], "changed"])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_duplicates_take_odd_rows(spark):
     docs = spark.createDataFrame([(None, "p q r"), (4, "p q r"), (4, "p q r"), (None, "alone")],
                                  "doc_id long, text string")
