@@ -126,22 +126,20 @@ def distinct_player_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch and queue ids delivered more than once, and whether the copies are identical.
 
-    Ids are counted first on the id column alone; only rows of repeated ids
-    are then compared in full, so the document text of unique fetches is
-    never shuffled.
+    Every row is reduced to a digest where it is read, so no document text is
+    shuffled and the copies of an id are combined before the shuffle.
     """
     t = League(spark, tables_dir)
     sources = [("game_pages", t.game_pages, "fetch_id"), ("boxscores", t.boxscores, "fetch_id"),
                ("season_pages", t.season_pages, "fetch_id"), ("work_items", t.work_items, "item_id")]
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     out = None
     for name, df, key in sources:
-        repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
-        rows = df.join(repeated, key, "left_semi")
-        counted = rows.groupBy(key).agg(
+        digest = F.sha2(F.to_json(F.struct(*df.columns), exact), 256)
+        part = df.select(F.col(key).alias("id"), digest.alias("digest")).groupBy("id").agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*df.columns)).alias("_variants"))
-        part = counted.select(F.lit(name).alias("source_table"), F.col(key).alias("id"),
-                              "copies", (F.col("_variants") == 1).alias("identical"))
+            (F.min("digest") == F.max("digest")).alias("identical")).where("copies > 1").select(
+            F.lit(name).alias("source_table"), "id", "copies", "identical")
         out = part if out is None else out.unionByName(part)
     return out
 

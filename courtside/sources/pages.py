@@ -36,6 +36,12 @@ VOID_ELEMENTS = frozenset({
     "param", "source", "track", "wbr",
 })
 
+# Table parts that a new part of each kind closes when they were left open.
+_CELLS = frozenset({"td", "th"})
+_SECTIONS = _CELLS | {"tr", "thead", "tbody", "tfoot"}
+IMPLIED_ENDS = {"td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"},
+                "thead": _SECTIONS, "tbody": _SECTIONS, "tfoot": _SECTIONS}
+
 # Class sets of the two team blocks and their heading.
 AWAY_BLOCK = frozenset({"col-lg-7", "col-12", "text-right", "align-self-center"})
 HOME_BLOCK = frozenset({"col-lg-7", "col-12", "text-left", "align-self-center"})
@@ -90,7 +96,8 @@ class Element:
 
 class _TreeBuilder(HTMLParser):
     """Builds a forgiving element tree: an end tag closes the nearest open
-    element of that name, stray end tags are ignored, void tags never open."""
+    element of that name, stray end tags are ignored, void tags never open, and
+    a new table cell, row or section closes the open one before it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -104,6 +111,11 @@ class _TreeBuilder(HTMLParser):
         return out
 
     def handle_starttag(self, tag, attrs):
+        node = self.current if tag in IMPLIED_ENDS else self.root
+        while node is not self.root and node.tag != "table":
+            if node.tag in IMPLIED_ENDS[tag]:
+                self.current = node.parent
+            node = node.parent
         el = Element(tag, self._attrs(attrs), self.current)
         self.current.children.append(el)
         if tag not in VOID_ELEMENTS:

@@ -241,3 +241,13 @@ def test_matchups_agree_with_regex_reading(spark):
     got = {r.fetch_id: (r.home_team, r.away_team)
            for r in documents.game_page_matchups(spark, folder).collect()}
     assert got == want
+
+
+def test_cells_and_rows_left_open_are_read():
+    from courtside.sources.pages import stats_table
+    page = ('<table id="main-table"><thead><tr><th>a<th>b<tbody>'
+            '<tr><th><a>One</a><td data-total="1">x<td data-total="2">y'
+            '<tr><th>Two<td data-total="3"></table>')
+    assert stats_table(page) == (["a", "b"], [
+        {"row_no": 1, "name": "One", "cells": ["1", "2"]},
+        {"row_no": 2, "name": "Two", "cells": ["3"]}])
