@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtside.llm.storage import checkpointed
-from courtside.llm.tokens import TextEncoder
+from courtside.llm.tokens import TextEncoder, shared_encoder
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # <|...|>, <s>, </s>, [INST], [/INST] and <<SYS>>, with any backslashes already inside.
@@ -127,7 +127,7 @@ def prefix_trees(conversations: DataFrame, tokenizer_file: str) -> DataFrame:
               .sortWithinPartitions("path", "conv_id").select("conv_id", "turns"))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, tree = TextEncoder(tokenizer_file, end_id=None), _Tree()
+        encoder, tree = shared_encoder(tokenizer_file, None), _Tree()
         schema = pa.schema([
             ("ids", pa.binary()),
             ("turns", pa.list_(pa.struct([

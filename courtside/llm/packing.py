@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.batches import text_batches
-from courtside.llm.tokens import TextEncoder
+from courtside.llm.tokens import shared_encoder
 
 ATTENTION_SPAN = 2048
 # Cheapest sequences that are asked for room before a document is cut.
@@ -77,7 +77,7 @@ def packed(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: i
     one sequence of a run may stay short.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file, end_id)
+        encoder = shared_encoder(tokenizer_file, end_id)
         part, used = TaskContext.get().partitionId() << 40, 0
         held, size = [], 0
 

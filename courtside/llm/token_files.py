@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.batches import text_batches
 from courtside.llm.token_codes import NO_ID, TokenFile, encode_file
-from courtside.llm.tokens import TextEncoder
+from courtside.llm.tokens import shared_encoder
 
 MANIFEST = "part int, number int, file string, documents long, tokens long"
 
@@ -40,7 +40,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, id_column: s
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file, end_id)
+        encoder = shared_encoder(tokenizer_file, end_id)
         store, root = fs.FileSystem.from_uri(folder)
         part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from functools import lru_cache
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -171,3 +172,9 @@ class TextEncoder:
         shift += np.arange(len(shift))
         last = offsets[1:] + np.arange(len(firsts))
         return np.concatenate(pools)[shift], np.diff(np.concatenate([[0], before[last]]))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str, end_id: int | None) -> TextEncoder:
+    """The encoder of this Python process, which still knows the words of the tasks before."""
+    return TextEncoder(tokenizer_file, end_id)
