@@ -63,7 +63,8 @@ def upsert_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.load("player_list", t.player_list.withColumn("bucket", ing.player_bucket(F.col("id"))))
     staged = ing.stage_game_documents(wh, t.game_pages, t.boxscores, t.season_calendar)
     choices = ing.page_choices(staged.pages)
-    wh.replace("player_list", ing.merged_players(wh, ing.paired_lines(staged, choices)))
+    ing.merge_players(wh, ing.paired_lines(staged, choices))
+    wh.clear_staged()
     return wh.table("player_list")
 
 
@@ -127,10 +128,8 @@ def load_work_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = open_warehouse(spark, tables_dir)
     wh.create("year_stats")
     wanted_ids = game_ids.select("source_id").distinct()
-    pages = t.game_pages.join(wanted_ids, "source_id", "left_semi")
-    boxes = t.boxscores.join(wanted_ids, "source_id", "left_semi")
-    ing.ingest_games(wh, pages, boxes, calendar)
-    wanted_seasons = year_seasons.select("season").distinct()
+    ing.ingest_games(wh, t.game_pages, t.boxscores, calendar, wanted=wanted_ids)
+    wanted_seasons = F.broadcast(year_seasons.select("season").distinct())  # all in the calendar
     ing.ingest_season_totals(wh, t.season_pages.join(wanted_seasons, "season", "left_semi"))
 
     stored = wh.table("game_list").select(F.col("id").alias("game_id"), "season", "game")

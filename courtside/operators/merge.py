@@ -61,14 +61,14 @@ def collapse_latest(incoming: DataFrame, key: list[str], columns: list[str],
                     keep_nonblank: list[str] = ()) -> DataFrame:
     """One row per key of ``incoming``: each column's value at the greatest version
     (keep-non-blank columns at their greatest non-blank version, else the latest)."""
-    value_cols = [c for c in columns if c not in keep_nonblank]
-    aggs = [F.max_by(c, "_version").alias(c) for c in value_cols]
-    for c in keep_nonblank:
-        nb = nonblank_version_column(c)
-        aggs.append(F.coalesce(F.max_by(c, nb), F.max_by(c, "_version")).alias(c))
-        aggs.append(F.max(nb).alias(nb))
-    aggs.append(F.max("_version").alias("_version"))
-    return incoming.groupBy(*key).agg(*aggs)
+    versions = ["_version", *[nonblank_version_column(c) for c in keep_nonblank]]
+    latest = incoming.groupBy(*key).agg(
+        F.max_by(F.struct(*columns), "_version").alias("_latest"),
+        *[F.max_by(c, nonblank_version_column(c)).alias(f"_filled_{c}") for c in keep_nonblank],
+        *[F.max(v).alias(v) for v in versions])
+    return latest.select(*key, *[
+        F.coalesce(f"_filled_{c}", f"_latest.{c}").alias(c) if c in keep_nonblank
+        else F.col(f"_latest.{c}").alias(c) for c in columns], *versions)
 
 
 def merge_latest(stored: DataFrame | None, incoming: DataFrame, key: list[str],

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators import calendar as cal
-from courtside.operators.dimensions import listed_facts
+from courtside.operators.dimensions import lines_in_listed_games, player_names
 from courtside.operators.merge import merge_latest, version, with_versions
 from courtside.plans import documents as docs
 from courtside.plans.ingest import YEAR_VALUES, season_rows
+from courtside.plans.player_reports import with_games_played
 
 
 def accepted_sources(boxscores: DataFrame, game_pages: DataFrame, calendar: DataFrame,
@@ -88,10 +89,10 @@ def season_totals_reconciliation(season_pages: DataFrame, game_stats: DataFrame,
         "name", "season", F.col("games").cast("long").alias("page_games"),
         F.col("points").cast("long").alias("page_points"),
         F.col("playing_seconds").cast("long").alias("page_seconds"))
-    facts = listed_facts(game_stats, game_list, player_list).groupBy("name", "season").agg(
-        F.count_distinct(F.when(F.col("seconds") > 0, F.col("game_id"))).alias("fact_games"),
-        F.sum("points").cast("long").alias("fact_points"),
-        F.sum("seconds").cast("long").alias("fact_seconds"))
+    sums = [F.sum("points").alias("fact_points"), F.sum("seconds").alias("fact_seconds")]
+    facts = with_games_played(lines_in_listed_games(game_stats, game_list), sums,
+                              ("name", "season"), player_names(player_list)
+                              ).withColumnRenamed("games", "fact_games")
     both = page.join(facts, ["name", "season"], "full")
     same = lambda a, b: F.coalesce(F.col(a) == F.col(b), F.lit(False))
     matches = same("page_games", "fact_games") & same("page_points", "fact_points") & \

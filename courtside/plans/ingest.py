@@ -18,18 +18,17 @@ Season ingest classifies whole season pages and merges their typed rows into
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.keys import sequential_ids
-from courtside.operators.merge import merge_latest, version, with_versions
+from courtside.operators.merge import version, with_versions
 from courtside.plans import documents as docs
 from courtside.schemas import SEASON_COUNTS
 from courtside.sources.boxscores import COUNT_COLUMNS
-from courtside.sources.warehouse import PLAYER_BUCKETS, Warehouse
+from courtside.sources.warehouse import FETCH_BLOCK, PLAYER_BUCKETS, Warehouse
 
 LINE_VALUES = ["points", "oncourt_plus_minus", "seconds", "starter", "turnover", "ast", "blk",
                "reb_d", "reb_o", "pfoul", "stl", "trey_m", "trey_a", "two_m", "two_a", "ft_m",
@@ -85,21 +84,21 @@ def game_documents(game_pages: DataFrame, boxscores: DataFrame, calendar: DataFr
 
 
 def stage_game_documents(wh: Warehouse, game_pages: DataFrame, boxscores: DataFrame,
-                         calendar: DataFrame) -> StagedGames:
-    """Parse and classify once, write the results to a work folder and read them back.
+                         calendar: DataFrame, wanted: DataFrame | None = None) -> StagedGames:
+    """Parse and classify once, write the results to work folders and read them back.
 
     The parsed records are written first, so the bodies are parsed a single
-    time; verdicts and lines are derived from that copy.
+    time; verdicts and lines are derived from that copy.  Documents of games
+    not in ``wanted`` (``source_id``) are left out after parsing, so that no
+    join moves page or JSON text.
     """
-    work = f"{wh.root.rstrip('/')}/_work/games-{uuid.uuid4().hex[:12]}"
-    docs.boxscore_lines_with_flags(boxscores).write.mode("overwrite").parquet(f"{work}/parsed")
-    parsed = wh.spark.read.parquet(f"{work}/parsed")
+    parsed = wh.stage(docs.boxscore_lines_with_flags(boxscores), "parsed")
+    if wanted is not None:
+        parsed = parsed.join(wanted, "source_id", "left_semi")
     lazy = game_documents(game_pages, boxscores, calendar, wh.table("team_list"), parsed)
-    out = {}
-    for name in ("box", "lines", "pages"):
-        getattr(lazy, name).write.mode("overwrite").parquet(f"{work}/{name}")
-        out[name] = wh.spark.read.parquet(f"{work}/{name}")
-    return StagedGames(**out)
+    pages = lazy.pages if wanted is None else lazy.pages.join(wanted, "source_id", "left_semi")
+    return StagedGames(box=wh.stage(lazy.box, "box"), lines=wh.stage(lazy.lines, "lines"),
+                       pages=wh.stage(pages, "pages"))
 
 
 def page_choices(pages: DataFrame) -> DataFrame:
@@ -167,33 +166,30 @@ def paired_lines(staged: StagedGames, choices: DataFrame) -> DataFrame:
                             .otherwise(F.col("latest.away_team")))
 
 
-def merged_players(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Player table rows of the touched buckets after merging the lines' names."""
+def merge_players(wh: Warehouse, lines: DataFrame) -> None:
+    """Merge the lines' player ids and names into the player table."""
     incoming = lines.select(
         F.col("player_id").alias("id"), "name", player_bucket(F.col("player_id")).alias("bucket"),
         version(F.col("fetched_at"), F.col("fetch_id"), _side_rank(), F.col("position"))
         .alias("_v"))
-    incoming = wh.stage(with_versions(incoming, F.col("_v"), ["name"]).drop("_v"), "players")
-    stored = wh.read("player_list")
-    stored = stored.where(wh.partition_filter("player_list", incoming))
-    return merge_latest(stored, incoming, ["id"], ["name", "bucket"], ["name"])
+    wh.merge("player_list", with_versions(incoming, F.col("_v"), ["name"]).drop("_v"),
+             ["id"], ["name", "bucket"], ["name"])
 
 
-def merged_lines(wh: Warehouse, lines: DataFrame, by_name: DataFrame) -> DataFrame:
-    """Player lines of the touched (season, block) partitions after the merge."""
+def merge_lines(wh: Warehouse, lines: DataFrame, by_name: DataFrame) -> None:
+    """Merge player lines into ``game_stats``."""
     games = wh.table("game_list").select(F.col("id").alias("game_id"), "season", "game")
     rows = lines.join(games, ["season", "game"])
     rows = _resolve(rows, by_name, "side_team", "team_id")
     ver = version(F.col("fetched_at"), F.col("fetch_id"), _side_rank(), F.col("position"),
                   F.col("latest.fetched_at"), F.col("latest.fetch_id"))
-    incoming = wh.stage(with_versions(
+    incoming = with_versions(
         rows.select("game_id", "player_id", "season", "game", "number", "team_id",
                     *[c for c in LINE_VALUES if c != "team_id"],
                     wh.block_of(F.col("game")).alias("block"), ver.alias("_v")),
-        F.col("_v"), ["number"]).drop("_v"), "lines")
-    stored = wh.read("game_stats").where(wh.partition_filter("game_stats", incoming))
-    return merge_latest(stored, incoming, ["game_id", "player_id"],
-                        [*LINE_VALUES, "number", "season", "block", "game"], ["number"])
+        F.col("_v"), ["number"]).drop("_v")
+    wh.merge("game_stats", incoming, ["game_id", "player_id"],
+             [*LINE_VALUES, "number", "season", "block", "game"], ["number"])
 
 
 def game_rejects(staged: StagedGames, choices: DataFrame, reject_unpaired: bool = True) -> DataFrame:
@@ -216,22 +212,19 @@ def game_rejects(staged: StagedGames, choices: DataFrame, reject_unpaired: bool
 
 
 def record_rejects(wh: Warehouse, rejects: DataFrame) -> None:
-    """Add rejected fetches to the rejects table, once per (source table, fetch).
-
-    Only the key columns of the stored rejects are read (to skip fetches
-    already recorded); new rows are appended, so a load never rewrites the
-    rejects of earlier loads.
-    """
-    key = ["source_table", "fetch_id"]
-    known = wh.read("rejects").select(*key)
-    fresh = rejects.dropDuplicates(key).join(known, key, "left_anti")
-    wh.append("rejects", wh.stage(fresh, "rejects"))
+    """Add rejected fetches to the rejects table, once per (source table, fetch)."""
+    wh.append_new("rejects", rejects, ["source_table", "fetch_id"],
+                  F.floor(F.col("fetch_id") / FETCH_BLOCK))
 
 
 def ingest_games(wh: Warehouse, game_pages: DataFrame, boxscores: DataFrame,
-                 calendar: DataFrame, reject_unpaired: bool = True) -> DataFrame:
-    """Load game documents into the warehouse; returns the rejected fetches."""
-    staged = stage_game_documents(wh, game_pages, boxscores, calendar)
+                 calendar: DataFrame, reject_unpaired: bool = True,
+                 wanted: DataFrame | None = None) -> DataFrame:
+    """Load game documents into the warehouse; returns all rejected fetches.
+
+    ``wanted`` (``source_id``) limits the load to these games.
+    """
+    staged = stage_game_documents(wh, game_pages, boxscores, calendar, wanted)
     choices = page_choices(staged.pages)
     rejects = game_rejects(staged, choices, reject_unpaired)
     # Validate before any write: only accepted, paired documents go further.
@@ -240,11 +233,12 @@ def ingest_games(wh: Warehouse, game_pages: DataFrame, boxscores: DataFrame,
     wh.append("team_list", new_teams)
     by_name = team_ids_by_name(wh.table("team_list"))
     lines = paired_lines(staged, choices)
-    wh.replace("player_list", merged_players(wh, lines))
+    merge_players(wh, lines)
     new_games = new_game_rows(staged, choices, wh.table("game_list"), by_name)
     wh.append("game_list", new_games.withColumn("block", wh.block_of(F.col("game"))))
-    wh.replace("game_stats", merged_lines(wh, lines, by_name))
+    merge_lines(wh, lines, by_name)
     record_rejects(wh, rejects)
+    wh.clear_staged()
     return wh.table("rejects")
 
 
@@ -279,21 +273,22 @@ def season_rows(season_pages: DataFrame, typed: DataFrame | None = None
     return rows, rejected
 
 
-def merged_season_totals(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    incoming = wh.stage(with_versions(
+def merge_season_totals(wh: Warehouse, rows: DataFrame) -> None:
+    """Merge typed season rows into ``year_stats``."""
+    incoming = with_versions(
         rows.select("name", "season", "number", "team", *YEAR_VALUES,
                     version(F.col("fetched_at"), F.col("fetch_id"), None, F.col("row_no"))
                     .alias("_v")),
-        F.col("_v"), ["number", "team"]).drop("_v"), "season_rows")
-    stored = wh.read("year_stats").where(wh.partition_filter("year_stats", incoming))
-    return merge_latest(stored, incoming, ["name", "season"], ["number", "team", *YEAR_VALUES],
-                        ["number", "team"])
+        F.col("_v"), ["number", "team"]).drop("_v")
+    wh.merge("year_stats", incoming, ["name", "season"], ["number", "team", *YEAR_VALUES],
+             ["number", "team"])
 
 
 def ingest_season_totals(wh: Warehouse, season_pages: DataFrame) -> DataFrame:
-    """Load season pages into ``year_stats``; returns the rejected pages."""
+    """Load season pages into ``year_stats``; returns all rejected fetches."""
     typed = wh.stage(docs.typed_season_rows(season_pages), "season_pages")
     rows, rejected = season_rows(season_pages, typed)
-    wh.replace("year_stats", merged_season_totals(wh, rows))
+    merge_season_totals(wh, rows)
     record_rejects(wh, rejected)
-    return rejected
+    wh.clear_staged()
+    return wh.table("rejects")

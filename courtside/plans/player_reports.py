@@ -2,9 +2,10 @@
 
 Season statistics group by ``(name, season)`` -- namesakes and traded players
 share a row, as in the league's season report.  Every measure is computed from
-sums, counts, extremes and sums of squares, all of which Spark aggregates
-partially before the shuffle, so a name holding a third of all lines costs a
-few partial rows per task, not a hot reducer.
+sums, counts, extremes and sums of squares.  These are added up per player id
+before names are joined, and Spark combines them before each shuffle, so a
+player holding a third of all lines costs a few partial rows per task.  Only
+the count of distinct games moves one narrow row per line.
 """
 
 from __future__ import annotations
@@ -157,11 +158,38 @@ def _measure_value(mode: str, name: str) -> Column:
     return population_variance(F.col(f"sum_{name}"), F.col(f"sq_{name}"), n, scale=scale)
 
 
-def season_statistics(facts: DataFrame, mode: str, more_stats: bool = True,
+def with_games_played(lines: DataFrame, aggregates: list[Column], group_by: tuple[str, ...],
+                      players: DataFrame | None = None) -> DataFrame:
+    """``aggregates`` of ``lines`` per ``group_by``, and ``games``: distinct games with playing time.
+
+    ``players`` (``player_id, name``) is joined after the lines are added up
+    per player id, and drops lines of players it doesn't list.  Aggregates
+    named ``max_...`` and ``min_...`` are extremes, all others are sums.
+    """
+    def named(df: DataFrame) -> DataFrame:
+        return df if players is None else df.join(players, "player_id")
+
+    own = [c for c in group_by if c in lines.columns]
+    first = own if players is None else ["player_id", *own]
+    added_up = named(lines.groupBy(*first).agg(*aggregates))
+    values = [c for c in added_up.columns if c not in ("player_id", *group_by)]
+    games = (named(lines.where("seconds > 0").select(*first, "game_id"))
+             .select(*group_by, "game_id").distinct()
+             .groupBy(*group_by).agg(F.count(F.lit(1)).alias("games")))
+    combine = {"max": F.max, "min": F.min}
+    return (added_up.select(*group_by, *values).unionByName(games, allowMissingColumns=True)
+            .groupBy(*group_by).agg(
+                F.coalesce(F.sum("games"), F.lit(0)).alias("games"),
+                *[combine.get(v.split("_")[0], F.sum)(v).alias(v) for v in values]))
+
+
+def season_statistics(lines: DataFrame, mode: str, more_stats: bool = True,
                       advanced_stats: bool = True,
-                      group_by: tuple[str, ...] = ("name", "season")) -> DataFrame:
-    """Season statistics of ``facts`` grouped by ``group_by`` in one aggregation.
+                      group_by: tuple[str, ...] = ("name", "season"),
+                      players: DataFrame | None = None) -> DataFrame:
+    """Season statistics of ``lines`` grouped by ``group_by``.
 
+    A name in ``group_by`` comes from ``players`` (``player_id, name``) if given.
     ``mode`` picks how measures combine: ``total`` (sums), ``avg`` (sum over
     all listed rows, zero-second rows included), ``max``/``min`` (single-game
     extremes), ``count`` (listed rows), ``stddev``/``variance`` (population)
@@ -175,12 +203,11 @@ def season_statistics(facts: DataFrame, mode: str, more_stats: bool = True,
     measures = {**BASE_MEASURES, **(EXTRA_MEASURES if more_stats else {})}
     with_percentages = mode not in ("variance", "var_samp")
     aggs = [
-        F.count_distinct(F.when(F.col("seconds") > 0, F.col("game_id"))).alias("games"),
         F.count(F.lit(1)).alias("n_rows"),
         *_measure_aggregates(mode, measures),
         *(_shooting_sums() if with_percentages else []),
     ]
-    grouped = facts.groupBy(*group_by).agg(*aggs)
+    grouped = with_games_played(lines, aggs, group_by, players)
     if mode == "stddev":
         grouped = with_population_stddevs(grouped, [
             (f"sd_{m}", f"sum_{m}", f"sq_{m}", "n_rows", 60 if m == "mins" else 1)
@@ -211,12 +238,12 @@ def player_season_report(game_stats: DataFrame, game_list: DataFrame,
     ``player_name`` matches ignoring case and accents, grouping still by the
     stored spelling.
     """
-    facts = listed_facts(game_stats, game_list, player_list)
+    lines, players = lines_in_listed_games(game_stats, game_list), player_names(player_list)
     if season is not None:
-        facts = facts.where(F.col("season") == F.lit(season))
+        lines = lines.where(F.col("season") == F.lit(season))
     if player_name is not None:
-        facts = facts.where(name_matches(F.col("name"), player_name))
-    return season_statistics(facts, mode, more_stats, advanced_stats)
+        players = players.where(name_matches(F.col("name"), player_name))
+    return season_statistics(lines, mode, more_stats, advanced_stats, players=players)
 
 
 def player_id_season_shooting(game_stats: DataFrame, game_list: DataFrame) -> DataFrame:
@@ -303,6 +330,7 @@ def player_team_season_totals(game_stats: DataFrame, game_list: DataFrame,
     Lines of listed games and players; the team is the listed name of the
     line's team id (null when unlisted), so ids sharing a name merge.
     """
-    facts = listed_facts(game_stats, game_list, player_list).join(
+    lines = lines_in_listed_games(game_stats, game_list).join(
         team_names(team_list), "team_id", "left")
-    return season_statistics(facts, "total", group_by=("name", "team", "season"))
+    return season_statistics(lines, "total", group_by=("name", "team", "season"),
+                             players=player_names(player_list))

@@ -10,7 +10,8 @@ game_list       season, block          --
 player_list     bucket (hash of id)    ``_version``, ``_nb_name``
 game_stats      season, block          ``game``, ``_version``, ``_nb_number``
 year_stats      season                 ``_version``, ``_nb_number``, ``_nb_team``
-rejects         source_table           --
+rejects         source_table, block    --
+manifest        kind, block            --
 ==============  =====================  ==========================================
 
 ``block`` groups a season's games by ordinal (``(game - 1) / block_size``,
@@ -19,21 +20,22 @@ new games rewrites the few blocks they fall in, not the season, and no
 partition grows without bound.  Writes of these tables are clustered by
 partition; a partition with very many new rows is split over several tasks.
 Parquet has no in-place update, so a merge computes the new content of the
-touched partitions and replaces exactly those partitions with a dynamic
-partition overwrite (Spark stages the files and swaps partitions at commit).
-One writer per warehouse is assumed.
+partitions that hold a key of the new rows and replaces exactly those with a
+dynamic partition overwrite (Spark stages the files and swaps partitions at
+commit); rows of all other partitions are appended.  One writer per warehouse
+is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.operators.merge import VERSION
+from courtside.operators.merge import VERSION, collapse_latest, merge_latest
 from courtside.schemas import (GAME_LIST, GAME_STATS, PLAYER_LIST, TEAM_LIST,
                                YEAR_STATS)
 
@@ -50,6 +52,9 @@ def _extend(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructTy
 
 
 PLAYER_BUCKETS = 64
+# Fetches, or requests, whose rejects or addresses share a partition.
+FETCH_BLOCK = 1 << 20
+ITEM_BLOCK = 1 << 12
 
 # Raw game documents landed by the streaming ingest, and the document
 # addresses derived from the request queue.
@@ -79,9 +84,9 @@ LAYOUT: dict[str, tuple[T.StructType, list[str]]] = {
                            ("_nb_number", VERSION)), ["season", "block"]),
     "year_stats": (_extend(YEAR_STATS, ("_version", VERSION), ("_nb_number", VERSION),
                            ("_nb_team", VERSION)), ["season"]),
-    "rejects": (REJECTS, ["source_table"]),
+    "rejects": (_extend(REJECTS, ("block", T.LongType())), ["source_table", "block"]),
     "landed_docs": (LANDED_DOCS, ["kind", "source_block"]),
-    "manifest": (MANIFEST, ["kind"]),
+    "manifest": (_extend(MANIFEST, ("block", T.LongType())), ["kind", "block"]),
 }
 # Tables whose partitions are bounded in size, written one file per partition.
 CLUSTERED = {"game_list", "player_list", "game_stats", "year_stats", "manifest"}
@@ -103,6 +108,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     block_size: int = 1 << 20
+    _staged: list[str] = field(default_factory=list, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -182,12 +188,48 @@ class Warehouse:
         fs, p = self._fs(staging)
         fs.delete(p, True)
 
+    def merge(self, name: str, incoming: DataFrame, key: list[str], columns: list[str],
+              keep_nonblank: list[str]) -> None:
+        """Merge versioned rows into a partitioned table by ``key`` (see :func:`merge_latest`).
+
+        Partitions that already hold a key of ``incoming`` are rewritten; the
+        rows of all others are appended.  A merge that is cut short can be repeated.
+        """
+        _, parts = LAYOUT[name]
+        incoming = self.stage(incoming, name)
+        stored = self.read(name).where(self.partition_filter(name, incoming))
+        known = stored.select(*dict.fromkeys([*key, *parts])).join(
+            incoming.select(*key), key, "left_semi")
+        conflict = self.partition_filter(name, known)
+        self.append(name, collapse_latest(incoming.where(~conflict), key, columns, keep_nonblank))
+        self.replace(name, merge_latest(self.read(name).where(conflict), incoming.where(conflict),
+                                        key, columns, keep_nonblank))
+
+    def append_new(self, name: str, rows: DataFrame, key: list[str], block: F.Column) -> None:
+        """Append the rows whose ``key`` isn't stored yet, one row per key.
+
+        Only the keys of the partitions that the rows fall in are read.
+        """
+        rows = self.stage(rows.dropDuplicates(key).withColumn("block", block), name)
+        known = self.read(name).where(self.partition_filter(name, rows)).select(*key)
+        self.append(name, self.stage(rows.join(known, key, "left_anti"), name))
+
     def stage(self, df: DataFrame, label: str) -> DataFrame:
-        """Write ``df`` to a new work folder and read it back (computed once, lineage cut)."""
+        """Write ``df`` to a new work folder and read it back (computed once, lineage cut).
+
+        The folder stays until :meth:`clear_staged`.
+        """
         path = f"{self.root.rstrip('/')}/_work/{label}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
+        self._staged.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def clear_staged(self) -> None:
+        """Remove the work folders that this object has written; nothing may read them any more."""
+        while self._staged:
+            fs, path = self._fs(self._staged.pop())
+            fs.delete(path, True)
+
     def partition_filter(self, name: str, touched: DataFrame):
         """A filter selecting the stored partitions listed in ``touched``.
 

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from courtside.operators import calendar as cal
 from courtside.plans import ingest as ing
 from courtside.schemas import TABLES
-from courtside.sources.warehouse import Warehouse
+from courtside.sources.warehouse import ITEM_BLOCK, Warehouse
 
 SOURCE_BLOCK = 4096
 
@@ -58,12 +58,12 @@ def apply_game_documents(wh: Warehouse, calendar: DataFrame, batch: DataFrame) -
     blocks = touched.select(F.explode(F.array(F.lit("page"), F.lit("box"))).alias("kind"),
                             "source_block")
     landed = wh.read("landed_docs").where(wh.partition_filter("landed_docs", blocks))
-    landed = landed.join(touched.select("source_id"), "source_id", "left_semi")
     pages = landed.where(F.col("kind") == "page").select(
         "fetch_id", "source_id", "fetched_at", "status", F.col("text").alias("html"))
     boxes = landed.where(F.col("kind") == "box").select(
         "fetch_id", "source_id", "fetched_at", "status", F.col("text").alias("body"))
-    ing.ingest_games(wh, pages, boxes, calendar, reject_unpaired=False)
+    ing.ingest_games(wh, pages, boxes, calendar, reject_unpaired=False,
+                     wanted=touched.select("source_id"))
 
 
 def start_game_ingest(wh: Warehouse, calendar: DataFrame, pages: DataFrame,
@@ -93,11 +93,10 @@ def start_season_ingest(wh: Warehouse, season_pages: DataFrame, checkpoint: str,
 
 def apply_work_items(wh: Warehouse, calendar: DataFrame, base: str, batch: DataFrame) -> None:
     """Add the document addresses of one batch of requests, each (item, kind, key) once."""
-    key = ["item_id", "kind", "key"]
     rows = cal.source_manifest(batch.dropDuplicates(["item_id"]), calendar, base)
-    known = wh.read("manifest").select(*key)
-    fresh = rows.join(known, key, "left_anti")
-    wh.append("manifest", wh.stage(fresh, "manifest"))
+    wh.append_new("manifest", rows, ["item_id", "kind", "key"],
+                  F.floor(F.col("item_id") / ITEM_BLOCK))
+    wh.clear_staged()
 
 
 def start_work_items(wh: Warehouse, calendar: DataFrame, work_items: DataFrame, base: str,

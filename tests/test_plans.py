@@ -32,3 +32,12 @@ def test_fact_scan_reads_only_needed_columns(spark):
     df = reports.team_game_points(spark, tables_dir("sf0.001"))
     plan = plan_text(df)
     assert "ReadSchema: struct<game_id:bigint,points:int,team_id:bigint>" in plan
+
+
+@pytest.mark.parametrize("name", ["player_season_averages", "player_season_spread",
+                                  "player_team_season_totals"])
+def test_no_shuffle_by_game_carries_measures(spark, name):
+    plan = plan_text(getattr(reports, name)(spark, tables_dir("sf0.001")))
+    by_game = [line for line in plan.splitlines()
+               if "Aggregate(keys=" in line and "game_id" in line.split("functions=")[0]]
+    assert by_game and all("functions=[]" in line for line in by_game)
