@@ -17,12 +17,16 @@ from courtside.session import new_folder
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any letter or text, and those torn between two languages.
 
-    A short text isn't held to be torn, so it stays.
+    A short text isn't held to be torn, so it stays.  Languages are learned from
+    the labels of ``docs``; without any label no text is held to be torn.
     """
-    found = language.with_language(docs, language.fit(docs))
-    kept = (F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")
-    return storage.rows_that_stay(docs, found.select("doc_id", kept.alias("kept")),
-                                  "doc_id", "text")
+    model = language.fit(docs)
+    if model.languages:
+        kept = (F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous")
+        found = language.with_language(docs, model).select("doc_id", kept.alias("kept"))
+    else:
+        found = docs.select("doc_id", language.has_letters(F.col("text")).alias("kept"))
+    return storage.rows_that_stay(docs, found, "doc_id", "text")
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.batches import text_batches
@@ -133,6 +133,11 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "lan
                          apart / apart.mean() if len(apart) else apart)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; a null one has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "text",
                   id_column: str = "doc_id") -> DataFrame:
     """``doc_id, lang_pred, score, ambiguous`` for every row, from its whole text alone.
@@ -156,6 +161,6 @@ def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "tex
 
     text = F.col(text_column)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"),
-                       F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+                       has_letters(text).alias("lettered"))
     return rows.mapInArrow(
         predict, "doc_id long, lang_pred string, score double, ambiguous boolean")
