@@ -45,9 +45,16 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def wanted_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Choose documents so that forms, languages and sources have their wanted shares."""
-    chosen = mixing.mixed(docs, mix_levels(), MIX_WEIGHTS, MIX_SHARE)
-    return docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Choose documents so that forms, languages and sources have their wanted shares.
+
+    A row without an id can't be found again by it, so it is carried along whole.
+    """
+    whole = F.when(F.col("doc_id").isNull(), F.struct(*docs.columns))
+    chosen = storage.checkpointed(mixing.mixed(docs, mix_levels(), MIX_WEIGHTS, MIX_SHARE,
+                                               carried=whole).select("doc_id", "carried"))
+    named = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    return named.select(docs.columns).unionByName(
+        chosen.where("doc_id is null").select("carried.*"))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def leaf_budgets(supply: DataFrame, levels: Sequence[str],
 
 def mixed(docs: DataFrame, levels: Mapping[str, Column],
           weights: Mapping[tuple[str, ...], float], share: float, epochs: int = 1,
-          seed: int = 0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+          seed: int = 0, id_column: str = "doc_id", text_column: str = "text",
+          carried: Column | None = None) -> DataFrame:
     """The chosen documents: ``doc_id``, the levels, ``tokens`` and ``epoch``, one row per use.
 
     ``levels`` names the tree's levels from the root down and says how to tell
@@ -75,15 +76,19 @@ def mixed(docs: DataFrame, levels: Mapping[str, Column],
     maps paths of places to weights above 0; other places weigh 1.  The budget
     is ``share`` of all tokens, and a document is used at most ``epochs``
     times.  A leaf stops before the document that would pass its budget.
-    Rows that repeat an id are separate documents.
+    Rows that repeat an id are separate documents, and so are rows without one.
+    ``carried`` is given back with each use in a column of that name.
     """
     names = list(levels)
+    more = [] if carried is None else ["carried"]
+    unnamed = F.when(F.col(id_column).isNull(), F.col(text_column))
     rows = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         *(F.coalesce(place.cast("string"), F.lit("")).alias(name)
           for name, place in levels.items()),
         word_count(F.col(text_column)).alias("tokens"),
-        F.xxhash64(F.lit(seed), F.col(id_column)).alias("turn"))
+        F.xxhash64(F.lit(seed), F.col(id_column), unnamed).alias("turn"),
+        *(carried.alias(name) for name in more))
     rows = rows.withColumn("step", F.pmod("turn", F.lit(STEPS)).cast("int"))
     steps = rows.groupBy(*names, "step").agg(F.sum("tokens").alias("tokens"))
     leaves = leaf_budgets(steps.groupBy(*names).agg(F.sum("tokens").alias("tokens")),
@@ -100,5 +105,5 @@ def mixed(docs: DataFrame, levels: Mapping[str, Column],
     uses = F.least(F.lit(epochs), F.col("full") + (reached <= F.col("rest")).cast("int"))
     return (rows.join(starts, [*names, "step"]).withColumn("uses", uses.cast("int"))
             .where("uses > 0")
-            .select("doc_id", *names, "tokens",
+            .select("doc_id", *names, "tokens", *more,
                     F.explode(F.sequence(F.lit(0), F.col("uses") - 1)).alias("epoch")))
