@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.storage import checkpointed
+from courtside.llm.storage import written
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -14,17 +14,20 @@ def component_labels(links: DataFrame) -> DataFrame:
     Each round a node takes the least label among its neighbours and then that
     label's own label, so a label crosses long chains in few rounds.
     """
-    both = checkpointed(links.select("a", "b").unionByName(
-        links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = checkpointed(both.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.min("b"), F.first("a")).alias("label")))
+    # Written, not checkpointed: Spark multiplies its guesses of a join's size from
+    # checkpoint to checkpoint, until planning the next round takes for ever.
+    both = written(links.select("a", "b").unionByName(
+        links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    labels = written(both.groupBy(F.col("a").alias("node")).agg(
+        F.least(F.min("b"), F.first("a")).alias("label")), "labels")
     total = None
     while True:
         near = (both.join(labels, both["b"] == labels["node"])
                 .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near")))
         closer = labels.join(near, "node").select("node", F.least("label", "near").alias("label"))
         onward = closer.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        labels = checkpointed(closer.join(onward, "label").select("node", F.col("next").alias("label")))
+        labels = written(closer.join(onward, "label").select(
+            "node", F.col("next").alias("label")), "labels")
         # Labels only ever fall, so an unchanged sum means that none has.
         now = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if now == total:

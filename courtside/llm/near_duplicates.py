@@ -10,6 +10,11 @@ Inside a bucket, short signatures give the texts' strongest links, one fewer
 than texts.  These links are then verified on the whole texts: shingles are
 aligned within the band of shifts that the wanted similarity leaves open.
 Texts joined by verified links form a class.
+
+A link that fails may have stood in for a weaker one that holds, and a large
+bucket is linked in blocks first.  So such buckets are gone through again, all
+pairs of them, for likely links between different classes that have not been
+verified yet, until there are none.
 """
 
 from __future__ import annotations
@@ -20,13 +25,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.batches import text_batches
 from courtside.llm.components import component_labels
 from courtside.llm.shingles import mixed, text_shingles
-from courtside.llm.storage import checkpointed
+from courtside.llm.storage import checkpointed, written
 
 WIDTH = 5  # words in a shingle
 SIMILARITY = 0.8
@@ -34,8 +39,15 @@ TABLES = 8
 BINS = 256  # of a signature
 # Signatures are off by about 0.025, so weaker links than this can't hold.
 SLACK = 0.09
-# Texts of a bucket that are compared with each other at once.
+# Texts of a bucket that are linked at once, and that stand on either side when
+# a large bucket is gone through again in pairs of blocks.
 BLOCK = 2048
+WIDE_BLOCK = 8192
+# Links that a text may add when its bucket is gone through again; each time
+# allows this many times more.
+MORE_LINKS = 4
+
+LINKS = "key long, a long, b long"
 
 _SEEDS = mixed(np.arange(1, TABLES + 1, dtype=np.uint64)) | np.uint64(1)
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
@@ -76,6 +88,14 @@ def signature(labels: np.ndarray) -> bytes:
                     np.uint64(0)).astype("<u2").tobytes()
 
 
+def _likeness(signatures: np.ndarray, row: int, either: np.ndarray) -> np.ndarray:
+    """How alike one row is to every row; ``either`` counts the bins that one of both fills."""
+    # Eight bins at once; bins that both lack are equal too, and taken off again.
+    equal = np.add.reduce((signatures == signatures[row]).view(np.uint64), axis=1)
+    equal = equal.view(np.uint8).reshape(len(signatures), 8).sum(axis=1, dtype=np.float32)
+    return (equal - BINS) / either + 1
+
+
 def strongest_links(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
     """A spanning forest of the most similar pairs, leaving out pairs below ``least``.
 
@@ -90,10 +110,7 @@ def strongest_links(signatures: np.ndarray, least: float) -> list[tuple[int, int
     links, now = [], 0
     for _ in range(n - 1):
         best[now] = -np.inf
-        # Eight bins at once; bins that both lack are equal too, and taken off again.
-        equal = np.add.reduce((signatures == signatures[now]).view(np.uint64), axis=1)
-        equal = equal.view(np.uint8).reshape(n, 8).sum(axis=1, dtype=np.float32)
-        alike = (equal - BINS) / either[now] + 1
+        alike = _likeness(signatures, now, either[now])
         closer = (alike > best) & (best > -np.inf)
         best[closer], link[closer] = alike[closer], now
         now = int(best.argmax())
@@ -102,6 +119,32 @@ def strongest_links(signatures: np.ndarray, least: float) -> list[tuple[int, int
     return links
 
 
+def untried_links(signatures: np.ndarray, ids: np.ndarray, classes: np.ndarray,
+                  blocks: np.ndarray, tried: list[list[int]], least: float,
+                  most: int) -> list[tuple[int, int]]:
+    """Each row's ``most`` strongest links to rows of other classes, but none of ``tried``.
+
+    Rows of the largest class add none, since the other end of each of their
+    links does.  If there are two ``blocks``, only links between them count.
+    """
+    _, number, sizes = np.unique(classes, return_inverse=True, return_counts=True)
+    filled = (signatures != 0).astype(np.float32)
+    bins = filled.sum(axis=1)
+    across = blocks.min() != blocks.max()
+    links = []
+    for row in np.flatnonzero(number != sizes.argmax()).tolist():
+        alike = _likeness(signatures, row, bins + bins[row] - filled @ filled[row])
+        wanted = (alike >= least) & (number != number[row])
+        if across:
+            wanted &= blocks != blocks[row]
+        near = np.flatnonzero(wanted)
+        if len(near) and tried[row]:
+            near = near[~np.isin(ids[near], tried[row])]
+        near = near[np.argsort(-alike[near], kind="stable")[:most]]
+        links.extend((row, other) for other in near.tolist())
+    return links
+
+
 def similarity(a: np.ndarray, b: np.ndarray, wanted: float = SIMILARITY) -> float:
     """The share of labelled shingles that two texts have in common in the same order.
 
@@ -140,46 +183,54 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(signatures, pa.binary())], ["id", "content", "keys", "signature"])
 
 
-def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strongest links within each bucket of a partition sorted by bucket.
+def _groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.Table]:
+    """The rows of each group of a partition sorted by the columns ``by``."""
+    last, held = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(name).to_numpy() for name in by]
+        new = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+        cuts = [0, *(np.flatnonzero(new) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            group = tuple(c[start] for c in columns)
+            if held and group != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            last = group
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _signatures(group: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(group.column("signature").to_pylist()), "<u2").reshape(-1, BINS)
+
+
+def _link_batches(found: Iterator[tuple[int, np.ndarray, list[tuple[int, int]]]]
+                  ) -> Iterator[pa.RecordBatch]:
+    """``key, a, b`` from each group's key, ids and links between its rows."""
+    held, size = [], 0
+    for key, ids, links in found:
+        if links:
+            ends = np.sort(ids[np.array(links)], axis=1)
+            held.append((np.full(len(ends), key), ends[:, 0], ends[:, 1]))
+            size += len(ends)
+        if size >= 1 << 16:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(c)) for c in zip(*held)], ["key", "a", "b"])
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(c)) for c in zip(*held)], ["key", "a", "b"])
 
-    Of a bucket larger than a block, one text of each class found so far goes
-    on into the next block, the latest half a block of them at most.
-    """
-    key, ids, rows = None, [], []
-    found: list[tuple[int, int]] = []
-
-    def close() -> list[int]:
-        """Link the rows at hand; returns one row of each class."""
-        if len(ids) < 2:
-            return list(range(len(ids)))
-        links = strongest_links(np.frombuffer(b"".join(rows), "<u2").reshape(-1, BINS),
-                                SIMILARITY - SLACK)
-        found.extend((ids[a], ids[b]) for a, b in links)
-        return sorted(set(range(len(ids))) - {b for _, b in links})
 
-    for batch in batches:
-        for k, i, s in zip(batch.column("key").to_pylist(), batch.column("id").to_pylist(),
-                           batch.column("signature").to_pylist()):
-            if k != key:
-                close()
-                key, ids, rows = k, [], []
-            elif len(ids) >= BLOCK:
-                first = close()[-(BLOCK // 2):]
-                ids, rows = [ids[x] for x in first], [rows[x] for x in first]
-            ids.append(i)
-            rows.append(s)
-        if found:
-            yield _pairs(found)
-            found = []
-    close()
-    if found:
-        yield _pairs(found)
-
-
-def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = zip(*((min(x), max(x)) for x in found))
-    return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+def _first_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strongest links within each block of a bucket."""
+    return _link_batches(
+        (group.column("key")[0].as_py(), group.column("id").to_numpy(),
+         strongest_links(_signatures(group), SIMILARITY - SLACK))
+        for group in _groups(batches, ["key", "block"]) if group.num_rows > 1)
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,6 +241,56 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(holds, pa.bool_()))
 
 
+def _block(texts: Column, size: int) -> Column:
+    """The block of a text in a bucket of so many ``texts``, in blocks of about ``size``."""
+    return F.pmod(F.xxhash64("key", "id"), F.ceil(texts / size))
+
+
+def _verified(links: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs of ``links`` that hold on the whole texts, and those that don't."""
+    pairs = links.select("a", "b").distinct()
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
+    both = (ends.join(texts, "id").groupBy("a", "b")
+            .agg(F.min("text").alias("one"), F.max("text").alias("other")))
+    held = written(both.mapInArrow(_verify, "a long, b long"), "held")
+    return held, written(pairs.join(held, ["a", "b"], "left_anti"), "failed")
+
+
+def _more_links(buckets: DataFrame, nodes: DataFrame, keys: DataFrame, labels: DataFrame,
+                failed: DataFrame, most: int) -> DataFrame:
+    """Likely links between different classes in the buckets of ``keys``, without failed ones."""
+    parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = (buckets.join(keys, "key", "left_semi")
+               .join(labels.withColumnRenamed("node", "id"), "id", "left")
+               .select("key", "id", F.coalesce("label", "id").alias("label")))
+    mixed_ones = members.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("label").alias("least"),
+        F.max("label").alias("greatest")).where("least < greatest").select("key", "n")
+    tried = (failed.unionByName(failed.select(F.col("b").alias("a"), F.col("a").alias("b")))
+             .groupBy(F.col("a").alias("id")).agg(F.collect_set("b").alias("tried")))
+    # Every two blocks of a bucket meet once, and every block meets itself.
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / WIDE_BLOCK) - 1))
+    placed = (members.join(mixed_ones, "key")
+              .select("key", "id", "label", _block(F.col("n"), WIDE_BLOCK).alias("block"),
+                      other.alias("other"))
+              .select("key", "id", "label", "block", F.least("block", "other").alias("low"),
+                      F.greatest("block", "other").alias("high"))
+              .join(nodes.select("id", "signature"), "id").join(tried, "id", "left"))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for_group = ((group, group.column("id").to_numpy())
+                     for group in _groups(batches, ["key", "low", "high"]) if group.num_rows > 1)
+        return _link_batches(
+            (group.column("key")[0].as_py(), ids,
+             untried_links(_signatures(group), ids, group.column("label").to_numpy(),
+                           group.column("block").to_numpy(), group.column("tried").to_pylist(),
+                           SIMILARITY - SLACK, most))
+            for group, ids in for_group)
+
+    order = ["key", "low", "high"]
+    return placed.repartition(parts, *order).sortWithinPartitions(*order).mapInArrow(link, LINKS)
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """``doc_id, class_id, copies`` for every row of ``docs``.
@@ -211,23 +312,27 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
         F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     nodes = sketches.join(classes.select("content", F.col("node").alias("id")), ["content", "id"],
                           "left_semi").dropDuplicates(["id"])
-    buckets = nodes.select("id", "keys", F.posexplode("keys").alias("table", "key")).select(
-        "id", "key", F.get("keys", (F.col("table") + 1) % TABLES).alias("next_key"))
+    buckets = nodes.select("id", F.explode("keys").alias("key"))
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = (buckets.join(shared, "key", "left_semi")
-               .join(nodes.select("id", "signature"), "id"))
-    # The range of a bucket's rows can be cut, so a large bucket fills several tasks.  Texts that
-    # also agree in the next table stand together in it, so that one passage shared by very many
-    # unlike texts doesn't part the copies among them.
-    order = ["key", "next_key", F.xxhash64("key", "id")]
-    links = (members.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-             .mapInArrow(_bucket_links, "a long, b long").distinct())
-    links = checkpointed(links)
-    ends = links.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
-    pairs = (ends.join(texts, "id").groupBy("a", "b")
-             .agg(F.min("text").alias("one"), F.max("text").alias("other")))
-    verified = pairs.mapInArrow(_verify, "a long, b long")
-    labels = component_labels(verified)
+    blocks = (buckets.join(shared, "key")
+              .select("id", "key", _block(F.col("n"), BLOCK).alias("block"))
+              .join(nodes.select("id", "signature"), "id"))
+    links = written(blocks.repartition(parts, "key", "block")
+                    .sortWithinPartitions("key", "block")
+                    .mapInArrow(_first_links, LINKS), "links")
+    held, failed = _verified(links, texts)
+    labels = component_labels(held)
+    unsure = shared.where(F.col("n") > BLOCK).select("key")
+    most = MORE_LINKS
+    while True:
+        links = written(_more_links(buckets, nodes, unsure.distinct(), labels, failed, most),
+                        "links")
+        if links.isEmpty():
+            break
+        more_held, more_failed = _verified(links, texts)
+        held, failed = held.unionByName(more_held), failed.unionByName(more_failed)
+        labels = component_labels(held)
+        unsure, most = links.select("key"), most * MORE_LINKS
     found = classes.join(labels, classes["node"] == labels["node"], "left").select(
         "content", "copies", F.coalesce("label", classes["node"]).alias("class_id"))
     return sketches.select("content", F.col("id").alias("doc_id")).join(found, "content").select(

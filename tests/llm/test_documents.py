@@ -143,6 +143,36 @@ def test_pairs_are_found_among_thousands_of_texts_with_one_common_passage(spark)
     assert got == {i: i - i % 2 for i, _ in rows}
 
 
+def edited(text, changes, draw):
+    """The words of ``text`` with so many of them replaced."""
+    out = list(text)
+    for at in draw.sample(range(len(out)), changes):
+        out[at] = f"changed{draw.randrange(10**9)}"
+    return " ".join(out)
+
+
+def test_thousands_of_copies_that_only_resemble_their_original_are_one_class(spark):
+    draw, base = random.Random(8), [f"w{i}" for i in range(200)]
+    rows = [(i, edited(base, 4, draw)) for i in range(5000)]
+    rows[3000] = (3000, " ".join(base))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates.near_duplicates(docs).where("class_id != 0").count() == 0
+
+
+def test_blocks_of_a_bucket_are_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+    monkeypatch.setattr(near_duplicates, "WIDE_BLOCK", 20)
+    draw, passage = random.Random(6), " ".join(f"shared{i}" for i in range(60))
+    rows = []
+    for pair in range(100):
+        own = [f"w{draw.randrange(10**9)}" for _ in range(40)]
+        rows.append((2 * pair, " ".join([passage, *own])))
+        rows.append((2 * pair + 1, " ".join([passage, *own[:-1], "changed"])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_duplicates_take_odd_rows(spark):
     docs = spark.createDataFrame([(None, "p q r"), (4, "p q r"), (4, "p q r"), (None, "alone")],
                                  "doc_id long, text string")
