@@ -322,7 +322,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
                     .mapInArrow(_first_links, LINKS), "links")
     held, failed = _verified(links, texts)
     labels = component_labels(held)
-    unsure = shared.where(F.col("n") > BLOCK).select("key")
+    unsure = links.join(failed, ["a", "b"], "left_semi").select("key").unionByName(
+        shared.where(F.col("n") > BLOCK).select("key"))
     most = MORE_LINKS
     while True:
         links = written(_more_links(buckets, nodes, unsure.distinct(), labels, failed, most),

@@ -159,6 +159,16 @@ def test_thousands_of_copies_that_only_resemble_their_original_are_one_class(spa
     assert near_duplicates.near_duplicates(docs).where("class_id != 0").count() == 0
 
 
+def test_links_that_fail_do_not_hide_those_that_hold(spark):
+    rows = []
+    for family in range(2):
+        draw, base = random.Random(family), words(family, 1000).split()
+        rows += [(len(rows) + i, edited(base, 12, draw)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == brute_classes(rows)
+
+
 def test_blocks_of_a_bucket_are_all_compared(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 10)
     monkeypatch.setattr(near_duplicates, "WIDE_BLOCK", 20)
