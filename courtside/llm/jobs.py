@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import (chat_tree, exact_duplicates, fingerprints, language, mixing,
-                           near_duplicates, packing, shards, token_files, warc_archive)
+from courtside.llm import (chat_tree, conversation_repair, exact_duplicates, fingerprints,
+                           language, mixing, near_duplicates, packing, quality, shards, spelling,
+                           token_files, warc_archive)
 from courtside.session import new_folder
 from courtside.sources.tables import table_path
 
@@ -152,3 +153,23 @@ def formatted_conversations(conversations: DataFrame,
         F.sha2(F.encode(turns, "UTF-8"), 256).alias("turns_sha256"),
         F.char_length("learned").cast("long").alias("loss_chars"),
         F.sha2(F.encode("learned", "UTF-8"), 256).alias("loss_sha256"), "formatted_chars")
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, and the cheapest edits that mend it."""
+    return conversation_repair.repaired(turns)
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """The common form of every word that the texts of ``docs`` use, and the root of its forms."""
+    return spelling.spelling_forms(docs)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels of two thirds of them."""
+    docs = _documents(spark, tables_dir)
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 1
+    model = quality.fit(docs.where(~held_out),
+                        spark.read.parquet(table_path(tables_dir, "labels")))
+    return quality.with_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted")
