@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import calendar as cal
+from courtside.plans import changes
 from courtside.plans import ingest as ing
 from courtside.plans import team_reports as tr
 from courtside.session import new_folder
@@ -36,6 +37,13 @@ def ingest_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.stored_lines_with_games(wh)
 
 
+def ingest_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the saved game documents; every player line that this added or changed."""
+    t = League(spark, tables_dir)
+    return changes.ingest_with_log(open_warehouse(spark, tables_dir), t.game_pages, t.boxscores,
+                                   t.season_calendar)
+
+
 def team_season_stats_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team season report over the tables after loading the saved game documents."""
     t = League(spark, tables_dir)

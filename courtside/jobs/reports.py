@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.plans import forecasts, player_form as form
 from courtside.plans import player_reports as pr
+from courtside.plans import similar_players as similar
+from courtside.plans import team_ratings
 from courtside.plans import team_reports as tr
 from courtside.sources.tables import League
 
@@ -148,3 +151,28 @@ def player_team_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     """Season totals per player name, team and season."""
     t = League(spark, tables_dir)
     return pr.player_team_season_totals(t.game_stats, t.game_list, t.player_list, t.team_list)
+
+
+def player_form(spark: SparkSession, tables_dir: str, window: int = 5) -> DataFrame:
+    """After every game a player played, their last games against their season so far."""
+    t = League(spark, tables_dir)
+    return form.player_form(t.game_stats, t.game_list, window)
+
+
+def similar_players(spark: SparkSession, tables_dir: str, most: int = 10,
+                    min_games: int = 10) -> DataFrame:
+    """For every player season, those of other players most alike in style of play."""
+    t = League(spark, tables_dir)
+    return similar.similar_players(t.game_stats, t.game_list, most, min_games)
+
+
+def team_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team's strength per season, corrected for its opponents and home advantage."""
+    t = League(spark, tables_dir)
+    return team_ratings.team_strength_ratings(t.game_list, t.game_stats)
+
+
+def forecast_season_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The home side's chance in every game of the newest season, and how it went."""
+    t = League(spark, tables_dir)
+    return forecasts.forecast_season(t.game_list, t.game_stats)

@@ -29,7 +29,7 @@ def stream_game_ingest(spark: SparkSession, tables_dir: str, max_files: int | No
     query = st.start_game_ingest(wh, t.season_calendar, pages, boxes,
                                  f"{wh.root}/_checkpoints/games")
     query.awaitTermination()
-    return ing.stored_lines_with_games(wh)
+    return ing.stored_lines_with_teams(wh)
 
 
 def stream_season_ingest(spark: SparkSession, tables_dir: str, max_files: int | None = None

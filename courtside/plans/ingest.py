@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.operators.dimensions import team_names
 from courtside.operators.keys import sequential_ids
 from courtside.operators.merge import version, with_versions
 from courtside.plans import documents as docs
@@ -110,14 +111,24 @@ def page_choices(pages: DataFrame) -> DataFrame:
         F.max_by(names, order).alias("latest"), F.min_by(names, order).alias("earliest"))
 
 
-def new_team_rows(pages: DataFrame, team_list: DataFrame) -> DataFrame:
-    """Unseen names on accepted pages with new ids after the largest stored id, in name order."""
+def highest_team_id(wh: Warehouse) -> int:
+    """The largest team id that any stored table uses, listed or not."""
+    ids = [wh.table("team_list").select("id"), wh.table("game_stats").select("team_id"),
+           wh.table("game_list").select(F.greatest("home_team_id", "away_team_id"))]
+    return max((t.agg(F.max(t.columns[0])).first()[0] or 0 for t in ids), default=0)
+
+
+def new_team_rows(pages: DataFrame, team_list: DataFrame, used: int = 0) -> DataFrame:
+    """Unseen names on accepted pages with new ids in name order.
+
+    They follow the largest stored id, and ``used`` if that is larger.
+    """
     names = (pages.where("accepted")
              .select(F.explode(F.array("home_team", "away_team")).alias("team"))
              .distinct())
     unseen = names.join(team_list.select("team"), "team", "left_anti")
     top = team_list.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    return sequential_ids(unseen, ["team"], int(top)).select("id", "team")
+    return sequential_ids(unseen, ["team"], max(int(top), used)).select("id", "team")
 
 
 def team_ids_by_name(team_list: DataFrame) -> DataFrame:
@@ -176,8 +187,13 @@ def merge_players(wh: Warehouse, lines: DataFrame) -> None:
              ["id"], ["name", "bucket"], ["name"])
 
 
-def merge_lines(wh: Warehouse, lines: DataFrame, by_name: DataFrame) -> None:
-    """Merge player lines into ``game_stats``."""
+def merge_lines(wh: Warehouse, lines: DataFrame, by_name: DataFrame,
+                before: str | None = None) -> None:
+    """Merge player lines into ``game_stats``.
+
+    The stored rows of the merged keys are first written to the folder
+    ``before``, if one is given.
+    """
     games = wh.table("game_list").select(F.col("id").alias("game_id"), "season", "game")
     rows = lines.join(games, ["season", "game"])
     rows = _resolve(rows, by_name, "side_team", "team_id")
@@ -188,6 +204,9 @@ def merge_lines(wh: Warehouse, lines: DataFrame, by_name: DataFrame) -> None:
                     *[c for c in LINE_VALUES if c != "team_id"],
                     wh.block_of(F.col("game")).alias("block"), ver.alias("_v")),
         F.col("_v"), ["number"]).drop("_v")
+    if before is not None:
+        incoming = wh.stage(incoming, "incoming")
+        wh.stored_rows("game_stats", incoming, ["game_id", "player_id"]).write.parquet(before)
     wh.merge("game_stats", incoming, ["game_id", "player_id"],
              [*LINE_VALUES, "number", "season", "block", "game"], ["number"])
 
@@ -219,24 +238,31 @@ def record_rejects(wh: Warehouse, rejects: DataFrame) -> None:
 
 def ingest_games(wh: Warehouse, game_pages: DataFrame, boxscores: DataFrame,
                  calendar: DataFrame, reject_unpaired: bool = True,
-                 wanted: DataFrame | None = None) -> DataFrame:
+                 wanted: DataFrame | None = None, before: str | None = None) -> DataFrame:
     """Load game documents into the warehouse; returns all rejected fetches.
 
-    ``wanted`` (``source_id``) limits the load to these games.
+    ``wanted`` (``source_id``) limits the load to these games.  ``before``
+    names a new folder for the lines that the load touches, as they were.
     """
-    staged = stage_game_documents(wh, game_pages, boxscores, calendar, wanted)
+    return load_staged(wh, stage_game_documents(wh, game_pages, boxscores, calendar, wanted),
+                       reject_unpaired, before)
+
+
+def load_staged(wh: Warehouse, staged: StagedGames, reject_unpaired: bool = True,
+                before: str | None = None, used_team_ids: int = 0) -> DataFrame:
+    """Load parsed game documents, as :func:`ingest_games` does; returns all rejected fetches."""
     choices = page_choices(staged.pages)
     rejects = game_rejects(staged, choices, reject_unpaired)
     # Validate before any write: only accepted, paired documents go further.
     teams = wh.table("team_list")
-    new_teams = new_team_rows(staged.pages, teams)
+    new_teams = new_team_rows(staged.pages, teams, used_team_ids)
     wh.append("team_list", new_teams)
     by_name = team_ids_by_name(wh.table("team_list"))
     lines = paired_lines(staged, choices)
     merge_players(wh, lines)
     new_games = new_game_rows(staged, choices, wh.table("game_list"), by_name)
     wh.append("game_list", new_games.withColumn("block", wh.block_of(F.col("game"))))
-    merge_lines(wh, lines, by_name)
+    merge_lines(wh, lines, by_name, before)
     record_rejects(wh, rejects)
     wh.clear_staged()
     return wh.table("rejects")
@@ -248,6 +274,13 @@ def stored_lines_with_games(wh: Warehouse) -> DataFrame:
     return wh.table("game_stats").join(games, "game_id").select(*INGEST_OUTPUT)
 
 
+def stored_lines_with_teams(wh: Warehouse) -> DataFrame:
+    """:func:`stored_lines_with_games` with the team's name, null for an unlisted team."""
+    lines = stored_lines_with_games(wh).join(team_names(wh.table("team_list")), "team_id", "left")
+    at = INGEST_OUTPUT.index("team_id") + 1
+    return lines.select(*INGEST_OUTPUT[:at], "team", *INGEST_OUTPUT[at:])
+
+
 # ---------------------------------------------------------------- seasons
 
 YEAR_VALUES = ["games", *SEASON_COUNTS, "playing_seconds"]

@@ -1,10 +1,12 @@
 """Saved HTML pages: game matchups and season statistics tables.
 
 Pages are real-world HTML (unclosed void tags, entities, nested inline tags),
-which Spark's XPath functions reject, so each page is parsed with the standard
-library's ``html.parser`` inside ``mapInPandas``: Arrow batches of pages go
-to Python workers, and only the few extracted strings come back.  The page
-text itself never crosses a shuffle.
+which Spark's XPath functions reject, so each page is parsed inside
+``mapInPandas``: Arrow batches of pages go to Python workers, and only the few
+extracted strings come back.  The page text itself never crosses a shuffle.
+One pattern finds the tags; attributes and entities are read only where a rule
+asks for them, which is a few times faster than a general HTML parser.  Marks
+that make no sense are skipped, so a malformed page never stops a job.
 
 Selection rules:
 
@@ -15,10 +17,10 @@ Selection rules:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from html.parser import HTMLParser
-
+import re
 import sys
+from collections.abc import Iterator
+from html import unescape
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -49,14 +51,37 @@ TEAM_HEADING = frozenset({"pb-0", "mb-0", "mt-2", "fs14"})
 STATS_TABLE_ID = "main-table"
 
 
+# Elements whose content is text up to their own end tag, whatever it looks like.
+RAW_ELEMENTS = frozenset({"script", "style", "textarea", "title"})
+
+# A comment, a tag with its attributes (a ">" may stand in a quoted value), or any other mark,
+# such as the beginning of a comment that never ends.  A tag that the page's end cuts short has
+# no closing ">".
+MARK = re.compile(r"""<(?:!--(?:-?>|.*?--!?>)
+    |(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)
+     (?P<attrs>(?:[^>=]|=(?:\s*(?:"[^"]*"|'[^']*'))?)*+)(?P<close>>|\Z)
+    |[!?/][^>]*(?:>|\Z))""", re.DOTALL | re.VERBOSE)
+ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# A slash at the end of a value without quotes belongs to the value.
+OPEN_VALUE = re.compile(r"""=\s*[^\s"'][^\s]*/\Z""")
+
+
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "marks", "children", "parent")
 
-    def __init__(self, tag: str, attrs: dict[str, str], parent: "Element | None"):
-        self.tag, self.attrs, self.children, self.parent = tag, attrs, [], parent
+    def __init__(self, tag: str, marks: str, parent: "Element | None"):
+        self.tag, self.marks, self.children, self.parent = tag, marks, [], parent
+
+    @property
+    def attrs(self) -> dict[str, str]:
+        """The attributes by name; of repeated ones the first counts."""
+        found: dict[str, str] = {}
+        for name, *values in ATTRIBUTE.findall(self.marks):
+            found.setdefault(name.lower(), unescape("".join(values)))
+        return found
 
     def classes(self) -> frozenset[str]:
-        return frozenset((self.attrs.get("class") or "").split())
+        return frozenset(self.attrs.get("class", "").split())
 
     def text(self) -> str:
         parts: list[str] = []
@@ -94,52 +119,47 @@ class Element:
         return [c for c in self.children if isinstance(c, Element) and c.tag == tag]
 
 
-class _TreeBuilder(HTMLParser):
-    """Builds a forgiving element tree: an end tag closes the nearest open
-    element of that name, stray end tags are ignored, void tags never open, and
-    a new table cell, row or section closes the open one before it."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None)
-        self.current = self.root
-
-    def _attrs(self, attrs) -> dict[str, str]:
-        out: dict[str, str] = {}
-        for key, value in attrs:
-            out.setdefault(key, "" if value is None else value)
-        return out
-
-    def handle_starttag(self, tag, attrs):
-        node = self.current if tag in IMPLIED_ENDS else self.root
-        while node is not self.root and node.tag != "table":
-            if node.tag in IMPLIED_ENDS[tag]:
-                self.current = node.parent
-            node = node.parent
-        el = Element(tag, self._attrs(attrs), self.current)
-        self.current.children.append(el)
-        if tag not in VOID_ELEMENTS:
-            self.current = el
-
-    def handle_startendtag(self, tag, attrs):
-        self.current.children.append(Element(tag, self._attrs(attrs), self.current))
-
-    def handle_endtag(self, tag):
-        node = self.current
-        while node is not self.root and node.tag != tag:
-            node = node.parent
-        if node is not self.root:
-            self.current = node.parent
-
-    def handle_data(self, data):
-        self.current.children.append(data)
-
-
 def parse_html(html: str) -> Element:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
+    """A forgiving element tree: an end tag closes the nearest open element of that name, stray
+    end tags are ignored, void tags never open, and a new table cell, row or section closes
+    the open one before it."""
+    root = current = Element("#document", "", None)
+    at, size = 0, len(html)
+    while at < size:
+        mark = MARK.search(html, at)
+        start = mark.start() if mark else size
+        if start > at:
+            current.children.append(unescape(html[at:start]))
+        if mark is None:
+            break
+        at = mark.end()
+        if not mark["close"]:
+            continue
+        tag = mark["tag"].lower()
+        if mark["end"]:
+            node = current
+            while node is not root and node.tag != tag:
+                node = node.parent
+            current = node.parent or current
+            continue
+        if tag in IMPLIED_ENDS:
+            node = current
+            while node is not root and node.tag != "table":
+                if node.tag in IMPLIED_ENDS[tag]:
+                    current = node.parent
+                node = node.parent
+        marks = mark["attrs"]
+        element = Element(tag, marks, current)
+        current.children.append(element)
+        if tag in VOID_ELEMENTS or marks.endswith("/") and not OPEN_VALUE.search(marks):
+            continue
+        if tag in RAW_ELEMENTS:
+            end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(html, at)
+            stop = end.start() if end else size
+            element.children.append(html[at:stop])
+            at = stop
+        current = element
+    return root
 
 
 def strip_newlines_spaces(text: str) -> str:
@@ -185,8 +205,8 @@ def stats_table(html: str | None) -> tuple[list[str] | None, list[dict] | None]:
     if tbody is not None:
         for row_no, tr in enumerate(tbody.child_elements("tr"), start=1):
             name_cell = tr.find("th")
-            cells = [td.attrs["data-total"] for td in tr.child_elements("td")
-                     if "data-total" in td.attrs]
+            values = [td.attrs.get("data-total") for td in tr.child_elements("td")]
+            cells = [value for value in values if value is not None]
             rows.append({"row_no": row_no,
                          "name": None if name_cell is None else name_cell.text(),
                          "cells": cells})

@@ -11,6 +11,7 @@ player_list     bucket (hash of id)    ``_version``, ``_nb_name``
 game_stats      season, block          ``game``, ``_version``, ``_nb_number``
 year_stats      season                 ``_version``, ``_nb_number``, ``_nb_team``
 rejects         source_table, block    --
+landed_*        source_block           --
 manifest        kind, block            --
 ==============  =====================  ==========================================
 
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.operators.merge import VERSION, collapse_latest, merge_latest
-from courtside.schemas import (GAME_LIST, GAME_STATS, PLAYER_LIST, TEAM_LIST,
+from courtside.schemas import (GAME_LIST, GAME_STATS, LINE_COUNTS, PLAYER_LIST, TEAM_LIST,
                                YEAR_STATS)
 
 REJECTS = T.StructType([
@@ -56,17 +57,21 @@ PLAYER_BUCKETS = 64
 FETCH_BLOCK = 1 << 20
 ITEM_BLOCK = 1 << 12
 
-# Raw game documents landed by the streaming ingest, and the document
-# addresses derived from the request queue.
-LANDED_DOCS = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("fetch_id", T.LongType()),
-    T.StructField("source_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("status", T.IntegerType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("source_block", T.LongType()),
-])
+# Parsed game documents landed by the streaming ingest, by block of site ids.
+_FETCH = [("fetch_id", T.LongType()), ("source_id", T.LongType()),
+          ("fetched_at", T.TimestampType()), ("accepted", T.BooleanType()),
+          ("reason", T.StringType())]
+LANDED_PAGES = _extend(T.StructType(), *_FETCH, ("home_team", T.StringType()),
+                       ("away_team", T.StringType()))
+LANDED_BOXES = _extend(T.StructType(), *_FETCH, ("season", T.StringType()),
+                       ("game", T.IntegerType()))
+LANDED_LINES = _extend(
+    T.StructType(), ("fetch_id", T.LongType()), ("side", T.StringType()),
+    ("position", T.IntegerType()), ("name", T.StringType()), ("number", T.StringType()),
+    ("player_id", T.LongType()), *[(c, T.IntegerType()) for c in LINE_COUNTS])
+LANDED = {"landed_pages": LANDED_PAGES, "landed_boxes": LANDED_BOXES,
+          "landed_lines": LANDED_LINES}
+# Document addresses derived from the request queue.
 MANIFEST = T.StructType([
     T.StructField("item_id", T.LongType()),
     T.StructField("kind", T.StringType()),
@@ -85,7 +90,8 @@ LAYOUT: dict[str, tuple[T.StructType, list[str]]] = {
     "year_stats": (_extend(YEAR_STATS, ("_version", VERSION), ("_nb_number", VERSION),
                            ("_nb_team", VERSION)), ["season"]),
     "rejects": (_extend(REJECTS, ("block", T.LongType())), ["source_table", "block"]),
-    "landed_docs": (LANDED_DOCS, ["kind", "source_block"]),
+    **{name: (_extend(schema, ("source_block", T.LongType())), ["source_block"])
+       for name, schema in LANDED.items()},
     "manifest": (_extend(MANIFEST, ("block", T.LongType())), ["kind", "block"]),
 }
 # Tables whose partitions are bounded in size, written one file per partition.
@@ -98,11 +104,21 @@ PUBLIC = {
     "game_stats": GAME_STATS.fieldNames(),
     "year_stats": YEAR_STATS.fieldNames(),
     "rejects": REJECTS.fieldNames(),
-    "landed_docs": LANDED_DOCS.fieldNames(),
+    **{name: schema.fieldNames() for name, schema in LANDED.items()},
     "manifest": MANIFEST.fieldNames(),
 }
 
 
+@dataclass(frozen=True)
+class Loaded:
+    """What became of a batch: how it was written, and how many of its rows were new or known."""
+
+    path: str  # "append", "merge", or "none" for an empty batch
+    received: int
+    inserted: int
+    updated: int
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -195,16 +211,53 @@ class Warehouse:
         Partitions that already hold a key of ``incoming`` are rewritten; the
         rows of all others are appended.  A merge that is cut short can be repeated.
         """
-        _, parts = LAYOUT[name]
         incoming = self.stage(incoming, name)
+        self._merge_staged(name, incoming, self._known_keys(name, incoming, key), key, columns,
+                           keep_nonblank)
+
+    def _known_keys(self, name: str, incoming: DataFrame, key: list[str]) -> DataFrame:
+        """Keys of ``incoming`` that the table holds, with the partitions they stand in."""
+        _, parts = LAYOUT[name]
         stored = self.read(name).where(self.partition_filter(name, incoming))
-        known = stored.select(*dict.fromkeys([*key, *parts])).join(
+        return stored.select(*dict.fromkeys([*key, *parts])).join(
             incoming.select(*key), key, "left_semi")
+
+    def _merge_staged(self, name: str, incoming: DataFrame, known: DataFrame, key: list[str],
+                      columns: list[str], keep_nonblank: list[str]) -> None:
         conflict = self.partition_filter(name, known)
         self.append(name, collapse_latest(incoming.where(~conflict), key, columns, keep_nonblank))
         self.replace(name, merge_latest(self.read(name).where(conflict), incoming.where(conflict),
                                         key, columns, keep_nonblank))
 
+    def append_or_merge(self, name: str, incoming: DataFrame, key: list[str], columns: list[str],
+                        keep_nonblank: list[str]) -> Loaded:
+        """Load a batch of versioned rows in the cheapest way that its keys allow.
+
+        An empty batch writes nothing.  A batch without a stored key is only
+        appended, so no stored file changes.  Any other batch is merged.
+        """
+        if incoming.isEmpty():
+            return Loaded("none", 0, 0, 0)
+        incoming = self.stage(incoming, name)
+        received = incoming.count()
+        known = self.stage(self._known_keys(name, incoming, key), name)
+        updated = incoming.join(known.select(*key), key, "left_semi").count()
+        if updated:
+            self._merge_staged(name, incoming, known, key, columns, keep_nonblank)
+        else:
+            self.append(name, collapse_latest(incoming, key, columns, keep_nonblank))
+        return Loaded("merge" if updated else "append", received, received - updated, updated)
+
+    def stored_rows(self, name: str, incoming: DataFrame, key: list[str]) -> DataFrame:
+        """The keys of ``incoming``, each with its stored row as ``stored``, null for a new key.
+
+        ``incoming`` has the table's partition columns; only the partitions
+        that it names are read.
+        """
+        rows = self.read(name).where(self.partition_filter(name, incoming)).select(
+            *key, F.struct(*PUBLIC[name]).alias("stored"))
+        return incoming.select(*key).distinct().join(rows, key, "left")
+
     def append_new(self, name: str, rows: DataFrame, key: list[str], block: F.Column) -> None:
         """Append the rows whose ``key`` isn't stored yet, one row per key.
 

@@ -7,10 +7,11 @@ rewrites the same versions, so it changes nothing, and a restarted query
 continues from its checkpoint.
 
 Game documents come in pairs (a page and a box score of one game) and either
-may arrive first.  Every fetch is landed in a raw table partitioned by site
-id block; each batch then re-runs the game ingest for the games it touched,
-over everything landed for those games.  A box score whose page has not
-arrived yet simply waits: it is loaded by the batch that brings its page.
+may arrive first.  Every fetch is parsed in the batch that brings it, and what
+it says is landed in tables partitioned by site id block.  Each batch then
+loads the games it touched from everything landed for those games.  A box
+score whose page has not arrived yet simply waits: it is loaded by the batch
+that brings its page.
 Because every line merge is ordered by the documents' own fetch time and id,
 late or out-of-order deliveries never override newer versions.
 """
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from courtside.operators import calendar as cal
 from courtside.plans import ingest as ing
 from courtside.schemas import TABLES
-from courtside.sources.warehouse import ITEM_BLOCK, Warehouse
+from courtside.sources.warehouse import ITEM_BLOCK, LANDED, Warehouse
 
 SOURCE_BLOCK = 4096
 
@@ -47,33 +48,67 @@ def game_document_stream(pages: DataFrame, boxscores: DataFrame) -> DataFrame:
     return p.unionByName(b)
 
 
-def apply_game_documents(wh: Warehouse, calendar: DataFrame, batch: DataFrame) -> None:
-    """Land one batch of fetches and reload the games it touches."""
-    batch = batch.withColumn("source_block",
-                             F.floor(F.col("source_id") / F.lit(SOURCE_BLOCK)).cast("long"))
-    wh.append("landed_docs", batch)
-    touched = batch.select("source_id", "source_block").distinct()
-    # Both kinds of every touched block: a page arriving now completes box
-    # scores that landed in earlier batches, and the other way round.
-    blocks = touched.select(F.explode(F.array(F.lit("page"), F.lit("box"))).alias("kind"),
-                            "source_block")
-    landed = wh.read("landed_docs").where(wh.partition_filter("landed_docs", blocks))
-    pages = landed.where(F.col("kind") == "page").select(
-        "fetch_id", "source_id", "fetched_at", "status", F.col("text").alias("html"))
-    boxes = landed.where(F.col("kind") == "box").select(
-        "fetch_id", "source_id", "fetched_at", "status", F.col("text").alias("body"))
-    ing.ingest_games(wh, pages, boxes, calendar, reject_unpaired=False,
-                     wanted=touched.select("source_id"))
+def _in_blocks(df: DataFrame) -> DataFrame:
+    return df.withColumn("source_block",
+                         F.floor(F.col("source_id") / F.lit(SOURCE_BLOCK)).cast("long"))
+
+
+def land_game_documents(wh: Warehouse, calendar: DataFrame, batch: DataFrame) -> DataFrame:
+    """Parse one batch of fetches and land what they say; returns the games they belong to."""
+    pages = batch.where(F.col("kind") == "page").withColumnRenamed("text", "html")
+    boxes = batch.where(F.col("kind") == "box").withColumnRenamed("text", "body")
+    parsed = ing.stage_game_documents(wh, pages, boxes, calendar)
+    fetches = _in_blocks(parsed.box)
+    lines = parsed.lines.join(fetches.where("accepted").select("fetch_id", "source_block"),
+                              "fetch_id")
+    wh.append("landed_lines", lines)
+    wh.append("landed_boxes", fetches)
+    wh.append("landed_pages", _in_blocks(parsed.pages))
+    touched = _in_blocks(parsed.box.select("source_id").union(parsed.pages.select("source_id")))
+    return touched.distinct()
+
+
+def landed_games(wh: Warehouse, games: DataFrame) -> ing.StagedGames:
+    """Everything landed for ``games`` (``source_id, source_block``), once per fetch.
+
+    A page arriving now completes box scores that landed in earlier batches,
+    and the other way round.  A batch that is applied again lands its fetches
+    again, so repeats are left out here.
+    """
+    def landed(name: str) -> DataFrame:
+        return wh.read(name).where(wh.partition_filter(name, games)).drop("source_block")
+
+    def fetches(name: str) -> DataFrame:
+        return wh.stage(landed(name).join(games.select("source_id"), "source_id", "left_semi")
+                        .dropDuplicates(["fetch_id"]), name)
+
+    box = fetches("landed_boxes")
+    lines = landed("landed_lines").join(box.select("fetch_id"), "fetch_id", "left_semi")
+    return ing.StagedGames(box=box, pages=fetches("landed_pages"), lines=wh.stage(
+        lines.dropDuplicates(["fetch_id", "side", "position"]), "landed_lines"))
+
+
+def apply_game_documents(wh: Warehouse, calendar: DataFrame, batch: DataFrame,
+                         used_team_ids: int = 0) -> None:
+    """Land one batch of fetches and load the games it touches."""
+    games = wh.stage(land_game_documents(wh, calendar, batch), "touched")
+    ing.load_staged(wh, landed_games(wh, games), reject_unpaired=False,
+                    used_team_ids=used_team_ids)
 
 
 def start_game_ingest(wh: Warehouse, calendar: DataFrame, pages: DataFrame,
                       boxscores: DataFrame, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Start the streaming game ingest into ``wh``."""
-    wh.create("landed_docs")
+    """Start the streaming game ingest into ``wh``.
+
+    Teams that it meets first get ids that no stored table has used.
+    """
+    for name in LANDED:
+        wh.create(name)
+    used = ing.highest_team_id(wh)
     docs = game_document_stream(pages, boxscores)
     writer = (docs.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, _epoch: apply_game_documents(wh, calendar, df)))
+              .foreachBatch(lambda df, _epoch: apply_game_documents(wh, calendar, df, used)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -53,6 +53,18 @@ def _split(spark, source, target, table, parts, seed):
         os.rename(f"{target}/_{table}_{i}/{produced[0]}", f"{target}/{table}-{i:03d}.parquet")
 
 
+def by_team_name(lines):
+    """Player lines with the team's name in place of its id, where it has one."""
+    return rows_of(lines.withColumn("team_id", F.when(F.col("team").isNull(), F.col("team_id"))))
+
+
+def batch_lines(spark, source):
+    t = League(spark, source)
+    wh = open_warehouse(spark, source)
+    ing.ingest_games(wh, t.game_pages, t.boxscores, t.season_calendar)
+    return by_team_name(ing.stored_lines_with_teams(wh))
+
+
 def test_stream_in_pieces_equals_batch(spark):
     source = tables_dir("odd")
     target = tempfile.mkdtemp(prefix="courtside-stream-")
@@ -60,9 +72,8 @@ def test_stream_in_pieces_equals_batch(spark):
         pd.read_parquet(f"{source}/{name}.parquet").to_parquet(f"{target}/{name}.parquet")
     for i, name in enumerate(("game_pages", "boxscores", "season_pages")):
         _split(spark, source, target, name, 4, seed=i)
-    batch = rows_of(ingest.ingest_games(spark, source))
-    streamed = rows_of(streams.stream_game_ingest(spark, target, max_files=1))
-    assert streamed == batch
+    streamed = streams.stream_game_ingest(spark, target, max_files=1)
+    assert by_team_name(streamed) == batch_lines(spark, source)
     batch_seasons = rows_of(ingest.ingest_season_totals(spark, source))
     streamed_seasons = rows_of(streams.stream_season_ingest(spark, target, max_files=1))
     assert streamed_seasons == batch_seasons
@@ -82,9 +93,30 @@ def test_stream_waits_for_pages_that_arrive_later(spark):
         pd.read_parquet(f"{source}/{name}.parquet").to_parquet(f"{target}/{name}.parquet")
     _split(spark, source, target, "boxscores", 1, seed=1)
     _split(spark, source, target, "game_pages", 3, seed=2)
-    batch = rows_of(ingest.ingest_games(spark, source))
-    streamed = rows_of(streams.stream_game_ingest(spark, target, max_files=1))
-    assert streamed == batch
+    streamed = streams.stream_game_ingest(spark, target, max_files=1)
+    assert by_team_name(streamed) == batch_lines(spark, source)
+
+
+def test_stream_parses_each_document_once(spark, monkeypatch):
+    from courtside.streaming import ingest as st
+    source, parsed = tables_dir("odd"), []
+    t = League(spark, source)
+    wh = open_warehouse(spark, source)
+    for name in st.LANDED:
+        wh.create(name)
+    want, stage = batch_lines(spark, source), ing.stage_game_documents
+
+    def counted(wh, pages, boxes, calendar):
+        parsed.append((pages.count(), boxes.count()))
+        return stage(wh, pages, boxes, calendar)
+
+    monkeypatch.setattr(ing, "stage_game_documents", counted)
+    docs = st.game_document_stream(t.game_pages, t.boxscores)
+    pages, boxes = docs.where("kind = 'page'"), docs.where("kind = 'box'")
+    for batch in (boxes, pages):
+        st.apply_game_documents(wh, t.season_calendar, batch)
+    assert parsed == [(0, boxes.count()), (pages.count(), 0)]
+    assert by_team_name(ing.stored_lines_with_teams(wh)) == want
 
 
 def test_stream_restart_and_replay(spark):
@@ -109,8 +141,14 @@ def test_stream_restart_and_replay(spark):
         for name in ("boxscores", "game_pages"):
             os.rename(f"{staging}/{name}-{part:03d}.parquet", f"{target}/{name}-{part:03d}.parquet")
         run()
+    assert by_team_name(ing.stored_lines_with_teams(wh)) == batch_lines(spark, source)
     first = rows_of(ing.stored_lines_with_games(wh))
-    assert first == rows_of(ingest.ingest_games(spark, source))
+    # A name that was new got an id that no table had used, listed or not.
+    known = {r.id for r in t.team_list.collect()}
+    given = {r.id for r in wh.table("team_list").collect()} - known
+    used = {r[0] for r in t.game_list.select(F.explode(F.array("home_team_id", "away_team_id")))
+            .union(t.game_stats.select("team_id")).distinct().collect()}
+    assert given and not given & used
     # Replaying an already applied batch changes nothing.
     replay = st.game_document_stream(
         spark.read.parquet(f"{target}/game_pages-000.parquet"),
