@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], column: str,
-                 most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+                 most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose ``column`` holds about ``most_bytes``; a longer text comes alone."""
     for batch in batches:
         if not batch.num_rows:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.storage import written
+from courtside.llm.storage import discard, written
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -26,10 +26,30 @@ def component_labels(links: DataFrame) -> DataFrame:
                 .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near")))
         closer = labels.join(near, "node").select("node", F.least("label", "near").alias("label"))
         onward = closer.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        labels = written(closer.join(onward, "label").select(
+        last, labels = labels, written(closer.join(onward, "label").select(
             "node", F.col("next").alias("label")), "labels")
+        discard(last)
         # Labels only ever fall, so an unchanged sum means that none has.
         now = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if now == total:
+            discard(both)
             return labels
         total = now
+
+
+def with_more_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after ``links`` have joined some components of a graph to each other.
+
+    Only the components that the new links touch are gone through.
+    """
+    ends = links
+    for end in ("a", "b"):
+        known = labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
+        ends = ends.join(known, end, "left")
+    joined = component_labels(ends.select(F.coalesce("a_label", "a").alias("a"),
+                                          F.coalesce("b_label", "b").alias("b")))
+    moved = labels.join(joined.select(F.col("node").alias("label"), F.col("label").alias("least")),
+                        "label", "left").select("node", F.coalesce("least", "label").alias("label"))
+    found = written(moved.unionByName(joined.join(labels, "node", "left_anti")), "labels")
+    discard(joined, labels)
+    return found

@@ -12,9 +12,10 @@ aligned within the band of shifts that the wanted similarity leaves open.
 Texts joined by verified links form a class.
 
 A link that fails may have stood in for a weaker one that holds, and a large
-bucket is linked in blocks first.  So such buckets are gone through again, all
-pairs of them, for likely links between different classes that have not been
-verified yet, until there are none.
+bucket is linked in blocks first.  So such buckets are gone through again for
+likely links between different classes that have not been verified yet, until
+there are none.  Most texts of a large bucket are in its main class by then and
+only wait in their block; the others visit every block.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.batches import text_batches
-from courtside.llm.components import component_labels
+from courtside.llm.components import component_labels, with_more_links
 from courtside.llm.shingles import mixed, text_shingles
-from courtside.llm.storage import checkpointed, written
+from courtside.llm.storage import checkpointed, discard, written
 
 WIDTH = 5  # words in a shingle
 SIMILARITY = 0.8
@@ -39,8 +40,8 @@ TABLES = 8
 BINS = 256  # of a signature
 # Signatures are off by about 0.025, so weaker links than this can't hold.
 SLACK = 0.09
-# Texts of a bucket that are linked at once, and that stand on either side when
-# a large bucket is gone through again in pairs of blocks.
+# Texts of a bucket that are linked at once, and that wait in a block, or visit one
+# together, when a large bucket is gone through again.
 BLOCK = 2048
 WIDE_BLOCK = 8192
 # Links that a text may add when its bucket is gone through again; each time
@@ -88,10 +89,10 @@ def signature(labels: np.ndarray) -> bytes:
                     np.uint64(0)).astype("<u2").tobytes()
 
 
-def _likeness(signatures: np.ndarray, row: int, either: np.ndarray) -> np.ndarray:
-    """How alike one row is to every row; ``either`` counts the bins that one of both fills."""
+def _likeness(signatures: np.ndarray, one: np.ndarray, either: np.ndarray) -> np.ndarray:
+    """How alike ``one`` is to every row; ``either`` counts the bins that one of both fills."""
     # Eight bins at once; bins that both lack are equal too, and taken off again.
-    equal = np.add.reduce((signatures == signatures[row]).view(np.uint64), axis=1)
+    equal = np.add.reduce((signatures == one).view(np.uint64), axis=1)
     equal = equal.view(np.uint8).reshape(len(signatures), 8).sum(axis=1, dtype=np.float32)
     return (equal - BINS) / either + 1
 
@@ -110,7 +111,7 @@ def strongest_links(signatures: np.ndarray, least: float) -> list[tuple[int, int
     links, now = [], 0
     for _ in range(n - 1):
         best[now] = -np.inf
-        alike = _likeness(signatures, now, either[now])
+        alike = _likeness(signatures, signatures[now], either[now])
         closer = (alike > best) & (best > -np.inf)
         best[closer], link[closer] = alike[closer], now
         now = int(best.argmax())
@@ -120,28 +121,24 @@ def strongest_links(signatures: np.ndarray, least: float) -> list[tuple[int, int
 
 
 def untried_links(signatures: np.ndarray, ids: np.ndarray, classes: np.ndarray,
-                  blocks: np.ndarray, tried: list[list[int]], least: float,
+                  visits: np.ndarray, tried: list[list[int]], least: float,
                   most: int) -> list[tuple[int, int]]:
-    """Each row's ``most`` strongest links to rows of other classes, but none of ``tried``.
+    """Each visiting row's ``most`` strongest links to waiting rows of other classes.
 
-    Rows of the largest class add none, since the other end of each of their
-    links does.  If there are two ``blocks``, only links between them count.
+    The ids that a row has ``tried`` are left out.
     """
-    _, number, sizes = np.unique(classes, return_inverse=True, return_counts=True)
+    waiting = np.flatnonzero(~visits)
     filled = (signatures != 0).astype(np.float32)
     bins = filled.sum(axis=1)
-    across = blocks.min() != blocks.max()
+    there, there_filled, there_bins = signatures[waiting], filled[waiting], bins[waiting]
     links = []
-    for row in np.flatnonzero(number != sizes.argmax()).tolist():
-        alike = _likeness(signatures, row, bins + bins[row] - filled @ filled[row])
-        wanted = (alike >= least) & (number != number[row])
-        if across:
-            wanted &= blocks != blocks[row]
-        near = np.flatnonzero(wanted)
+    for row in np.flatnonzero(visits).tolist():
+        alike = _likeness(there, signatures[row], there_bins + bins[row] - there_filled @ filled[row])
+        near = np.flatnonzero((alike >= least) & (classes[waiting] != classes[row]))
         if len(near) and tried[row]:
-            near = near[~np.isin(ids[near], tried[row])]
+            near = near[~np.isin(ids[waiting[near]], tried[row])]
         near = near[np.argsort(-alike[near], kind="stable")[:most]]
-        links.extend((row, other) for other in near.tolist())
+        links.extend((row, other) for other in waiting[near].tolist())
     return links
 
 
@@ -234,7 +231,7 @@ def _first_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, "one", 2 << 20):
+    for batch in text_batches(batches, "one"):
         sides = [[labelled(s) for s in text_shingles(batch.column(side), WIDTH)]
                  for side in ("one", "other")]
         holds = [similarity(x, y) >= SIMILARITY for x, y in zip(*sides)]
@@ -247,48 +244,64 @@ def _block(texts: Column, size: int) -> Column:
 
 
 def _verified(links: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pairs of ``links`` that hold on the whole texts, and those that don't."""
-    pairs = links.select("a", "b").distinct()
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
+    """The pairs of ``links`` that hold on the whole texts, and those that don't.
+
+    The pairs are written first: if they are few, they are sent to the texts
+    and no other text moves.
+    """
+    pairs = written(links.select("a", "b").distinct(), "pairs")
+    ends = written(pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id")), "ends")
     both = (ends.join(texts, "id").groupBy("a", "b")
             .agg(F.min("text").alias("one"), F.max("text").alias("other")))
     held = written(both.mapInArrow(_verify, "a long, b long"), "held")
-    return held, written(pairs.join(held, ["a", "b"], "left_anti"), "failed")
+    failed = written(pairs.join(held, ["a", "b"], "left_anti"), "failed")
+    discard(pairs, ends)
+    return held, failed
 
 
-def _more_links(buckets: DataFrame, nodes: DataFrame, keys: DataFrame, labels: DataFrame,
-                failed: DataFrame, most: int) -> DataFrame:
+def _more_links(nodes: DataFrame, keys: DataFrame, labels: DataFrame, failed: DataFrame,
+                most: int) -> DataFrame:
     """Likely links between different classes in the buckets of ``keys``, without failed ones."""
-    parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = (buckets.join(keys, "key", "left_semi")
-               .join(labels.withColumnRenamed("node", "id"), "id", "left")
-               .select("key", "id", F.coalesce("label", "id").alias("label")))
-    mixed_ones = members.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("label").alias("least"),
-        F.max("label").alias("greatest")).where("least < greatest").select("key", "n")
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = (nodes.select("id", "keys").join(labels.withColumnRenamed("node", "id"), "id", "left")
+               .select("id", F.coalesce("label", "id").alias("label"), F.explode("keys").alias("key"))
+               .join(keys, "key", "left_semi"))
+    classes = members.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+    mixed_ones = classes.groupBy("key").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main")
+        ).where("n > main.n").select(
+        "key", F.col("main.label").alias("main"), F.ceil(F.col("n") / WIDE_BLOCK).alias("blocks"),
+        F.ceil((F.col("n") - F.col("main.n")) / WIDE_BLOCK).alias("parties"))
     tried = (failed.unionByName(failed.select(F.col("b").alias("a"), F.col("a").alias("b")))
-             .groupBy(F.col("a").alias("id")).agg(F.collect_set("b").alias("tried")))
-    # Every two blocks of a bucket meet once, and every block meets itself.
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / WIDE_BLOCK) - 1))
-    placed = (members.join(mixed_ones, "key")
-              .select("key", "id", "label", _block(F.col("n"), WIDE_BLOCK).alias("block"),
-                      other.alias("other"))
-              .select("key", "id", "label", "block", F.least("block", "other").alias("low"),
-                      F.greatest("block", "other").alias("high"))
-              .join(nodes.select("id", "signature"), "id").join(tried, "id", "left"))
+             .groupBy(F.col("a").alias("id")).agg(F.collect_set("b").alias("tried"))
+             .withColumn("visits", F.lit(True)))
+
+    def places(visits: bool, own: str, others: str) -> Column:
+        """A text's own block or party, with each one of the other kind."""
+        mine = F.pmod(F.xxhash64("key", "id"), F.col(own))
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(others) - 1), lambda x: F.struct(
+            F.lit(visits).alias("visits"), (x if visits else mine).alias("block"),
+            (mine if visits else x).alias("party")))
+
+    # The main class only waits: the other end of each of its links visits it.
+    visitors = F.when(F.col("label") != F.col("main"), places(True, "parties", "blocks"))
+    placed = (members.join(mixed_ones, "key").select("key", "id", "label", F.inline(F.concat(
+        places(False, "blocks", "parties"), F.coalesce(visitors, F.array()))))
+        .join(nodes.select("id", "signature"), "id").join(tried, ["id", "visits"], "left"))
+    order = ["key", "block", "party"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for_group = ((group, group.column("id").to_numpy())
-                     for group in _groups(batches, ["key", "low", "high"]) if group.num_rows > 1)
+                     for group in _groups(batches, order) if group.num_rows > 1)
         return _link_batches(
             (group.column("key")[0].as_py(), ids,
              untried_links(_signatures(group), ids, group.column("label").to_numpy(),
-                           group.column("block").to_numpy(), group.column("tried").to_pylist(),
+                           group.column("visits").to_numpy(), group.column("tried").to_pylist(),
                            SIMILARITY - SLACK, most))
             for group, ids in for_group)
 
-    order = ["key", "low", "high"]
-    return placed.repartition(parts, *order).sortWithinPartitions(*order).mapInArrow(link, LINKS)
+    return (placed.repartition(parts, *order).sortWithinPartitions(*order).mapInArrow(link, LINKS)
+            .distinct())
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
@@ -322,18 +335,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
                     .mapInArrow(_first_links, LINKS), "links")
     held, failed = _verified(links, texts)
     labels = component_labels(held)
-    unsure = links.join(failed, ["a", "b"], "left_semi").select("key").unionByName(
-        shared.where(F.col("n") > BLOCK).select("key"))
+    unsure = written(links.join(failed, ["a", "b"], "left_semi").select("key").unionByName(
+        shared.where(F.col("n") > BLOCK).select("key")).distinct(), "unsure")
+    discard(links, held)
     most = MORE_LINKS
     while True:
-        links = written(_more_links(buckets, nodes, unsure.distinct(), labels, failed, most),
-                        "links")
+        links = written(_more_links(nodes, unsure, labels, failed, most), "links")
+        discard(unsure)
         if links.isEmpty():
             break
-        more_held, more_failed = _verified(links, texts)
-        held, failed = held.unionByName(more_held), failed.unionByName(more_failed)
-        labels = component_labels(held)
-        unsure, most = links.select("key"), most * MORE_LINKS
+        held, more_failed = _verified(links, texts)
+        failed = failed.unionByName(more_failed)
+        labels = with_more_links(labels, held)
+        unsure, most = written(links.select("key").distinct(), "unsure"), most * MORE_LINKS
+        discard(links, held)
     found = classes.join(labels, classes["node"] == labels["node"], "left").select(
         "content", "copies", F.coalesce("label", classes["node"]).alias("class_id"))
     return sketches.select("content", F.col("id").alias("doc_id")).join(found, "content").select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df``, written as Parquet to a new shared folder and read back.
 
@@ -28,7 +33,17 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """
     folder = new_folder(df.sparkSession, label)
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    found = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _FOLDERS[found] = folder
+    return found
+
+
+def discard(*frames: DataFrame) -> None:
+    """Remove what :func:`written` wrote for these; nothing may read them any more."""
+    for frame in frames:
+        path = frame.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(frame))
+        conf = frame.sparkSession.sparkContext._jsc.hadoopConfiguration()
+        path.getFileSystem(conf).delete(path, True)
 
 
 def rows_that_stay(docs: DataFrame, verdicts: DataFrame, id_column: str,
