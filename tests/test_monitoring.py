@@ -1,7 +1,7 @@
 """Monitoring and table jobs against plain pandas readings and round trips."""
 
 import json
-
+from collections import defaultdict
 
 import pandas as pd
 import pytest
@@ -86,19 +86,23 @@ def test_latest_versions_and_name_history(spark):
 
 def test_json_export_round_trips(spark):
     folder = tables_dir("sf0.001")
-    docs = {(r.report, r.season): r for r in tables.export_reports_json(spark, folder).collect()}
-    team = reports.team_season_stats(spark, folder).toPandas()
-    for (report, season), row in docs.items():
+    parts = defaultdict(dict)
+    for row in tables.export_reports_json(spark, folder, part_size=7).collect():
         data = json.loads(row.json)["data"]
-        assert len(data) == row.records
-        if report == "team_season":
-            want = team[team.season == season].sort_values("team").to_dict("records")
-            got = sorted(data, key=lambda d: d["team"])
-            assert [list(d) for d in got] == [list(w) for w in want]
-            clean = [{k: (None if isinstance(v, float) and v != v else v) for k, v in w.items()}
-                     for w in want]
-            assert got == clean
-    assert {r for r, _ in docs} == {"player_game", "player_season", "team_season"}
+        assert len(data) == row.records and row.part not in parts[row.report, row.season]
+        parts[row.report, row.season][row.part] = data
+    found = defaultdict(list)
+    for (report, season), of_season in parts.items():
+        sizes = [len(of_season[i]) for i in range(1, len(of_season) + 1)]
+        assert sizes[:-1] == [7] * (len(sizes) - 1) and 1 <= sizes[-1] <= 7
+        found[report] += [row for data in of_season.values() for row in data]
+        assert all(row["season"] == season for data in of_season.values() for row in data)
+    for report, job in {"player_game": reports.player_game_stats,
+                        "player_season": reports.player_season_averages,
+                        "team_season": reports.team_season_stats}.items():
+        want = [r.asDict() for r in job(spark, folder).collect()]
+        assert list(found[report][0]) == list(want[0])
+        assert sorted(map(repr, found[report])) == sorted(map(repr, want))
 
 
 def test_append_round_trips(spark):
