@@ -37,9 +37,10 @@ from courtside.llm.storage import checkpointed, discard, written
 WIDTH = 5  # words in a shingle
 SIMILARITY = 0.8
 TABLES = 8
-BINS = 256  # of a signature
-# Signatures are off by about 0.025, so weaker links than this can't hold.
-SLACK = 0.09
+BIN_BITS = 10
+BINS = 1 << BIN_BITS  # of a signature
+# Signatures are off by 0.0125 at most on average, so weaker links than this can't hold.
+SLACK = 0.045
 # Texts of a bucket that are linked at once, and that wait in a block, or visit one
 # together, when a large bucket is gone through again.
 BLOCK = 2048
@@ -51,7 +52,7 @@ MORE_LINKS = 4
 LINKS = "key long, a long, b long"
 
 _SEEDS = mixed(np.arange(1, TABLES + 1, dtype=np.uint64)) | np.uint64(1)
-_EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
+_EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BIN_BITS)
 
 
 def labelled(shingles: np.ndarray) -> np.ndarray:
@@ -80,13 +81,13 @@ def bucket_keys(labels: np.ndarray) -> np.ndarray:
 
 
 def signature(labels: np.ndarray) -> bytes:
-    """The least hash of each of `BINS` ranges, cut to 16 bits; 0 for a range without any."""
+    """The least hash of each of `BINS` ranges, cut to a byte; 0 for a range without any."""
     ordered = np.sort(labels)
     at = np.searchsorted(ordered, _EDGES)
     found = ordered[np.minimum(at, len(ordered) - 1)]
-    inside = (found >> np.uint64(56)) == np.arange(BINS, dtype=np.uint64)
-    return np.where(inside & (at < len(ordered)), (found & np.uint64(0xFFFF)) | np.uint64(1),
-                    np.uint64(0)).astype("<u2").tobytes()
+    inside = (found >> np.uint64(64 - BIN_BITS)) == np.arange(BINS, dtype=np.uint64)
+    return np.where(inside & (at < len(ordered)), found % np.uint64(255) + np.uint64(1),
+                    np.uint64(0)).astype(np.uint8).tobytes()
 
 
 def _likeness(signatures: np.ndarray, one: np.ndarray, either: np.ndarray) -> np.ndarray:
@@ -128,12 +129,13 @@ def untried_links(signatures: np.ndarray, ids: np.ndarray, classes: np.ndarray,
     The ids that a row has ``tried`` are left out.
     """
     waiting = np.flatnonzero(~visits)
-    filled = (signatures != 0).astype(np.float32)
+    there = signatures[waiting]
+    filled = (there != 0).astype(np.float32)
     bins = filled.sum(axis=1)
-    there, there_filled, there_bins = signatures[waiting], filled[waiting], bins[waiting]
     links = []
     for row in np.flatnonzero(visits).tolist():
-        alike = _likeness(there, signatures[row], there_bins + bins[row] - there_filled @ filled[row])
+        own = (signatures[row] != 0).astype(np.float32)
+        alike = _likeness(there, signatures[row], bins + own.sum() - filled @ own)
         near = np.flatnonzero((alike >= least) & (classes[waiting] != classes[row]))
         if len(near) and tried[row]:
             near = near[~np.isin(ids[waiting[near]], tried[row])]
@@ -201,7 +203,7 @@ def _groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.Tab
 
 
 def _signatures(group: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(group.column("signature").to_pylist()), "<u2").reshape(-1, BINS)
+    return np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(-1, BINS)
 
 
 def _link_batches(found: Iterator[tuple[int, np.ndarray, list[tuple[int, int]]]]
