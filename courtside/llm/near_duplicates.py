@@ -12,10 +12,10 @@ aligned within the band of shifts that the wanted similarity leaves open.
 Texts joined by verified links form a class.
 
 A link that fails may have stood in for a weaker one that holds, and a large
-bucket is linked in blocks first.  So such buckets are gone through again for
-likely links between different classes that have not been verified yet, until
-there are none.  Most texts of a large bucket are in its main class by then and
-only wait in their block; the others visit every block.
+bucket is linked in blocks first.  So such buckets are gone through again, with
+their texts at hand: texts outside a bucket's main class are compared with all
+likely partners in other classes.  Most texts of a large bucket are in its main
+class by then and only wait in their block; the others visit every block.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from __future__ import annotations
 import bisect
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,13 +42,14 @@ BIN_BITS = 10
 BINS = 1 << BIN_BITS  # of a signature
 # Signatures are off by 0.0125 at most on average, so weaker links than this can't hold.
 SLACK = 0.045
-# Texts of a bucket that are linked at once, and that wait in a block, or visit one
-# together, when a large bucket is gone through again.
+# Texts of a bucket that are linked at once.
 BLOCK = 2048
+# Texts, and words in them, that wait in a block, or visit one together, when a
+# bucket is gone through again.
 WIDE_BLOCK = 8192
-# Links that a text may add when its bucket is gone through again; each time
-# allows this many times more.
-MORE_LINKS = 4
+WIDE_WORDS = 1 << 22
+
+LINKS = 4
 
 LINKS = "key long, a long, b long"
 
@@ -121,29 +123,6 @@ def strongest_links(signatures: np.ndarray, least: float) -> list[tuple[int, int
     return links
 
 
-def untried_links(signatures: np.ndarray, ids: np.ndarray, classes: np.ndarray,
-                  visits: np.ndarray, tried: list[list[int]], least: float,
-                  most: int) -> list[tuple[int, int]]:
-    """Each visiting row's ``most`` strongest links to waiting rows of other classes.
-
-    The ids that a row has ``tried`` are left out.
-    """
-    waiting = np.flatnonzero(~visits)
-    there = signatures[waiting]
-    filled = (there != 0).astype(np.float32)
-    bins = filled.sum(axis=1)
-    links = []
-    for row in np.flatnonzero(visits).tolist():
-        own = (signatures[row] != 0).astype(np.float32)
-        alike = _likeness(there, signatures[row], bins + own.sum() - filled @ own)
-        near = np.flatnonzero((alike >= least) & (classes[waiting] != classes[row]))
-        if len(near) and tried[row]:
-            near = near[~np.isin(ids[waiting[near]], tried[row])]
-        near = near[np.argsort(-alike[near], kind="stable")[:most]]
-        links.extend((row, other) for other in waiting[near].tolist())
-    return links
-
-
 def similarity(a: np.ndarray, b: np.ndarray, wanted: float = SIMILARITY) -> float:
     """The share of labelled shingles that two texts have in common in the same order.
 
@@ -171,15 +150,17 @@ def similarity(a: np.ndarray, b: np.ndarray, wanted: float = SIMILARITY) -> floa
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, "text"):
-        contents, keys, signatures = [], [], []
+        contents, keys, signatures, words = [], [], [], []
         for shingles in text_shingles(batch.column("text"), WIDTH):
             contents.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).hexdigest())
             labels = labelled(shingles)
             keys.append(bucket_keys(labels) if len(labels) else [])
             signatures.append(signature(labels) if len(labels) else b"")
+            words.append(len(labels))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(contents), pa.array(keys, pa.list_(pa.int64())),
-             pa.array(signatures, pa.binary())], ["id", "content", "keys", "signature"])
+             pa.array(signatures, pa.binary()), pa.array(words, pa.int64())],
+            ["id", "content", "keys", "signature", "words"])
 
 
 def _groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.Table]:
@@ -232,6 +213,49 @@ def _first_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, ["key", "block"]) if group.num_rows > 1)
 
 
+def _links_of_visitors(group: pa.Table) -> list[tuple[int, int]]:
+    """A link that holds from each visiting row to each other class with one among those waiting.
+
+    Of two visitors the one with the greater label looks for the other, and
+    texts that share several buckets are compared in the first of them only.
+    """
+    key, main = group.column("key")[0].as_py(), group.column("main")[0].as_py()
+    classes, signatures = group.column("label").to_numpy(), _signatures(group)
+    keys = pa.concat_arrays([c.flatten() for c in group.column("keys").chunks]
+                            ).to_numpy().reshape(-1, TABLES)
+    first = (keys == key).argmax(axis=1)
+    waiting = np.flatnonzero(group.column("waits").to_numpy())
+    there, labels_there = signatures[waiting], classes[waiting]
+    filled = (there != 0).astype(np.float32)
+    bins = filled.sum(axis=1)
+    text = group.column("text")
+
+    @lru_cache(maxsize=None)
+    def shingles(row: int) -> np.ndarray:
+        return labelled(text_shingles(pa.array([text[row].as_py()]), WIDTH)[0])
+
+    links = []
+    for row in np.flatnonzero(group.column("visits").to_numpy()).tolist():
+        own = (signatures[row] != 0).astype(np.float32)
+        alike = _likeness(there, signatures[row], bins + own.sum() - filled @ own)
+        near = np.flatnonzero((alike >= SIMILARITY - SLACK) & (labels_there != classes[row])
+                              & ((labels_there == main) | (labels_there < classes[row])))
+        near = near[~(keys[waiting[near], :first[row]] == keys[row, :first[row]]).any(axis=1)]
+        joined = set()
+        for other in waiting[near[np.argsort(-alike[near], kind="stable")]].tolist():
+            if classes[other] not in joined and similarity(shingles(row), shingles(other)) >= SIMILARITY:
+                joined.add(classes[other])
+                links.append((row, other))
+    return links
+
+
+def _second_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The verified links that visitors of a block find there."""
+    return _link_batches(
+        (group.column("key")[0].as_py(), group.column("id").to_numpy(), _links_of_visitors(group))
+        for group in _groups(batches, ["key", "block", "party"]) if group.num_rows > 1)
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, "one"):
         sides = [[labelled(s) for s in text_shingles(batch.column(side), WIDTH)]
@@ -261,49 +285,49 @@ def _verified(links: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]
     return held, failed
 
 
-def _more_links(nodes: DataFrame, keys: DataFrame, labels: DataFrame, failed: DataFrame,
-                most: int) -> DataFrame:
-    """Likely links between different classes in the buckets of ``keys``, without failed ones."""
+def _links_between_classes(nodes: DataFrame, keys: DataFrame, labels: DataFrame,
+                           texts: DataFrame) -> DataFrame:
+    """Links that hold between different classes in the buckets of ``keys``."""
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = (nodes.select("id", "keys").join(labels.withColumnRenamed("node", "id"), "id", "left")
-               .select("id", F.coalesce("label", "id").alias("label"), F.explode("keys").alias("key"))
-               .join(keys, "key", "left_semi"))
-    classes = members.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed_ones = classes.groupBy("key").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main")
-        ).where("n > main.n").select(
-        "key", F.col("main.label").alias("main"), F.ceil(F.col("n") / WIDE_BLOCK).alias("blocks"),
-        F.ceil((F.col("n") - F.col("main.n")) / WIDE_BLOCK).alias("parties"))
-    tried = (failed.unionByName(failed.select(F.col("b").alias("a"), F.col("a").alias("b")))
-             .groupBy(F.col("a").alias("id")).agg(F.collect_set("b").alias("tried"))
-             .withColumn("visits", F.lit(True)))
-
-    def places(visits: bool, own: str, others: str) -> Column:
-        """A text's own block or party, with each one of the other kind."""
-        mine = F.pmod(F.xxhash64("key", "id"), F.col(own))
-        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(others) - 1), lambda x: F.struct(
-            F.lit(visits).alias("visits"), (x if visits else mine).alias("block"),
-            (mine if visits else x).alias("party")))
-
-    # The main class only waits: the other end of each of its links visits it.
-    visitors = F.when(F.col("label") != F.col("main"), places(True, "parties", "blocks"))
-    placed = (members.join(mixed_ones, "key").select("key", "id", "label", F.inline(F.concat(
-        places(False, "blocks", "parties"), F.coalesce(visitors, F.array()))))
-        .join(nodes.select("id", "signature"), "id").join(tried, ["id", "visits"], "left"))
+    members = (nodes.select("id", "words", F.explode("keys").alias("key"))
+               .join(keys, "key", "left_semi")
+               .join(labels.withColumnRenamed("node", "id"), "id", "left")
+               .withColumn("label", F.coalesce("label", "id")))
+    classes = members.groupBy("key", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("words").alias("words"))
+
+    def cuts(texts: Column, words: Column) -> Column:
+        return F.ceil(F.greatest(texts / WIDE_BLOCK, words / WIDE_WORDS))
+
+    several = classes.groupBy("key").agg(
+        F.sum("n").alias("n"), F.sum("words").alias("words"),
+        F.max(F.struct("n", "words", "label")).alias("top")).where("n > top.n").select(
+        "key", F.col("top.label").alias("main"), cuts(F.col("n"), F.col("words")).alias("blocks"),
+        cuts(F.col("n") - F.col("top.n"), F.col("words") - F.col("top.words")).alias("parties"))
+
+    def place(visits: Column, waits: Column, block: Column, party: Column) -> Column:
+        return F.struct(visits.alias("visits"), waits.alias("waits"), block.alias("block"),
+                        party.alias("party"))
+
+    def upto(n: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+
+    # Every text waits in its block for all parties.  The main class only waits: the
+    # other end of each of its links visits it.
+    block, party = (F.pmod(F.xxhash64("key", "id"), F.col(n)) for n in ("blocks", "parties"))
+    waits = F.transform(upto("parties"), lambda x: place(F.lit(False), F.lit(True), block, x))
+    visits = F.transform(upto("blocks"), lambda x: place(F.lit(True), x == block, x, party))
+    placed = written(members.join(several, "key").select("key", "id", "label", "main", F.inline(
+        F.when(F.col("label") == F.col("main"), waits).otherwise(
+            F.concat(visits, F.filter(waits, lambda x: x["party"] != party))))), "places")
+    wanted = (texts.join(placed.select("id").distinct(), "id", "left_semi")
+              .groupBy("id").agg(F.min("text").alias("text")))
     order = ["key", "block", "party"]
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for_group = ((group, group.column("id").to_numpy())
-                     for group in _groups(batches, order) if group.num_rows > 1)
-        return _link_batches(
-            (group.column("key")[0].as_py(), ids,
-             untried_links(_signatures(group), ids, group.column("label").to_numpy(),
-                           group.column("visits").to_numpy(), group.column("tried").to_pylist(),
-                           SIMILARITY - SLACK, most))
-            for group, ids in for_group)
-
-    return (placed.repartition(parts, *order).sortWithinPartitions(*order).mapInArrow(link, LINKS)
-            .distinct())
+    found = written(placed.join(nodes.select("id", "keys", "signature"), "id").join(wanted, "id")
+                    .repartition(parts, *order).sortWithinPartitions(*order)
+                    .mapInArrow(_second_links, LINKS).select("a", "b").distinct(), "links")
+    discard(placed)
+    return found
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
@@ -321,7 +345,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
     texts = docs.select(F.col(id_column).cast("long").alias("id"),
                         F.col(text_column).alias("text"))
     sketches = checkpointed(texts.mapInArrow(
-        _sketches, "id long, content string, keys array<long>, signature binary"))
+        _sketches, "id long, content string, keys array<long>, signature binary, words long"))
     # Copies come down to one text each before anything is compared.
     classes = sketches.groupBy("content").agg(
         F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
@@ -339,18 +363,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id",
     labels = component_labels(held)
     unsure = written(links.join(failed, ["a", "b"], "left_semi").select("key").unionByName(
         shared.where(F.col("n") > BLOCK).select("key")).distinct(), "unsure")
-    discard(links, held)
-    most = MORE_LINKS
-    while True:
-        links = written(_more_links(nodes, unsure, labels, failed, most), "links")
-        discard(unsure)
-        if links.isEmpty():
-            break
-        held, more_failed = _verified(links, texts)
-        failed = failed.unionByName(more_failed)
-        labels = with_more_links(labels, held)
-        unsure, most = written(links.select("key").distinct(), "unsure"), most * MORE_LINKS
-        discard(links, held)
+    discard(links, held, failed)
+    more = _links_between_classes(nodes, unsure, labels, texts)
+    labels = with_more_links(labels, more)
+    discard(unsure, more)
     found = classes.join(labels, classes["node"] == labels["node"], "left").select(
         "content", "copies", F.coalesce("label", classes["node"]).alias("class_id"))
     return sketches.select("content", F.col("id").alias("doc_id")).join(found, "content").select(
