@@ -127,7 +127,7 @@ def prefix_trees(conversations: DataFrame, tokenizer_file: str) -> DataFrame:
               .sortWithinPartitions("path", "conv_id").select("conv_id", "turns"))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, tree = shared_encoder(tokenizer_file, None), _Tree()
+        encoder, tree = shared_encoder(tokenizer_file, None, plain_controls=True), _Tree()
         schema = pa.schema([
             ("ids", pa.binary()),
             ("turns", pa.list_(pa.struct([

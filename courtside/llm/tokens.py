@@ -58,13 +58,18 @@ class _Words:
 
 
 class TextEncoder:
-    """Encodes batches of texts with one tokenizer file, `end_id` after each text."""
+    """Encodes batches of texts with one tokenizer file, `end_id` after each text.
+
+    Control tokens written inside a text get their own id, as the library gives
+    them; with `plain_controls` they are ordinary text.
+    """
 
     def __init__(self, tokenizer_file: str, end_id: int | None = 1,
-                 most_words: int = 800_000) -> None:
+                 most_words: int = 800_000, plain_controls: bool = False) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # Control tokens written inside a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_controls
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.controls = [] if plain_controls else [x.content for x in added if x.special]
         self.end = [] if end_id is None else [end_id]
         self.most_words = most_words
         self.lead = self._word_start()
@@ -75,6 +80,8 @@ class TextEncoder:
 
         None if the file's pre-tokenizer isn't known to break at every space.
         """
+        if any(" " in control for control in self.controls):
+            return None
         spec = json.loads(self.tokenizer.to_str())
         pre = spec["pre_tokenizer"] or {}
         if pre.get("type") == "ByteLevel" and pre["use_regex"] and not spec["normalizer"]:
@@ -98,7 +105,8 @@ class TextEncoder:
         for word in words:
             if word in known.entry:
                 continue
-            if not word or word[0].isspace() or word[-1].isspace():
+            if (not word or word[0].isspace() or word[-1].isspace()
+                    or any(control in word for control in self.controls)):
                 known.entry[word] = known.ODD
                 continue
             text = normalizer.normalize_str(word) if normalizer else word
@@ -175,6 +183,7 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(tokenizer_file: str, end_id: int | None) -> TextEncoder:
+def shared_encoder(tokenizer_file: str, end_id: int | None,
+                   plain_controls: bool = False) -> TextEncoder:
     """The encoder of this Python process, which still knows the words of the tasks before."""
-    return TextEncoder(tokenizer_file, end_id)
+    return TextEncoder(tokenizer_file, end_id, plain_controls=plain_controls)

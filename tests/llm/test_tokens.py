@@ -26,17 +26,18 @@ def tokenizer_file(request, tokenizers_dir):
 
 
 @functools.cache
-def library_tokenizer(file):
+def library_tokenizer(file, plain_controls=False):
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
+    if plain_controls:
+        tokenizer.encode_special_tokens = True
     return tokenizer
 
 
 cached_encoder = functools.cache(TextEncoder)
 
 
-def expected_ids(file, texts):
-    tokenizer = library_tokenizer(file)
+def expected_ids(file, texts, plain_controls=False):
+    tokenizer = library_tokenizer(file, plain_controls)
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
 
 
@@ -45,10 +46,19 @@ def split_ids(encoder, texts):
     return [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
 
 
-def test_odd_texts_encode_as_a_whole_text_does(tokenizer_file):
-    encoder = TextEncoder(tokenizer_file, most_words=20)
+@pytest.mark.parametrize("plain_controls", [False, True])
+def test_odd_texts_encode_as_a_whole_text_does(tokenizer_file, plain_controls):
+    encoder = TextEncoder(tokenizer_file, most_words=20, plain_controls=plain_controls)
     for _ in range(2):
-        assert split_ids(encoder, ODD_TEXTS) == expected_ids(tokenizer_file, ODD_TEXTS)
+        assert split_ids(encoder, ODD_TEXTS) == expected_ids(tokenizer_file, ODD_TEXTS,
+                                                             plain_controls)
+
+
+def test_a_control_token_inside_a_text_has_its_own_id(tokenizer_file):
+    end = Tokenizer.from_file(tokenizer_file).token_to_id("<|endoftext|>")
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|>."]
+    for ids in split_ids(TextEncoder(tokenizer_file), texts):
+        assert ids.count(end) == 1
 
 
 @settings(max_examples=150, deadline=None)
