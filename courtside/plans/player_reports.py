@@ -165,6 +165,10 @@ def with_games_played(lines: DataFrame, aggregates: list[Column], group_by: tupl
     ``players`` (``player_id, name``) is joined after the lines are added up
     per player id, and drops lines of players it doesn't list.  Aggregates
     named ``max_...`` and ``min_...`` are extremes, all others are sums.
+
+    Lines of a game seldom repeat a name, so a task that looks for repeats holds
+    nearly all its rows.  They are dealt over all partitions first, so
+    that this stays a small part of the table.
     """
     def named(df: DataFrame) -> DataFrame:
         return df if players is None else df.join(players, "player_id")
@@ -173,8 +177,9 @@ def with_games_played(lines: DataFrame, aggregates: list[Column], group_by: tupl
     first = own if players is None else ["player_id", *own]
     added_up = named(lines.groupBy(*first).agg(*aggregates))
     values = [c for c in added_up.columns if c not in ("player_id", *group_by)]
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     games = (named(lines.where("seconds > 0").select(*first, "game_id"))
-             .select(*group_by, "game_id").distinct()
+             .select(*group_by, "game_id").repartition(parts, *group_by, "game_id").distinct()
              .groupBy(*group_by).agg(F.count(F.lit(1)).alias("games")))
     combine = {"max": F.max, "min": F.min}
     return (added_up.select(*group_by, *values).unionByName(games, allowMissingColumns=True)

@@ -41,3 +41,12 @@ def test_no_shuffle_by_game_carries_measures(spark, name):
     by_game = [line for line in plan.splitlines()
                if "Aggregate(keys=" in line and "game_id" in line.split("functions=")[0]]
     assert by_game and all("functions=[]" in line for line in by_game)
+
+
+@pytest.mark.parametrize("name", ["player_season_averages", "player_team_season_totals"])
+def test_games_are_dealt_before_repeats_are_sought(spark, name):
+    lines = plan_text(getattr(reports, name)(spark, tables_dir("sf0.001"))).splitlines()
+    by_game = [i for i, line in enumerate(lines)
+               if "Aggregate(keys=" in line and "game_id" in line.split("functions=")[0]]
+    dealt = [i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line]
+    assert dealt and max(by_game) < min(dealt)
