@@ -1,5 +1,7 @@
 """Monitoring and table jobs against plain pandas readings and round trips."""
 
+import glob
+import gzip
 import json
 from collections import defaultdict
 
@@ -7,6 +9,7 @@ import pandas as pd
 import pytest
 
 from courtside.jobs import documents, reports, tables
+from courtside.plans import tables as tb
 from courtside.plans.tables import create_tables, seed_teams
 from courtside.session import new_folder
 from courtside.sources.warehouse import Warehouse
@@ -105,6 +108,19 @@ def test_json_export_round_trips(spark):
         assert sorted(map(repr, found[report])) == sorted(map(repr, want))
 
 
+def test_published_documents_are_compressed_and_whole(spark):
+    folder = new_folder(spark, "export")
+    rows = spark.range(0, 95, 1, 4).selectExpr("id", "if(id % 3 = 0, null, 'A') season", "int(null) gap")
+    tb.placed_rows(rows).write.parquet(f"{folder}/rows")
+    documents = tb.json_documents("r", spark.read.parquet(f"{folder}/rows"), 10)
+    tb.write_json_documents(documents, f"{folder}/json")
+    files = glob.glob(f"{folder}/json/report=r/season=*/part=*/*.gz")
+    published = [json.loads(gzip.open(name).read())["data"] for name in files]
+    assert sorted(map(len, published)) == [2, 3] + [10] * 9
+    assert sorted((row["id"], row["season"], row["gap"]) for data in published for row in data) == [
+        (i, "A" if i % 3 else None, None) for i in range(95)]
+
+
 def test_append_round_trips(spark):
     folder = tables_dir("sf0.001")
     back = tables.append_game_stats(spark, folder).drop("season").toPandas()
