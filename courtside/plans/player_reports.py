@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from courtside.functions import (minutes, name_matches, population_variance, ratio,
                                  with_population_stddevs, with_sample_stddevs)
 from courtside.operators.dimensions import (game_keys, lines_in_listed_games,
-                                             listed_facts, player_names, team_names)
+                                             listed_facts, player_names, small, team_names)
 
 # Report column -> per-row expression, in report order.  The base measures
 # come first; the extra measures follow the percentages.
@@ -65,6 +65,16 @@ GAME_LINE_COLUMNS = [
 ]
 
 
+def lines_of_named_players(game_stats: DataFrame, player_list: DataFrame,
+                           player_name: str) -> DataFrame:
+    """Lines of the players whose name matches.
+
+    Namesakes are few, so they are sought before the lines meet larger tables.
+    """
+    wanted = player_names(player_list).where(name_matches(F.col("name"), player_name))
+    return game_stats.join(small(wanted.select("player_id")), "player_id", "left_semi")
+
+
 def player_game_lines(game_stats: DataFrame, game_list: DataFrame,
                       player_list: DataFrame, team_list: DataFrame,
                       season: str | None = None, game: int | None = None,
@@ -75,13 +85,13 @@ def player_game_lines(game_stats: DataFrame, game_list: DataFrame,
     name matches ignoring case and accents.  The team is null when its id is
     not listed; the line stays.
     """
-    facts = listed_facts(game_stats, game_list, player_list)
-    if season is not None:
-        facts = facts.where(F.col("season") == F.lit(season))
-    if game is not None:
-        facts = facts.where(F.col("game") == F.lit(game))
     if player_name is not None:
-        facts = facts.where(name_matches(F.col("name"), player_name))
+        game_stats = lines_of_named_players(game_stats, player_list, player_name)
+    if season is not None:
+        game_list = game_list.where(F.col("season") == F.lit(season))
+    if game is not None:  # one game of a season has this ordinal
+        game_list = small(game_list.where(F.col("game") == F.lit(game)))
+    facts = listed_facts(game_stats, game_list, player_list)
     facts = facts.join(team_names(team_list), "team_id", "left")
     return facts.select(
         "game_id", "player_id", "season", "game", "name", "starter", "team",
@@ -243,11 +253,11 @@ def player_season_report(game_stats: DataFrame, game_list: DataFrame,
     ``player_name`` matches ignoring case and accents, grouping still by the
     stored spelling.
     """
+    if player_name is not None:
+        game_stats = lines_of_named_players(game_stats, player_list, player_name)
     lines, players = lines_in_listed_games(game_stats, game_list), player_names(player_list)
     if season is not None:
         lines = lines.where(F.col("season") == F.lit(season))
-    if player_name is not None:
-        players = players.where(name_matches(F.col("name"), player_name))
     return season_statistics(lines, mode, more_stats, advanced_stats, players=players)
 
 

@@ -50,3 +50,8 @@ def test_games_are_dealt_before_repeats_are_sought(spark, name):
                if "Aggregate(keys=" in line and "game_id" in line.split("functions=")[0]]
     dealt = [i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line]
     assert dealt and max(by_game) < min(dealt)
+
+
+def test_named_game_lines_are_sought_before_games_are_joined(spark):
+    plan = plan_text(reports.player_game_lookup(spark, tables_dir("sf0.001"), "2021-22", 3, "x"))
+    assert "BroadcastHashJoin [player_id" in plan and "LeftSemi, BuildRight" in plan
