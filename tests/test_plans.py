@@ -55,3 +55,8 @@ def test_games_are_dealt_before_repeats_are_sought(spark, name):
 def test_named_game_lines_are_sought_before_games_are_joined(spark):
     plan = plan_text(reports.player_game_lookup(spark, tables_dir("sf0.001"), "2021-22", 3, "x"))
     assert "BroadcastHashJoin [player_id" in plan and "LeftSemi, BuildRight" in plan
+
+
+def test_named_season_lines_are_sought_before_games_are_joined(spark):
+    plan = plan_text(reports.player_season_lookup(spark, tables_dir("sf0.001"), "2021-22", "x"))
+    assert "BroadcastHashJoin [player_id" in plan and "LeftSemi, BuildRight" in plan
