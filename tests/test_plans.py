@@ -43,7 +43,8 @@ def test_no_shuffle_by_game_carries_measures(spark, name):
     assert by_game and all("functions=[]" in line for line in by_game)
 
 
-@pytest.mark.parametrize("name", ["player_season_averages", "player_team_season_totals"])
+@pytest.mark.parametrize("name", ["player_season_averages", "player_team_season_totals",
+                                  "player_season_highs"])
 def test_games_are_dealt_before_repeats_are_sought(spark, name):
     lines = plan_text(getattr(reports, name)(spark, tables_dir("sf0.001"))).splitlines()
     by_game = [i for i, line in enumerate(lines)
