@@ -45,7 +45,8 @@ def test_no_shuffle_by_game_carries_measures(spark, name):
 
 @pytest.mark.parametrize("name", ["player_season_averages", "player_team_season_totals",
                                   "player_season_highs", "player_season_lows",
-                                  "player_season_spread", "player_season_totals"])
+                                  "player_season_spread", "player_season_totals",
+                                  "player_season_variance"])
 def test_games_are_dealt_before_repeats_are_sought(spark, name):
     lines = plan_text(getattr(reports, name)(spark, tables_dir("sf0.001"))).splitlines()
     by_game = [i for i, line in enumerate(lines)
