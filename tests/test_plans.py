@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtside.jobs import reports
+from courtside.jobs import quality, reports
 
 from helpers import tables_dir
 
@@ -15,6 +15,15 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_dealt_first(df) -> None:
+    """Rows are dealt over all partitions below every search for repeated games."""
+    lines = plan_text(df).splitlines()
+    by_game = [i for i, line in enumerate(lines)
+               if "Aggregate(keys=" in line and "game_id" in line.split("functions=")[0]]
+    dealt = [i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line]
+    assert by_game and dealt and max(by_game) < min(dealt)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_stay_in_the_jvm(spark, name):
     plan = plan_text(getattr(reports, name)(spark, tables_dir("sf0.001")))
@@ -48,11 +57,11 @@ def test_no_shuffle_by_game_carries_measures(spark, name):
                                   "player_season_spread", "player_season_totals",
                                   "player_season_variance"])
 def test_games_are_dealt_before_repeats_are_sought(spark, name):
-    lines = plan_text(getattr(reports, name)(spark, tables_dir("sf0.001"))).splitlines()
-    by_game = [i for i, line in enumerate(lines)
-               if "Aggregate(keys=" in line and "game_id" in line.split("functions=")[0]]
-    dealt = [i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line]
-    assert dealt and max(by_game) < min(dealt)
+    assert_dealt_first(getattr(reports, name)(spark, tables_dir("sf0.001")))
+
+
+def test_games_are_dealt_before_totals_are_reconciled(spark):
+    assert_dealt_first(quality.season_totals_reconciliation(spark, tables_dir("sf0.001")))
 
 
 def test_named_game_lines_are_sought_before_games_are_joined(spark):
