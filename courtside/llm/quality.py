@@ -6,6 +6,10 @@ difference of their scores.  A score is a weighted sum of what the text is
 made of, so the weights follow from logistic loss on the differences between
 the members of pairs.  A text counts as good when its score reaches the
 quantile that parts the labelled texts in their own proportion.
+
+All labelled texts are dealt into groups of bounded size.  Each group gives
+weights and a threshold, and the model is their mean, so every labelled text
+has its part in it however many there are.
 """
 
 from __future__ import annotations
@@ -23,8 +27,8 @@ from courtside.llm.shingles import word_hashes
 
 BUCKETS = 512
 FEATURES = BUCKETS + 1
-# Labelled texts of each label that the model learns from at most, the pairs it makes of
-# them, and the steps and settings of its descent.
+# Labelled texts of each label that one group holds, the pairs it makes of them, and the
+# steps and settings of its descent.
 MOST_LABELLED = 6000
 PAIRS = 30_000
 STEPS, RATE, MOMENTUM, DECAY = 400, 4.0, 0.9, 1e-4
@@ -104,14 +108,16 @@ def rank(good: np.ndarray, bad: np.ndarray, share_good: float) -> QualityModel:
         return QualityModel(weights, 0.0)
     draw = np.random.default_rng(7)
     better, worse = (draw.permutation(np.resize(np.arange(len(x)), PAIRS)) for x in (good, bad))
-    apart = good[better] - bad[worse]
     speed = np.zeros(FEATURES)
     for _ in range(STEPS):
-        wrong = 1 / (1 + np.exp(apart @ weights.astype(np.float32)))
-        speed = MOMENTUM * speed + RATE * (wrong @ apart / PAIRS - DECAY * weights)
+        now = weights.astype(np.float32)
+        wrong = 1 / (1 + np.exp((good @ now)[better] - (bad @ now)[worse]))
+        pull = (np.bincount(better, wrong, len(good)).astype(np.float32) @ good
+                - np.bincount(worse, wrong, len(bad)).astype(np.float32) @ bad)
+        speed = MOMENTUM * speed + RATE * (pull / PAIRS - DECAY * weights)
         weights += speed
     scores = np.concatenate([good @ weights, bad @ weights])
-    # Each side may have been cut to the bound; together they weigh as in all labels.
+    # A group may hold the labels in another proportion; together they weigh as in all labels.
     weight = np.concatenate([np.full(len(good), share_good / len(good)),
                              np.full(len(bad), (1 - share_good) / len(bad))])
     order = np.argsort(scores)
@@ -119,39 +125,64 @@ def rank(good: np.ndarray, bad: np.ndarray, share_good: float) -> QualityModel:
     return QualityModel(weights, float(scores[order[last_below:last_below + 2]].mean()))
 
 
+def in_groups(rows: DataFrame, totals: dict[int, int], most_labelled: int) -> DataFrame:
+    """``rows`` (``id, label, ...``) with a ``group`` of about ``most_labelled`` rows of a label.
+
+    ``totals`` counts the rows of each label.  Those of the rarer one stand in
+    several groups, so that no group is without it.
+    """
+    groups = -(-max(totals.values(), default=1) // most_labelled)
+    copies = F.lit(1)
+    for label, n in totals.items():
+        several = min(groups, max(1, groups * most_labelled // n))
+        copies = F.when(F.col("label") == label, several).otherwise(copies)
+    first = F.pmod(F.xxhash64("id"), F.lit(groups))
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).withColumn(
+        "group", (first + F.col("copy")) % groups).drop("copy")
+
+
 def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED,
         id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality"
         ) -> QualityModel:
-    """Learn from the texts of ``docs`` that ``labels`` marks as 1 (good) or 0 (bad).
+    """Learn from all texts of ``docs`` that ``labels`` marks as 1 (good) or 0 (bad).
 
-    At most ``most_labelled`` texts of either label are used, chosen by a hash
-    of their id; all others, and rows without an id or a label, are left out.
+    Texts that learn together are about ``most_labelled`` of either label at
+    most.  Rows without an id or a label are left out.
     """
-    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).where(
-        "id is not null and label in (0, 1)").join(
-        docs.select(F.col(id_column).alias("id")), "id", "left_semi")
-    totals = {r["label"]: r["n"] for r in known.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    chosen = [known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id")
-              .limit(most_labelled) for label in (0, 1)]
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
-        F.broadcast(chosen[0].unionByName(chosen[1])), "id")
+    known = labels.select(F.col(id_column).cast("string").alias("id"),
+                          F.col(label_column).cast("int").alias("label")).where(
+        "id is not null and label in (0, 1)")
+    texts = docs.select(F.col(id_column).cast("string").alias("id"),
+                        F.col(text_column).alias("text")).where("id is not null")
+    totals = {r["label"]: r["n"] for r in known.join(texts.select("id"), "id").groupBy(
+        "label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    share_good = totals.get(1, 0) / max(sum(totals.values()), 1)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, "text"):
             for part, found in _feature_batches(batch):
                 yield pa.RecordBatch.from_pydict({
-                    "id": part.column("id").cast(pa.string()),
-                    "label": part.column("label").cast(pa.int32()),
+                    "id": part.column("id"),
                     "features": pa.array([row.tobytes() for row in found], pa.binary())})
 
-    rows = texts.mapInArrow(features, "id string, label int, features binary").toArrow()
-    rows = rows.sort_by("id")  # the same pairs whatever order the rows came in
-    found = np.frombuffer(b"".join(rows.column("features").to_pylist()), np.float32).reshape(
-        -1, FEATURES)
-    label = rows.column("label").to_numpy()
-    return rank(found[label == 1], found[label == 0],
-                totals.get(1, 0) / max(sum(totals.values()), 1))
+    def learn(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("id")  # the same pairs whatever order the rows came in
+        found = np.frombuffer(b"".join(rows.column("features").to_pylist()), np.float32).reshape(
+            -1, FEATURES)
+        label = rows.column("label").to_numpy()
+        model = rank(found[label == 1], found[label == 0], share_good)
+        return pa.table({"group": rows.column("group")[:1], "weights": [model.weights],
+                         "threshold": [model.threshold]})
+
+    # Features are small whatever the length of a text, so they are what meets the labels.
+    rows = texts.mapInArrow(features, "id string, features binary").join(known, "id")
+    models = in_groups(rows, totals, most_labelled).groupBy("group").applyInArrow(
+        learn, "group long, weights array<double>, threshold double").collect()
+    models.sort(key=lambda m: m["group"])
+    if not models:
+        return QualityModel(np.zeros(FEATURES), 0.0)
+    return QualityModel(np.mean([m["weights"] for m in models], axis=0),
+                        float(np.mean([m["threshold"] for m in models])))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id",

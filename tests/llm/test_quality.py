@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from courtside.llm import quality
 
@@ -49,3 +50,22 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
     alone = np.concatenate([quality.text_features(pa.array([t], pa.string())) for t in texts])
     assert np.array_equal(together, alone)
     assert together[4, -1] == np.float32(2 / 4)
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    draw = random.Random(6)
+    found = [made_up(i, draw) for i in range(400)]
+    labels = spark.createDataFrame([(i, label) for i, (_, label) in enumerate(found)],
+                                   "doc_id long, quality int")
+    rows = labels.toDF("id", "label")
+    groups = quality.in_groups(rows, {1: 300, 0: 100}, 40).groupBy("group").pivot(
+        "label", [0, 1]).count().collect()
+    assert len(groups) == 8 and all(0 < g["0"] < 80 and 0 < g["1"] < 80 for g in groups)
+    assert quality.in_groups(rows, {1: 300, 0: 100}, 40).select("id").distinct().count() == 400
+    # One text, whichever it is, moves the weights.
+    docs = spark.createDataFrame([(i, text, 0.0) for i, (text, _) in enumerate(found)], DOCS)
+    before = quality.fit(docs, labels, most_labelled=40).weights
+    for changed in (0, 1, 398, 399):
+        other = docs.withColumn("text", F.when(F.col("doc_id") == changed, "#" * 50)
+                                .otherwise(F.col("text")))
+        assert not np.allclose(before, quality.fit(other, labels, most_labelled=40).weights)
