@@ -23,6 +23,10 @@ from courtside.llm.tokens import shared_encoder
 ATTENTION_SPAN = 2048
 # Cheapest sequences that are asked for room before a document is cut.
 TRIED = 8
+# Words that the encoder remembers, and text that it takes at once.  Each task
+# has an encoder, so these bound the memory of packing.
+MOST_WORDS = 200_000
+TEXT_BYTES = 4 << 20
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
           "`offset` long, ids binary")
 
@@ -77,7 +81,7 @@ def packed(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: i
     one sequence of a run may stay short.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer_file, end_id)
+        encoder = shared_encoder(tokenizer_file, end_id, most_words=MOST_WORDS)
         part, used = TaskContext.get().partitionId() << 40, 0
         held, size = [], 0
 
@@ -98,7 +102,7 @@ def packed(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: i
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             used += int(sequence.max()) + 1
 
-        for batch in text_batches(batches, "text", 8 << 20):
+        for batch in text_batches(batches, "text", TEXT_BYTES):
             tokens, counts = encoder.encode(batch.column("text"))
             held.append((batch.column("id"), counts, tokens))
             size += len(tokens)

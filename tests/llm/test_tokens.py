@@ -54,6 +54,19 @@ def test_odd_texts_encode_as_a_whole_text_does(tokenizer_file, plain_controls):
                                                              plain_controls)
 
 
+def test_words_that_come_back_are_kept_when_rare_ones_are_forgotten(tokenizer_file, monkeypatch):
+    encoder = TextEncoder(tokenizer_file, most_words=20)
+    split_ids(encoder, ["common words " + " ".join(f"rare{i}" for i in range(30))])
+    learned = []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn",
+                        lambda words, known: (learned.extend(words), learn(words, known)))
+    texts = ["common words come back"]
+    assert split_ids(encoder, texts) == expected_ids(tokenizer_file, texts)
+    assert "words" not in learned and "back" in learned
+    assert len(encoder.inner.entry) < 20
+
+
 def test_a_control_token_inside_a_text_has_its_own_id(tokenizer_file):
     end = Tokenizer.from_file(tokenizer_file).token_to_id("<|endoftext|>")
     texts = ["one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|>."]
