@@ -10,6 +10,7 @@ import pytest
 
 from courtside.jobs import reports
 from courtside.operators import running
+from courtside.plans import player_form as form
 from courtside.plans import similar_players as similar
 
 from helpers import line, tables_dir, write_tables
@@ -60,9 +61,11 @@ def rounded(total, n):
     return float((Decimal(int(total)) / Decimal(int(n))).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
+@pytest.mark.parametrize("busy", [0, 1 << 20])
 @pytest.mark.parametrize("block", [3, 4096])
-def test_form_equals_a_plain_reading(spark, monkeypatch, block):
+def test_form_equals_a_plain_reading(spark, monkeypatch, block, busy):
     monkeypatch.setattr(running, "GAMES_PER_BLOCK", block)
+    monkeypatch.setattr(form, "BUSY", busy)
     lines = table("sf0.001", "game_stats").merge(
         table("sf0.001", "game_list"), left_on="game_id", right_on="id")
     seasons, want = defaultdict(list), {}

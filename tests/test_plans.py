@@ -72,3 +72,10 @@ def test_named_game_lines_are_sought_before_games_are_joined(spark):
 def test_named_season_lines_are_sought_before_games_are_joined(spark):
     plan = plan_text(reports.player_season_lookup(spark, tables_dir("sf0.001"), "2021-22", "x"))
     assert "BroadcastHashJoin [player_id" in plan and "LeftSemi, BuildRight" in plan
+
+
+def test_form_sorts_ordinary_seasons_in_one_pass(spark):
+    plan = plan_text(reports.player_form(spark, tables_dir("sf0.001")))
+    ordinary, *rest = plan.split("LeftAnti")
+    assert len(rest) == 1
+    assert ordinary.count("Window [") == 1
