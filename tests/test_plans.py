@@ -3,6 +3,8 @@
 import pytest
 
 from courtside.jobs import quality, reports
+from courtside.plans.similar_players import style_profiles
+from courtside.sources.tables import League
 
 from helpers import tables_dir
 
@@ -79,3 +81,9 @@ def test_form_sorts_ordinary_seasons_in_one_pass(spark):
     ordinary, *rest = plan.split("LeftAnti")
     assert len(rest) == 1
     assert ordinary.count("Window [") == 1
+
+
+def test_profiles_do_not_add_up_the_lines_again(spark):
+    league = League(spark, tables_dir("sf0.001"))
+    plan = plan_text(style_profiles(league.game_stats, league.game_list))
+    assert "Join" not in plan and "Aggregate" not in plan
