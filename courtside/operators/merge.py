@@ -57,6 +57,25 @@ def with_versions(df: DataFrame, ver: Column, keep_nonblank: list[str]) -> DataF
     return df
 
 
+MARKS = 1 << 25  # bits that tell which rows may have a partner: 4 MB, however many rows there are
+
+
+def with_partner_marks(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """``rows`` with ``_partner``: false where surely no row of ``others`` has the same ``column``.
+
+    The values of ``others`` are hashed to `MARKS` bits, which every task can
+    hold.  So rows without a partner are told apart without moving any.  The
+    more values there are, the more rows are marked by chance.
+    """
+    mark = F.xxhash64(column).bitwiseAND(F.lit(MARKS - 1))
+    words = (others.select(mark.alias("_mark")).groupBy(F.shiftright("_mark", 6).alias("_word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(_mark & 63 as int))")).alias("_bits")))
+    marked = rows.withColumn("_mark", mark).withColumn("_word", F.shiftright("_mark", 6)).join(
+        F.broadcast(words), "_word", "left")
+    found = F.coalesce(F.expr("getbit(_bits, cast(_mark & 63 as int)) = 1"), F.lit(False))
+    return marked.select(*rows.columns, found.alias("_partner"))
+
+
 def collapse_latest(incoming: DataFrame, key: list[str], columns: list[str],
                     keep_nonblank: list[str] = ()) -> DataFrame:
     """One row per key of ``incoming``: each column's value at the greatest version

@@ -52,7 +52,7 @@ def bootstrap(wh: Warehouse, team_list: DataFrame, game_list: DataFrame,
     games = game_list.select(F.col("id").alias("game_id"), "season", "game")
     stats = (game_stats.join(games, "game_id", "left")
              .withColumn("block", wh.block_of(F.col("game"))))
-    wh.load("game_stats", stats)
+    wh.load("game_stats", stats, move=False)
     wh.create("year_stats")
     wh.create("rejects")
 

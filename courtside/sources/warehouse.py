@@ -20,6 +20,8 @@ manifest        kind, block            --
 new games rewrites the few blocks they fall in, not the season, and no
 partition grows without bound.  Writes of these tables are clustered by
 partition; a partition with very many new rows is split over several tasks.
+Rows that a merge leaves as they are, and the player lines of a first load, are
+written by the tasks that have them, since moving them would cost more than all else.
 Parquet has no in-place update, so a merge computes the new content of the
 partitions that hold a key of the new rows and replaces exactly those with a
 dynamic partition overwrite (Spark stages the files and swaps partitions at
@@ -36,7 +38,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.operators.merge import VERSION, collapse_latest, merge_latest
+from courtside.operators.merge import (VERSION, collapse_latest, merge_latest,
+                                       with_partner_marks)
 from courtside.schemas import (GAME_LIST, GAME_STATS, LINE_COUNTS, PLAYER_LIST, TEAM_LIST,
                                YEAR_STATS)
 
@@ -159,18 +162,30 @@ class Warehouse:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
 
-    def _writer(self, name: str, df: DataFrame, mode: str):
-        """Writer for ``df`` in the table's layout; clustered tables get few files per partition."""
+    def _writer(self, name: str, df: DataFrame, mode: str, unmoved: DataFrame | None = None):
+        """Writer for ``df`` in the table's layout; clustered tables get few files per partition.
+
+        The rows of ``unmoved`` are written too, by the tasks that have them.
+        """
         _, parts = LAYOUT[name]
         df = self._conform(name, df)
         if parts and name in CLUSTERED:
             df = df.hint("rebalance", *parts)
+        if unmoved is not None:
+            df = df.unionByName(self._conform(name, unmoved))
         writer = df.write.mode(mode)
         return writer.partitionBy(*parts) if parts else writer
 
-    def load(self, name: str, df: DataFrame) -> None:
-        """Write a whole table from rows that do not read it (a first, bulk load)."""
-        self._writer(name, df, "overwrite").parquet(self.path(name))
+    def load(self, name: str, df: DataFrame, move: bool = True) -> None:
+        """Write a whole table from rows that do not read it (a first, bulk load).
+
+        With ``move`` off each task writes the rows it has, in more files.
+        """
+        if move:
+            self._writer(name, df, "overwrite").parquet(self.path(name))
+            return
+        _, parts = LAYOUT[name]
+        self._conform(name, df).write.mode("overwrite").partitionBy(*parts).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         self._writer(name, df, "append").parquet(self.path(name))
@@ -182,9 +197,11 @@ class Warehouse:
             df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-    def replace(self, name: str, df: DataFrame) -> None:
+    def replace(self, name: str, df: DataFrame, unmoved: DataFrame | None = None) -> None:
         """Replace the partitions present in ``df`` (the whole table if unpartitioned).
 
+        ``unmoved`` may hold more rows of a partitioned table, written by the tasks that have them.
+
         ``df`` may read the table itself.  For a partitioned table Spark's
         dynamic partition overwrite writes into its own staging folder and
         swaps the touched partitions in only when every task has finished
@@ -194,8 +211,8 @@ class Warehouse:
         """
         schema, parts = LAYOUT[name]
         if parts:
-            self._writer(name, df, "overwrite").option("partitionOverwriteMode", "dynamic") \
-                .parquet(self.path(name))
+            self._writer(name, df, "overwrite", unmoved) \
+                .option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
             return
         staging = f"{self.root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         self._writer(name, df, "overwrite").parquet(staging)
@@ -218,16 +235,26 @@ class Warehouse:
     def _known_keys(self, name: str, incoming: DataFrame, key: list[str]) -> DataFrame:
         """Keys of ``incoming`` that the table holds, with the partitions they stand in."""
         _, parts = LAYOUT[name]
-        stored = self.read(name).where(self.partition_filter(name, incoming))
-        return stored.select(*dict.fromkeys([*key, *parts])).join(
+        return self.possible_partners(name, incoming, key[0]).select(
+            *dict.fromkeys([*key, *parts])).join(
             incoming.select(*key), key, "left_semi")
 
+    def possible_partners(self, name: str, incoming: DataFrame, column: str) -> DataFrame:
+        """Stored rows in the partitions of ``incoming`` whose ``column`` it may hold.
+
+        None that it does hold is missing.
+        """
+        stored = self.read(name).where(self.partition_filter(name, incoming))
+        return with_partner_marks(stored, incoming, column).where("_partner").drop("_partner")
+
     def _merge_staged(self, name: str, incoming: DataFrame, known: DataFrame, key: list[str],
                       columns: list[str], keep_nonblank: list[str]) -> None:
         conflict = self.partition_filter(name, known)
         self.append(name, collapse_latest(incoming.where(~conflict), key, columns, keep_nonblank))
-        self.replace(name, merge_latest(self.read(name).where(conflict), incoming.where(conflict),
-                                        key, columns, keep_nonblank))
+        new = incoming.where(conflict)
+        stored = with_partner_marks(self.read(name).where(conflict), new, key[0])
+        self.replace(name, merge_latest(stored.where("_partner"), new, key, columns, keep_nonblank),
+                     stored.where(~F.col("_partner")))
 
     def append_or_merge(self, name: str, incoming: DataFrame, key: list[str], columns: list[str],
                         keep_nonblank: list[str]) -> Loaded:
@@ -254,7 +281,7 @@ class Warehouse:
         ``incoming`` has the table's partition columns; only the partitions
         that it names are read.
         """
-        rows = self.read(name).where(self.partition_filter(name, incoming)).select(
+        rows = self.possible_partners(name, incoming, key[0]).select(
             *key, F.struct(*PUBLIC[name]).alias("stored"))
         return incoming.select(*key).distinct().join(rows, key, "left")
 

@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from courtside.operators.merge import merge_latest
 from courtside.plans.ingest import bootstrap
 from courtside.plans.tables import upsert_lines
+from courtside.sources import warehouse
 from courtside.sources.tables import League
 from courtside.sources.warehouse import Warehouse
 
@@ -42,3 +44,26 @@ def test_new_keys_are_appended_and_known_keys_rewrite_their_partition(spark, tmp
     untouched = {path for path, changed in files_of(root).items() if before.get(path) == changed}
     assert untouched and len(untouched) < len(before)
     assert not files_of(str(tmp_path / "warehouse" / "_work"))
+
+
+def test_a_merge_moves_only_lines_of_its_games(spark, tmp_path, monkeypatch):
+    league = League(spark, tables_dir("sf0.001"))
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    bootstrap(wh, league.team_list, league.game_list, league.player_list, league.game_stats)
+    moved = []
+
+    def merge(stored, *rest):
+        moved.append({r.game_id for r in stored.select("game_id").distinct().collect()})
+        return merge_latest(stored, *rest)
+
+    monkeypatch.setattr(warehouse, "merge_latest", merge)
+    before = {r[:2]: r for r in rows_of(wh.table("game_stats"))}
+    game = league.game_stats.join(league.game_list, F.col("game_id") == F.col("id")).agg(
+        F.min("game_id")).first()[0]
+    batch = league.game_stats.where(F.col("game_id") == game).withColumn("points", F.lit(99))
+    upsert_lines(wh, batch)
+    assert moved == [{game}]
+    after = {r[:2]: r for r in rows_of(wh.table("game_stats"))}
+    assert {key for key in after if after[key] != before.get(key)} == {
+        r[:2] for r in rows_of(batch.select(*league.game_stats.columns))}
+    assert after.keys() == before.keys()
