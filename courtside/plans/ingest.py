@@ -269,9 +269,14 @@ def load_staged(wh: Warehouse, staged: StagedGames, reject_unpaired: bool = True
 
 
 def stored_lines_with_games(wh: Warehouse) -> DataFrame:
-    """Stored player lines of listed games with season and ordinal."""
+    """Stored player lines of listed games with season and ordinal.
+
+    Lines are stored with their game's, so only those that had no listed game then seek one.
+    """
     games = wh.table("game_list").select(F.col("id").alias("game_id"), "season", "game")
-    return wh.table("game_stats").join(games, "game_id").select(*INGEST_OUTPUT)
+    late = wh.read("game_stats").where("game is null").drop("season", "game").join(games, "game_id")
+    return wh.read("game_stats").where("game is not null").select(*INGEST_OUTPUT).unionByName(
+        late.select(*INGEST_OUTPUT))
 
 
 def stored_lines_with_teams(wh: Warehouse) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from courtside.operators.merge import merge_latest
-from courtside.plans.ingest import bootstrap
+from courtside.plans.ingest import bootstrap, stored_lines_with_games
 from courtside.plans.tables import upsert_lines
 from courtside.sources import warehouse
 from courtside.sources.tables import League
@@ -67,3 +67,18 @@ def test_a_merge_moves_only_lines_of_its_games(spark, tmp_path, monkeypatch):
     assert {key for key in after if after[key] != before.get(key)} == {
         r[:2] for r in rows_of(batch.select(*league.game_stats.columns))}
     assert after.keys() == before.keys()
+
+
+def test_stored_lines_do_not_seek_their_games_again(spark, tmp_path):
+    league = League(spark, tables_dir("sf0.001"))
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    late = league.game_list.agg(F.min("id")).first()[0]
+    bootstrap(wh, league.team_list, league.game_list.where(F.col("id") != late),
+              league.player_list, league.game_stats)
+    wh.append("game_list", league.game_list.where(F.col("id") == late).withColumn(
+        "block", wh.block_of(F.col("game"))))
+    lines = stored_lines_with_games(wh)
+    games = league.game_list.select(F.col("id").alias("game_id"), "season", "game")
+    assert rows_of(lines) == rows_of(league.game_stats.join(games, "game_id").select(*lines.columns))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan.split("isnotnull(game")[0]
