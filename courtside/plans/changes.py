@@ -22,7 +22,7 @@ def line_changes(wh: Warehouse, before: DataFrame) -> DataFrame:
     """
     games = wh.read("game_list").select(F.col("id").alias("game_id"), "season", "game", "block")
     touched = wh.stage(before.join(games, "game_id"), "touched")
-    lines = wh.read("game_stats").where(wh.partition_filter("game_stats", touched)).select(
+    lines = wh.possible_partners("game_stats", touched, "game_id").select(
         *LINE_KEY, F.struct(*COMPARED).alias("now"))
     differing = F.array_compact(F.array(*[
         F.when(~F.col(f"stored.{c}").eqNullSafe(F.col(f"now.{c}")), F.lit(c)) for c in COMPARED]))

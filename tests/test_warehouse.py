@@ -82,3 +82,13 @@ def test_stored_lines_do_not_seek_their_games_again(spark, tmp_path):
     assert rows_of(lines) == rows_of(league.game_stats.join(games, "game_id").select(*lines.columns))
     plan = lines._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan.split("isnotnull(game")[0]
+
+
+def test_possible_partners_are_all_lines_of_the_wanted_games(spark, tmp_path):
+    league = League(spark, tables_dir("sf0.001"))
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    bootstrap(wh, league.team_list, league.game_list, league.player_list, league.game_stats)
+    stored = wh.read("game_stats").where("game is not null")
+    game = stored.agg(F.min("game_id")).first()[0]
+    wanted = stored.where(F.col("game_id") == game)
+    assert rows_of(wh.possible_partners("game_stats", wanted, "game_id")) == rows_of(wanted)
