@@ -22,6 +22,8 @@ partition grows without bound.  Writes of these tables are clustered by
 partition; a partition with very many new rows is split over several tasks.
 Rows that a merge leaves as they are, and the player lines of a first load, are
 written by the tasks that have them, since moving them would cost more than all else.
+A task keeps a file open for each of its few partitions. Sorting its rows by
+partition first would hold them all at once.
 Parquet has no in-place update, so a merge computes the new content of the
 partitions that hold a key of the new rows and replaces exactly those with a
 dynamic partition overwrite (Spark stages the files and swaps partitions at
@@ -32,6 +34,8 @@ is assumed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +103,8 @@ LAYOUT: dict[str, tuple[T.StructType, list[str]]] = {
 }
 # Tables whose partitions are bounded in size, written one file per partition.
 CLUSTERED = {"game_list", "player_list", "game_stats", "year_stats", "manifest"}
+# Partitions that a task writes side by side; it sorts only the rows left when it meets more.
+OPEN_PARTITIONS = 32
 
 PUBLIC = {
     "team_list": TEAM_LIST.fieldNames(),
@@ -122,6 +128,22 @@ class Loaded:
     updated: int
 
 
+@contextmanager
+def session_setting(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """What Spark plans meanwhile follows ``value``; the former value returns afterwards."""
+    former = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, former)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Partitioned writes keep up to `OPEN_PARTITIONS` files open instead of sorting their rows."""
+    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_PARTITIONS)
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -185,10 +207,13 @@ class Warehouse:
             self._writer(name, df, "overwrite").parquet(self.path(name))
             return
         _, parts = LAYOUT[name]
-        self._conform(name, df).write.mode("overwrite").partitionBy(*parts).parquet(self.path(name))
+        with unsorted_writes(df.sparkSession):
+            self._conform(name, df).write.mode("overwrite").partitionBy(*parts).parquet(
+                self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        self._writer(name, df, "append").parquet(self.path(name))
+        with unsorted_writes(df.sparkSession) if name in CLUSTERED else nullcontext():
+            self._writer(name, df, "append").parquet(self.path(name))
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         schema, _ = LAYOUT[name]
@@ -211,8 +236,9 @@ class Warehouse:
         """
         schema, parts = LAYOUT[name]
         if parts:
-            self._writer(name, df, "overwrite", unmoved) \
-                .option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+            with unsorted_writes(df.sparkSession):
+                self._writer(name, df, "overwrite", unmoved) \
+                    .option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
             return
         staging = f"{self.root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         self._writer(name, df, "overwrite").parquet(staging)

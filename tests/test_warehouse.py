@@ -1,6 +1,7 @@
 """Merges into the warehouse: what they rewrite, what they append, what they leave behind."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -92,3 +93,31 @@ def test_possible_partners_are_all_lines_of_the_wanted_games(spark, tmp_path):
     game = stored.agg(F.min("game_id")).first()[0]
     wanted = stored.where(F.col("game_id") == game)
     assert rows_of(wh.possible_partners("game_stats", wanted, "game_id")) == rows_of(wanted)
+
+
+def plans_of_writes(spark, path: str) -> list[str]:
+    """Plans of all writes to ``path``, in order."""
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    return [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and path in p]
+
+
+def test_player_lines_are_written_without_sorting_them_by_partition(spark, tmp_path, monkeypatch):
+    league = League(spark, tables_dir("sf0.001"))
+    known = league.game_stats.join(league.game_list, F.col("game_id") == F.col("id"))
+    batch = known.orderBy("game_id", "player_id").limit(20).withColumn("points", F.lit(99)).select(
+        league.game_stats.columns)
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    former, stored = spark.conf.get(setting), []
+    for most in (warehouse.OPEN_PARTITIONS, 1):  # the second has more partitions than may be open
+        monkeypatch.setattr(warehouse, "OPEN_PARTITIONS", most)
+        wh = Warehouse(spark, str(tmp_path / f"warehouse-{most}"))
+        bootstrap(wh, league.team_list, league.game_list, league.player_list, league.game_stats)
+        assert rows_of(wh.table("game_stats")) == rows_of(league.game_stats)
+        upsert_lines(wh, batch)
+        stored.append(rows_of(wh.table("game_stats")))
+        plans = plans_of_writes(spark, wh.path("game_stats"))
+        assert len(plans) == 3 and not any(re.search(r"Arguments: \[season#\S* ASC", plan)
+                                           for plan in plans)
+        assert spark.conf.get(setting) == former
+    assert stored[0] == stored[1]
