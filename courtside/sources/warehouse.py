ingest_games: load player lines without sorting them by game

Symptom: the game ingest spilled to disk while player lines were first loaded into the warehouse.
Evidence: Spark's event log on 6.9 million lines, memory fraction 0.1: 261 MB spilled, all in the join of lines and games, which sorts every line by game.
Fix: during the load, Spark may look games up in a hash table where each task's share of the games is small, as measured when the join starts; larger shares are still sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2807 -> 2479 s, shuffle 5.86 -> 5.86 GB, spill 3.02 -> 0.00 GB, read 4.74 -> 4.66 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 948 -> 411 MB; at 6 GB of input CPU 11849 -> 11629 s, shuffle 38.41 -> 38.41 GB, spill 7.80 -> 0.00 GB, read 30.62 -> 30.20 GB, longest task 97 -> 108 s, peak JVM execution memory of a task 1078 -> 705 MB; with hot keys, at 1 GB of input CPU 2468 -> 2431 s, shuffle 5.85 -> 5.85 GB, spill 3.01 -> 0.00 GB, read 4.74 -> 4.65 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 948 -> 411 MB.

@@ -144,6 +144,15 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_PARTITIONS)
 
 
+def unsorted_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Joins look up one side, where each part of it is small, instead of sorting both.
+
+    Small is what the session wants a task to read at most.
+    """
+    return session_setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold",
+                           spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -207,7 +216,7 @@ class Warehouse:
             self._writer(name, df, "overwrite").parquet(self.path(name))
             return
         _, parts = LAYOUT[name]
-        with unsorted_writes(df.sparkSession):
+        with unsorted_writes(df.sparkSession), unsorted_joins(df.sparkSession):
             self._conform(name, df).write.mode("overwrite").partitionBy(*parts).parquet(
                 self.path(name))
 

@@ -121,3 +121,13 @@ def test_player_lines_are_written_without_sorting_them_by_partition(spark, tmp_p
                                            for plan in plans)
         assert spark.conf.get(setting) == former
     assert stored[0] == stored[1]
+
+
+def test_a_first_load_does_not_sort_player_lines_to_find_their_games(spark, tmp_path):
+    league = League(spark, tables_dir("sf0.001"))
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    with warehouse.session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        bootstrap(wh, league.team_list, league.game_list, league.player_list, league.game_stats)
+    assert rows_of(wh.table("game_stats")) == rows_of(league.game_stats)
+    final = plans_of_writes(spark, wh.path("game_stats"))[0].split("== Initial Plan ==")[0]
+    assert "ShuffledHashJoin" in final and "Sort" not in final.replace("ShuffledHashJoin", "")
