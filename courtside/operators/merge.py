@@ -48,12 +48,16 @@ def nonblank_version_column(name: str) -> str:
     return f"_nb_{name}"
 
 
+def nonblank_version(name: str) -> Column:
+    """The version of an incoming row whose ``name`` is filled, else null."""
+    return F.when(F.col(name) != F.lit(""), F.col("_version"))
+
+
 def with_versions(df: DataFrame, ver: Column, keep_nonblank: list[str]) -> DataFrame:
     """Attach ``_version`` and the non-blank versions of ``keep_nonblank`` columns."""
     df = df.withColumn("_version", ver)
     for c in keep_nonblank:
-        df = df.withColumn(nonblank_version_column(c),
-                           F.when(F.col(c) != F.lit(""), F.col("_version")))
+        df = df.withColumn(nonblank_version_column(c), nonblank_version(c))
     return df
 
 
@@ -79,12 +83,17 @@ def with_partner_marks(rows: DataFrame, others: DataFrame, column: str) -> DataF
 def collapse_latest(incoming: DataFrame, key: list[str], columns: list[str],
                     keep_nonblank: list[str] = ()) -> DataFrame:
     """One row per key of ``incoming``: each column's value at the greatest version
-    (keep-non-blank columns at their greatest non-blank version, else the latest)."""
-    versions = ["_version", *[nonblank_version_column(c) for c in keep_nonblank]]
+    (keep-non-blank columns at their greatest non-blank version, else the latest).
+
+    The rows are sorted by key, so they carry their version once; non-blank
+    versions are told from it as the rows are combined.
+    """
+    versions = {"_version": F.col("_version"),
+                **{nonblank_version_column(c): nonblank_version(c) for c in keep_nonblank}}
     latest = incoming.groupBy(*key).agg(
         F.max_by(F.struct(*columns), "_version").alias("_latest"),
-        *[F.max_by(c, nonblank_version_column(c)).alias(f"_filled_{c}") for c in keep_nonblank],
-        *[F.max(v).alias(v) for v in versions])
+        *[F.max_by(c, nonblank_version(c)).alias(f"_filled_{c}") for c in keep_nonblank],
+        *[F.max(v).alias(name) for name, v in versions.items()])
     return latest.select(*key, *[
         F.coalesce(f"_filled_{c}", f"_latest.{c}").alias(c) if c in keep_nonblank
         else F.col(f"_latest.{c}").alias(c) for c in columns], *versions)

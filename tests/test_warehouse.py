@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from courtside.operators.merge import merge_latest
+from courtside.operators.merge import collapse_latest, merge_latest, version
 from courtside.plans.ingest import bootstrap, stored_lines_with_games
 from courtside.plans.tables import upsert_lines
 from courtside.sources import warehouse
@@ -131,3 +131,14 @@ def test_a_first_load_does_not_sort_player_lines_to_find_their_games(spark, tmp_
     assert rows_of(wh.table("game_stats")) == rows_of(league.game_stats)
     final = plans_of_writes(spark, wh.path("game_stats"))[0].split("== Initial Plan ==")[0]
     assert "ShuffledHashJoin" in final and "Sort" not in final.replace("ShuffledHashJoin", "")
+
+
+def test_rows_with_one_version_give_the_latest_filled_value(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", 5, 1), (1, "b", 6, 2), (1, "", 7, 3), (1, None, 8, 4), (2, "", 1, 1),
+         (2, None, 2, 2), (None, "c", 3, 1)], "id long, name string, points int, at long")
+    versioned = rows.select("id", "name", "points", version(f=F.col("at")).alias("_version"))
+    latest = collapse_latest(versioned, ["id"], ["name", "points"], ["name"])
+    assert rows_of(latest.select("id", "name", "points", "_version.f", "_nb_name.f")) == rows_of(
+        spark.createDataFrame([(1, "b", 8, 4, 2), (2, None, 2, 2, None), (None, "c", 3, 1, 1)],
+                              "id long, name string, points int, f long, g long"))
